@@ -94,3 +94,43 @@ def approx_daily_distinct_orders(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct orders per day and status."""
     return rollups.approx_daily_distinct_orders(_events(spark, base))
 
+
+
+def encode_order_events(spark: SparkSession, base: str, schema_id: int = 1) -> DataFrame:
+    """Every message as a framed Avro OrderEvent; NULL value and the first
+    missing field's name when a required field is NULL."""
+    from ordertide import schemas
+    from ordertide.sources.avro import encode_records
+
+    ev = messages.unique_messages(_events(spark, base))
+    return encode_records(ev, schemas.ORDER_EVENT_AVRO, schema_id).select("partition", "offset", "value", "error")
+
+
+def write_keyed_topic(
+    spark: SparkSession, base: str, key: str = "entityId", partitions: int = 3, schema_id: int = 1, path: str | None = None
+) -> DataFrame:
+    """Publish every message to a topic folder keyed by ``key``; equal keys share
+    a partition and keep their source-offset order.  Returns what was written."""
+    from ordertide import schemas
+    from ordertide.session import work_dir
+    from ordertide.sources.avro import encode_records
+    from ordertide.sources.topics import write_topic
+
+    ev = messages.unique_messages(_events(spark, base))
+    framed = encode_records(ev, schemas.ORDER_EVENT_AVRO, schema_id).select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.col(key).alias("_key"), "value"
+    )
+    path = path or work_dir(spark, "keyed_topic")
+    write_topic(framed, path, F.col("_key"), partitions, order=["src_offset", "src_partition"])
+    back = spark.read.parquet(path)
+    return back.select("src_partition", "src_offset", "key", F.col("partition").cast("int").alias("out_partition"))
+
+
+def process_with_retry(spark: SparkSession, base: str, handler=None, attempts: int = 3, backoff: float = 1.0) -> DataFrame:
+    """Run a handler on every message, retrying failures up to ``attempts`` tries."""
+    from ordertide.operators import reliability
+    from ordertide.streaming.consumers import flat_events
+
+    ev = flat_events(messages.unique_messages(_events(spark, base)))
+    done = reliability.process_with_retry(ev, handler or reliability.fail_cancelled, attempts, backoff)
+    return done.select("partition", "offset", "attempts", "error")

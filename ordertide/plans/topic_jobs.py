@@ -171,3 +171,58 @@ def reconcile_sink_counts(spark: SparkSession, base: str) -> DataFrame:
 def sink_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per message of the sink's topics: the table it loads into or ``dead_letter``."""
     return loading.load_outcome(_decoded(spark, base, topics=list(schemas.TOPIC_TABLES)))
+
+
+def maintain_analytics_storage(
+    spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, clock: str = DEFAULT_CLOCK, root: str | None = None
+) -> DataFrame:
+    """Storage upkeep of the three loaded tables.
+
+    Each table is compacted by its key (raw events keep every row; customer
+    totals keep the newest load per (customer, timestamp); window rows keep
+    the last arrival per (customer, window, timestamp)), trimmed to its
+    retention at ``as_of`` and published as a new month-partitioned version.
+    Returns rows kept per table and month.
+    """
+    from ordertide.sources.storage import read_current
+
+    root = root or work_dir(spark, "analytics_storage")
+    dec = _decoded(spark, base, topics=list(schemas.TOPIC_TABLES)).persist()
+    try:
+        c = _clock(clock)
+        raw = loading.flatten_transformed(dec, c).drop("_broker_ts")
+        totals = compaction.keep_latest(
+            loading.flatten_totals(dec, c), ["customer_id", "timestamp"], ["_updated_at", *ARRIVAL],
+            ["total_amount", "currency", "_updated_at"],
+        )
+        windows = compaction.keep_latest(
+            loading.flatten_windows(dec, c), ["customerId", "window", "timestamp"], ARRIVAL, ["count", "_processed_at"]
+        )
+        layout = {
+            "orders_raw": (raw, ["customer_id", "timestamp", "order_id"]),
+            "customer_totals": (totals, ["customer_id", "timestamp"]),
+            "order_windows": (windows, ["window", "timestamp"]),
+        }
+        summaries = []
+        for table, (df, sort_by) in layout.items():
+            kept = apply_retention(df, "timestamp", schemas.RETENTION_DAYS[table], as_of, month_col=None)
+            _publish_monthly(spark, kept, f"{root}/{table}", sort_by)
+            stored = read_current(spark, f"{root}/{table}")
+            summaries.append(stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(table)))
+    finally:
+        dec.unpersist()
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out.select("table", "month", "rows")
+
+
+def _publish_monthly(spark: SparkSession, df: DataFrame, root: str, sort_by: list[str]) -> None:
+    """Write a month-partitioned version and record it in the table's version log."""
+    import datetime as dt
+    import uuid
+
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root}/versions/{version}"
+    write_monthly(df, folder, "timestamp", sort_by)
+    spark.createDataFrame([(version, folder)], "version string, path string").write.mode("append").parquet(f"{root}/_log")

@@ -103,3 +103,22 @@ TOPIC_TABLES = {
 
 # Retention of each loaded table, in days.
 RETENTION_DAYS = {"orders_raw": 90, "customer_totals": 365, "order_windows": 30}
+
+# The OrderEvent record as an Avro schema (field order is the wire order).
+ORDER_EVENT_AVRO = """{
+  "type": "record", "name": "OrderEvent",
+  "fields": [
+    {"name": "eventId", "type": "string"},
+    {"name": "eventType", "type": "string"},
+    {"name": "entityId", "type": "string"},
+    {"name": "timestamp", "type": "string"},
+    {"name": "source", "type": "string"},
+    {"name": "version", "type": "string"},
+    {"name": "payload", "type": {"type": "record", "name": "Payload", "fields": [
+      {"name": "orderId", "type": "string"},
+      {"name": "customerId", "type": "string"},
+      {"name": "amount", "type": "double"},
+      {"name": "currency", "type": "string"},
+      {"name": "status", "type": "string"}]}}
+  ]
+}"""

@@ -184,6 +184,7 @@ class Catalogue:
     """Current schema per subject: subject -> (schema_id, leaves)."""
 
     subjects: dict
+    texts: dict
 
     def schema_id(self, subject: str) -> int | None:
         e = self.subjects.get(subject)
@@ -216,7 +217,10 @@ def catalogue_from_rows(rows) -> Catalogue:
     for r in rows:
         if r["subject"] not in best or r["version"] > best[r["subject"]][0]:
             best[r["subject"]] = (r["version"], r["schema_id"], r["schema_text"])
-    return Catalogue({s: (sid, leaves(text)) for s, (_, sid, text) in best.items()})
+    return Catalogue(
+        {s: (sid, leaves(text)) for s, (_, sid, text) in best.items()},
+        {s: text for s, (_, _, text) in best.items()},
+    )
 
 
 def _bounded_rows(df: DataFrame, limit: int):
