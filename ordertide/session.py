@@ -50,3 +50,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return os.path.join(base, f"{name}.parquet")
+
+
+def table_glob(base: str, name: str) -> str:
+    """Files of table ``name``: ``<name>.parquet`` plus any landed parts
+    ``<name>-<n>.parquet`` (a Hadoop glob, so it works on any file system)."""
+    return f"{base.rstrip('/')}/{name}{{.parquet,-*.parquet}}"

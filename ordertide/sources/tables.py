@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide import schemas
-from ordertide.session import table_path
+from ordertide.session import table_glob
 
 DECLARED = {
     "order_events": schemas.ORDER_EVENTS,
@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(base, name))
+    return reader.parquet(table_glob(base, name))
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(DECLARED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(table_path(base, name).replace(".parquet", "*.parquet"))
+    return reader.parquet(table_glob(base, name))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import schemas
+from ordertide.session import table_glob
 
 
 def key_partition(key: Column, partitions: int) -> Column:
@@ -61,4 +62,4 @@ def stream_topic_messages(spark: SparkSession, base: str, max_files_per_trigger:
     reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(f"{base}/topic_messages*.parquet")
+    return reader.parquet(table_glob(base, "topic_messages"))

@@ -37,8 +37,8 @@ def duckdb_rows(sql: str, base: str, tables=TABLES) -> tuple[list[str], list[tup
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-        elif glob.glob(os.path.join(base, f"{t}*.parquet")):
-            pattern = os.path.join(base, f"{t}*.parquet")
+        elif glob.glob(os.path.join(base, f"{t}-*.parquet")):
+            pattern = os.path.join(base, f"{t}-*.parquet")
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{pattern}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
