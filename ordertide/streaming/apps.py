@@ -55,6 +55,7 @@ def run_stream_app(
     clock=None,
     partitions: int = TOPIC_PARTITIONS,
     available_now: bool = True,
+    group: str = "orders-stream-app",
 ) -> list:
     """Transform, total and window the input stream into three topic folders.
 
@@ -136,8 +137,8 @@ def run_stream_app(
         finally:
             batch.unpersist()
 
-    q1 = run(transformed, f"{root}/checkpoints/transformed", transformed_sink, available_now=available_now)
-    q2 = run(stateful, f"{root}/checkpoints/state", state_sink, available_now=available_now)
+    q1 = run(transformed, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now)
+    q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now)
     return [q1, q2]
 
 
@@ -208,6 +209,7 @@ def run_producer(
     catalogue: Catalogue,
     partitions: int = TOPIC_PARTITIONS,
     available_now: bool = True,
+    group: str = "orders-producer",
 ):
     """Publish the change log as OrderEvent messages keyed by order id.
 
@@ -257,7 +259,7 @@ def run_producer(
         finally:
             events.unpersist()
 
-    return run(changes, f"{root}/checkpoints/producer", sink, available_now=available_now)
+    return run(changes, f"{root}/checkpoints/{group}", sink, available_now=available_now)
 
 
 def read_published_state(spark: SparkSession, root: str) -> DataFrame:
