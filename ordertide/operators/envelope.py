@@ -122,6 +122,5 @@ def check_contract(events: DataFrame) -> DataFrame:
     Returns ``partition, offset, valid, missing``; invalid rows keep their
     reasons so they can be set aside.
     """
-    return unique_messages(events).select(
-        "partition", "offset", missing_fields().alias("missing")
-    ).select("partition", "offset", (F.size("missing") == 0).alias("valid"), "missing")
+    flagged = events.select("partition", "offset", missing_fields().alias("missing"))
+    return unique_messages(flagged).select("partition", "offset", (F.size("missing") == 0).alias("valid"), "missing")

@@ -16,12 +16,19 @@ TOPIC_POSITION = ("topic", "partition", "offset")
 
 
 def unique_messages(df: DataFrame, keys=EVENT_POSITION) -> DataFrame:
-    """One row per message position.
-
-    The dedupe shuffles by the position, which spreads evenly whatever the
-    customer or order skew; columns not used downstream are pruned before it.
+    """One row per message position ``keys``.
+
+    Copies of a message are identical in every column, so dropping copies is
+    a plain ``distinct`` over the columns at hand: a hash aggregate that
+    removes copies inside each task before the shuffle.  For the same reason
+    row filters and projections commute with it -- callers apply them first,
+    so the scan prunes nested fields, pushes predicates into Parquet and
+    shuffles only the rows and columns that matter.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"message position columns {missing} must be kept")
+    return df.distinct()
 
 
 def dedupe_redelivered(events: DataFrame) -> DataFrame:
@@ -32,8 +39,7 @@ def dedupe_redelivered(events: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("broker_ts", "partition", "offset"))
     return (
-        unique_messages(events.select("eventId", "partition", "offset", "broker_ts"))
-        .filter(F.col("eventId").isNotNull())
+        unique_messages(events.select("eventId", "partition", "offset", "broker_ts").filter(F.col("eventId").isNotNull()))
         .groupBy(F.col("eventId").alias("event_id"))
         .agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
         .select(

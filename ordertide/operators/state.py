@@ -14,14 +14,14 @@ STATE_ORDER = ["event_time", "broker_ts", "partition", "offset"]
 
 def order_messages(events: DataFrame) -> DataFrame:
     """Unique messages that carry an order and a parseable event time."""
-    ev = unique_messages(events.select("eventType", "timestamp", "payload", "partition", "offset", "broker_ts"))
-    return ev.select(
+    flat = events.select(
         "partition", "offset", "broker_ts",
         F.col("eventType").alias("event_type"),
         F.col("payload.orderId").alias("order_id"),
         F.col("payload.customerId").alias("customer_id"),
         parse_time("timestamp").alias("event_time"),
     ).filter(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
+    return unique_messages(flat)
 
 
 def latest_per_order(msgs: DataFrame) -> DataFrame:

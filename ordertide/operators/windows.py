@@ -43,10 +43,7 @@ def payment_rows(events: DataFrame, require_time: bool = True) -> DataFrame:
     Columns: partition, offset, broker_ts, customer_id, amount (double),
     amount_dec (exact), event_time, us (event time in epoch microseconds).
     """
-    ev = unique_messages(
-        events.select("eventType", "timestamp", "payload", "partition", "offset", "broker_ts")
-    )
-    pay = payments(ev).filter(
+    pay = payments(events).filter(
         F.col("payload").isNotNull()
         & F.col("payload.customerId").isNotNull()
         & F.col("payload.amount").isNotNull()
@@ -55,12 +52,12 @@ def payment_rows(events: DataFrame, require_time: bool = True) -> DataFrame:
         "partition", "offset", "broker_ts",
         F.col("payload.customerId").alias("customer_id"),
         F.col("payload.amount").alias("amount"),
-        money("payload.amount").alias("amount_dec"),
         parse_time("timestamp").alias("event_time"),
     )
     if require_time:
         rows = rows.filter(F.col("event_time").isNotNull())
-    return rows.withColumn("us", epoch_micros("event_time"))
+    rows = unique_messages(rows)
+    return rows.withColumn("amount_dec", money("amount")).withColumn("us", epoch_micros("event_time"))
 
 
 def _bucket(us: Column, bucket_seconds: int) -> Column:
@@ -131,12 +128,15 @@ def trailing_aggregate(
     d = df.withColumn("_b", F.floor(F.col(time_us) / F.lit(b_us)).cast("bigint"))
     for name, col in values.items():
         d = d.withColumn(f"_v_{name}", col)
-    own = d.withColumn("_own", F.lit(True))
-    # Rows in the last w of a bucket are context for the next bucket's frames.
-    context = d.filter(F.col(time_us) - F.col("_b") * F.lit(b_us) > F.lit(b_us - w_us)).withColumn(
-        "_b", F.col("_b") + 1
-    ).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
+    # Rows in the last w of a bucket are also context for the next bucket's
+    # frames: one pass emits the row once, or twice near a bucket's end.
+    near_end = F.col(time_us) - F.col("_b") * F.lit(b_us) > F.lit(b_us - w_us)
+    both = (
+        d.withColumn("_home", F.col("_b"))
+        .withColumn("_b", F.explode(F.when(near_end, F.array(F.col("_b"), F.col("_b") + 1)).otherwise(F.array(F.col("_b")))))
+        .withColumn("_own", F.col("_b") == F.col("_home"))
+        .drop("_home")
+    )
     w_rows = Window.partitionBy(key, "_b").orderBy(time_us, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -39,14 +39,14 @@ def daily_customer_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def paid_events(spark: SparkSession, base: str) -> DataFrame:
     """Unique payment messages, columns unchanged."""
-    return envelope.payments(messages.unique_messages(_events(spark, base)))
+    return messages.unique_messages(envelope.payments(_events(spark, base)))
 
 
 def parse_event_times(spark: SparkSession, base: str) -> DataFrame:
     """Event time of every message, cut to milliseconds, with a validity flag."""
-    ev = messages.unique_messages(_events(spark, base).select("partition", "offset", "timestamp"))
     ts = parse_time("timestamp", millis=True)
-    return ev.select("partition", "offset", ts.alias("ts")).withColumn("valid", F.col("ts").isNotNull())
+    ev = _events(spark, base).select("partition", "offset", ts.alias("ts"))
+    return messages.unique_messages(ev).withColumn("valid", F.col("ts").isNotNull())
 
 
 def check_event_contract(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +61,7 @@ def dedupe_redelivered_events(spark: SparkSession, base: str) -> DataFrame:
 
 def stamp_processed_time(spark: SparkSession, base: str, clock: str = DEFAULT_CLOCK) -> DataFrame:
     """Transformed-event form of every message with a payload."""
-    ev = messages.unique_messages(_events(spark, base))
+    ev = messages.unique_messages(_events(spark, base).filter(F.col("payload").isNotNull()))
     return envelope.stamp_processed(ev, F.lit(clock).cast("timestamp_ntz"))
 
 
@@ -131,6 +131,6 @@ def process_with_retry(spark: SparkSession, base: str, handler=None, attempts: i
     from ordertide.operators import reliability
     from ordertide.streaming.consumers import flat_events
 
-    ev = flat_events(messages.unique_messages(_events(spark, base)))
+    ev = messages.unique_messages(flat_events(_events(spark, base)))
     done = reliability.process_with_retry(ev, handler or reliability.fail_cancelled, attempts, backoff)
     return done.select("partition", "offset", "attempts", "error")

@@ -41,7 +41,8 @@ def decode_topic_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def route_messages_by_topic(spark: SparkSession, base: str) -> DataFrame:
     """Target table of every message by topic name."""
-    return loading.route_by_topic(unique_messages(_messages(spark, base), TOPIC_POSITION))
+    positions = _messages(spark, base).select(*TOPIC_POSITION)
+    return loading.route_by_topic(unique_messages(positions, TOPIC_POSITION))
 
 
 def _flat_transformed(spark, base, clock):
@@ -144,10 +145,12 @@ def drop_malformed_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
     """Dead letters per failure reason: count, first and last seen, distinct orders."""
-    dlq = unique_messages(_messages(spark, base).filter(F.col("topic") == schemas.DLQ_TOPIC), TOPIC_POSITION)
     first_error = F.element_at(F.filter("headers", lambda h: h["key"] == F.lit("error")), 1)
     reason = F.decode(first_error["value"], "UTF-8")
-    return dlq.select(reason.alias("reason"), "timestamp", F.decode("key", "UTF-8").alias("order")).groupBy("reason").agg(
+    dlq = _messages(spark, base).filter(F.col("topic") == schemas.DLQ_TOPIC).select(
+        *TOPIC_POSITION, reason.alias("reason"), "timestamp", F.decode("key", "UTF-8").alias("order")
+    )
+    return unique_messages(dlq, TOPIC_POSITION).groupBy("reason").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),

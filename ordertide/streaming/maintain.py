@@ -15,7 +15,7 @@ from ordertide.functions import money
 from ordertide.functions.money import MONEY_TYPE
 from ordertide.operators import rollups, state
 from ordertide.operators.compaction import keep_latest
-from ordertide.operators.envelope import CURRENCY
+from ordertide.operators.envelope import CURRENCY, payments
 from ordertide.operators.rollups import event_facts
 from ordertide.streaming.runner import write_batch
 
@@ -24,7 +24,7 @@ def status_daily_batch(root: str):
     """``foreachBatch``: store the batch's partial (day, status, currency) rollup."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rollups.status_daily_partials(_facts(batch)), root, batch_id)
+        write_batch(rollups.status_daily_partials(event_facts(batch, ("status", "currency"))), root, batch_id)
 
     return sink
 
@@ -38,7 +38,7 @@ def customer_daily_batch(root: str):
     """``foreachBatch``: store the batch's partial (day, customer) rollup."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rollups.customer_daily_partials(_facts(batch)), root, batch_id)
+        write_batch(rollups.customer_daily_partials(event_facts(batch, ("customer_id",))), root, batch_id)
 
     return sink
 
@@ -48,11 +48,6 @@ def read_customer_daily(spark: SparkSession, root: str) -> DataFrame:
     return rollups.finish_customer_daily(spark.read.parquet(root).drop("batch_id"))
 
 
-def _facts(batch: DataFrame) -> DataFrame:
-    # The stream is already deduplicated; event_facts' own dedupe is then a no-op.
-    return event_facts(batch)
-
-
 def order_state_batch(root: str):
     """``foreachBatch``: store the latest message of each order seen in the batch."""
 
@@ -81,8 +76,11 @@ def read_order_state(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_totals_updates(events: DataFrame) -> DataFrame:
     """Streaming aggregate of paid totals per customer (run in ``update`` mode:
-    each batch emits only the customers that received payments)."""
-    pay = rollups.valid_payments(events)
+    each batch emits only the customers that received payments).  The stream
+    must already be free of landed copies."""
+    pay = payments(events).filter(
+        F.col("payload").isNotNull() & F.col("payload.customerId").isNotNull() & F.col("payload.amount").isNotNull()
+    )
     return pay.groupBy(F.col("payload.customerId").alias("customer_id")).agg(
         F.sum(money("payload.amount")).alias("total_units"),
         F.count(F.lit(1)).alias("payments"),
