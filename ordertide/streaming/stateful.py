@@ -13,6 +13,12 @@ Within a micro-batch a customer's rows are sorted into arrival order
 group's size is bounded by the trigger size, not by the customer's history.
 A payment older than its customer's newest time is re-timed to that time
 (its *effective time*), so no watermark is needed and nothing is dropped.
+
+Python grouped-state operators pay a fixed cost per group and micro-batch,
+so state is grouped by a hash bucket of the customer (``state_buckets``):
+one call handles all of a bucket's customers, each with its own entry in the
+bucket's state row.  Choose ``state_buckets`` so a bucket holds on the order
+of a hundred customers; every customer still sees only its own history.
 """
 
 from __future__ import annotations
@@ -68,169 +74,177 @@ def stream_payments(events: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_group(pdfs) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(_ARRIVAL, kind="mergesort").reset_index(drop=True)
-
+DEFAULT_STATE_BUCKETS = 512
 
-RUNNING_OUT = "partition int, offset long, customer_id string, total_amount double, currency string, timestamp timestamp_ntz"
-RUNNING_STATE = "total_units long"
+STATE_SCHEMA = (
+    "cust array<string>, total array<long>, e_last array<long>, "
+    "ent_cust array<string>, ent_e array<long>, ent_u array<long>, ent_u4 array<long>"
+)
 
+_EMPTY = np.zeros(0, dtype=np.int64)
+
+
+def state_bucket(n: int):
+    """Bucket of a customer for grouping state."""
+    return F.pmod(F.xxhash64("customer_id"), F.lit(n)).cast("int")
+
+
+def _load(state) -> dict:
+    """Bucket state -> {customer: [total, e_last, entry times, units, units4]}."""
+    out: dict = {}
+    if not state.exists:
+        return out
+    cust, total, e_last, ent_cust, ent_e, ent_u, ent_u4 = state.get
+    for c, t, e in zip(cust or [], total or [], e_last or []):
+        out[c] = [int(t), None if e is None or e < 0 else int(e), _EMPTY, _EMPTY, _EMPTY]
+    if ent_cust:
+        ec = np.asarray(ent_cust, dtype=object)
+        ee = np.asarray(ent_e, dtype=np.int64)
+        eu = np.asarray(ent_u, dtype=np.int64)
+        eu4 = np.asarray(ent_u4, dtype=np.int64)
+        order = np.argsort(ec, kind="stable")
+        ec, ee, eu, eu4 = ec[order], ee[order], eu[order], eu4[order]
+        bounds = np.flatnonzero(ec[1:] != ec[:-1]) + 1
+        for lo, hi in zip(np.r_[0, bounds], np.r_[bounds, len(ec)]):
+            out[ec[lo]][2:] = [ee[lo:hi], eu[lo:hi], eu4[lo:hi]]
+    return out
 
-def running_totals_stream(pay: DataFrame, currency: str = CURRENCY) -> DataFrame:
-    """Running paid total per customer, one output per payment, in arrival order."""
 
-    def step(key, pdfs, state):
-        pdf = _sorted_group(pdfs)
-        base = state.get[0] if state.exists else 0
-        units = units_of(pdf["amount"], 6)
-        totals = base + np.cumsum(units)
-        state.update((int(totals[-1]),))
-        yield pd.DataFrame(
-            {
-                "partition": pdf["partition"].astype("int32"),
-                "offset": pdf["offset"].astype("int64"),
-                "customer_id": key[0],
-                "total_amount": totals / MICRO,
-                "currency": currency,
-                "timestamp": pdf["event_time"],
-            }
+def _save(state, st: dict) -> None:
+    cust = list(st)
+    ent_cust: list = []
+    ent_e, ent_u, ent_u4 = [], [], []
+    for c in cust:
+        e = st[c][2]
+        if len(e):
+            ent_cust += [c] * len(e)
+            ent_e.append(e)
+            ent_u.append(st[c][3])
+            ent_u4.append(st[c][4])
+    cat = (lambda xs: np.concatenate(xs).tolist() if xs else [])
+    state.update(
+        (
+            cust,
+            [int(st[c][0]) for c in cust],
+            [-1 if st[c][1] is None else int(st[c][1]) for c in cust],
+            ent_cust, cat(ent_e), cat(ent_u), cat(ent_u4),
         )
-
-    return pay.groupBy("customer_id").applyInPandasWithState(
-        step, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
-TRAILING_OUT = (
-    "partition int, offset long, customer_id string, e_us long, sum_units long, sum4_units long, n long"
-)
-TRAILING_STATE = "e_us long, ent_e array<long>, ent_units array<long>, ent_units4 array<long>"
+def _window(entry: list, t: np.ndarray, units: np.ndarray, units4: np.ndarray, window_us: int):
+    """Advance one customer's trailing window over new payments in arrival order.
 
+    Returns effective times, window sums (units, units4) and counts, and
+    updates ``entry`` (last effective time and the entries still in the window).
+    """
+    prev_e = entry[1]
+    if prev_e is not None:
+        t = np.maximum(t, prev_e)
+    e = np.maximum.accumulate(t)
+    old_e, old_u, old_u4 = entry[2], entry[3], entry[4]
+    all_e = np.concatenate([old_e, e])
+    all_u = np.concatenate([old_u, units])
+    all_u4 = np.concatenate([old_u4, units4])
+    cu = np.concatenate([[0], np.cumsum(all_u)])
+    cu4 = np.concatenate([[0], np.cumsum(all_u4)])
+    idx = np.arange(len(old_e), len(all_e))
+    lo = np.searchsorted(all_e, e - window_us, side="right")
+    keep = int(np.searchsorted(all_e, e[-1] - window_us, side="right"))
+    entry[1] = int(e[-1])
+    entry[2], entry[3], entry[4] = all_e[keep:], all_u[keep:], all_u4[keep:]
+    return e, cu[idx + 1] - cu[lo], cu4[idx + 1] - cu4[lo], (idx + 1 - lo).astype(np.int64)
+
+
+def _bucket_step(running: bool, window_us: int | None, currency: str = CURRENCY):
+    """Grouped-state function over one state bucket's rows of a micro-batch."""
 
-def _trailing_step(window_us: int):
     def step(key, pdfs, state):
-        pdf = _sorted_group(pdfs)
-        pdf = pdf[pdf["us"].notna()].reset_index(drop=True)
-        if state.exists:
-            prev_e, old_e, old_u, old_u4 = state.get
-            old_e = np.asarray(old_e if old_e is not None else [], dtype=np.int64)
-            old_u = np.asarray(old_u if old_u is not None else [], dtype=np.int64)
-            old_u4 = np.asarray(old_u4 if old_u4 is not None else [], dtype=np.int64)
-        else:
-            prev_e = None
-            old_e = old_u = old_u4 = np.zeros(0, dtype=np.int64)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
         if len(pdf) == 0:
             return
-        t = pdf["us"].to_numpy(dtype=np.int64)
-        if prev_e is not None:
-            t = np.maximum(t, prev_e)
-        e = np.maximum.accumulate(t)
+        pdf = pdf.sort_values(["customer_id", *_ARRIVAL], kind="mergesort").reset_index(drop=True)
+        st = _load(state)
         units = units_of(pdf["amount"], 6)
-        units4 = units_of(pdf["amount"], 4)
-        all_e = np.concatenate([old_e, e])
-        cu = np.concatenate([[0], np.cumsum(np.concatenate([old_u, units]))])
-        cu4 = np.concatenate([[0], np.cumsum(np.concatenate([old_u4, units4]))])
-        idx = np.arange(len(old_e), len(all_e))
-        lo = np.searchsorted(all_e, e - window_us, side="right")
-        sums = cu[idx + 1] - cu[lo]
-        sums4 = cu4[idx + 1] - cu4[lo]
-        counts = idx + 1 - lo
-        keep_from = int(np.searchsorted(all_e, e[-1] - window_us, side="right"))
-        state.update(
-            (
-                int(e[-1]),
-                all_e[keep_from:].tolist(),
-                np.concatenate([old_u, units])[keep_from:].tolist(),
-                np.concatenate([old_u4, units4])[keep_from:].tolist(),
-            )
-        )
-        yield pd.DataFrame(
-            {
-                "partition": pdf["partition"].astype("int32"),
-                "offset": pdf["offset"].astype("int64"),
-                "customer_id": key[0],
-                "e_us": e,
-                "sum_units": sums,
-                "sum4_units": sums4,
-                "n": counts.astype(np.int64),
-            }
-        )
+        units4 = units_of(pdf["amount"], 4) if window_us is not None else None
+        us = pdf["us"].to_numpy(dtype=np.float64, na_value=np.nan) if window_us is not None else None
+        cust = pdf["customer_id"].to_numpy(dtype=object)
+        bounds = np.flatnonzero(cust[1:] != cust[:-1]) + 1
+        n = len(pdf)
+        total = np.zeros(n, dtype=np.int64)
+        e_out = np.zeros(n, dtype=np.int64)
+        s_out = np.zeros(n, dtype=np.int64)
+        s4_out = np.zeros(n, dtype=np.int64)
+        n_out = np.zeros(n, dtype=np.int64)
+        for lo, hi in zip(np.r_[0, bounds], np.r_[bounds, n]):
+            c = cust[lo]
+            entry = st.setdefault(c, [0, None, _EMPTY, _EMPTY, _EMPTY])
+            if running:
+                run = entry[0] + np.cumsum(units[lo:hi])
+                total[lo:hi] = run
+                entry[0] = int(run[-1])
+            if window_us is not None:
+                e, s_, s4, k = _window(entry, us[lo:hi].astype(np.int64), units[lo:hi], units4[lo:hi], window_us)
+                e_out[lo:hi], s_out[lo:hi], s4_out[lo:hi], n_out[lo:hi] = e, s_, s4, k
+        _save(state, st)
+        out = {
+            "partition": pdf["partition"].astype("int32"),
+            "offset": pdf["offset"].astype("int64"),
+            "customer_id": pdf["customer_id"],
+        }
+        if running and window_us is None:
+            out.update({"total_amount": total / MICRO, "currency": currency, "timestamp": pdf["event_time"]})
+        elif window_us is not None and not running:
+            out.update({"e_us": e_out, "sum_units": s_out, "sum4_units": s4_out, "n": n_out})
+        else:
+            out.update({"event_time": pdf["event_time"], "total_units": total, "e_us": e_out,
+                        "sum_units": s_out, "sum4_units": s4_out, "n": n_out})
+        yield pd.DataFrame(out)
 
     return step
 
 
-def trailing_stream(pay: DataFrame, seconds: float) -> DataFrame:
+def _apply(pay: DataFrame, step, out_schema: str, state_buckets: int) -> DataFrame:
+    return pay.withColumn("_bucket", state_bucket(state_buckets)).groupBy("_bucket").applyInPandasWithState(
+        step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+RUNNING_OUT = "partition int, offset long, customer_id string, total_amount double, currency string, timestamp timestamp_ntz"
+
+
+def running_totals_stream(pay: DataFrame, currency: str = CURRENCY, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+    """Running paid total per customer, one output per payment, in arrival order.
+
+    Payments whose time does not parse still count; their ``timestamp`` is NULL.
+    """
+    return _apply(pay, _bucket_step(True, None, currency), RUNNING_OUT, state_buckets)
+
+
+TRAILING_OUT = "partition int, offset long, customer_id string, e_us long, sum_units long, sum4_units long, n long"
+
+
+def trailing_stream(pay: DataFrame, seconds: float, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Trailing-window sums per payment over effective time, arrival order.
 
     Columns: partition, offset, customer_id, e_us (effective time), sum_units
     (micro-units), sum4_units (amounts rounded to 4 places, in 1e-4 units), n.
-    Payments whose time does not parse are left out.
+    Payments whose time does not parse must be filtered out beforehand.
     """
-    return pay.groupBy("customer_id").applyInPandasWithState(
-        _trailing_step(int(round(seconds * MICRO))), TRAILING_OUT, TRAILING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return _apply(pay, _bucket_step(False, int(round(seconds * MICRO))), TRAILING_OUT, state_buckets)
 
 
 APP_OUT = (
     "partition int, offset long, customer_id string, event_time timestamp_ntz, "
     "total_units long, e_us long, sum_units long, sum4_units long, n long"
 )
-APP_STATE = "total_units long, e_us long, ent_e array<long>, ent_units array<long>, ent_units4 array<long>"
 
 
-def totals_and_window_stream(pay: DataFrame, seconds: float = 60) -> DataFrame:
+def totals_and_window_stream(pay: DataFrame, seconds: float = 60, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Running total and trailing-window sums per payment from one state.
 
     The stream app needs both per payment; keeping them in one stateful
-    operator costs one shuffle by customer instead of two queries' worth.
-    Payments whose time does not parse must be filtered out beforehand.
+    operator costs one shuffle instead of two queries' worth.  Payments whose
+    time does not parse must be filtered out beforehand.
     """
-    window_step = _trailing_step(int(round(seconds * MICRO)))
-
-    class _Sub:
-        """View of the combined state as the trailing step's state."""
-
-        def __init__(self, st):
-            self.st = st
-            self.new = None
-
-        @property
-        def exists(self):
-            return self.st.exists
-
-        @property
-        def get(self):
-            return self.st.get[1:]
-
-        def update(self, v):
-            self.new = v
-
-    def step(key, pdfs, state):
-        pdf = _sorted_group(pdfs)
-        base = state.get[0] if state.exists else 0
-        units = units_of(pdf["amount"], 6)
-        totals = base + np.cumsum(units)
-        sub = _Sub(state)
-        frames = list(window_step(key, [pdf], sub))
-        if not frames:
-            return
-        win = frames[0]
-        state.update((int(totals[-1]),) + tuple(sub.new))
-        yield pd.DataFrame(
-            {
-                "partition": win["partition"],
-                "offset": win["offset"],
-                "customer_id": key[0],
-                "event_time": pdf["event_time"],
-                "total_units": totals,
-                "e_us": win["e_us"],
-                "sum_units": win["sum_units"],
-                "sum4_units": win["sum4_units"],
-                "n": win["n"],
-            }
-        )
-
-    return pay.groupBy("customer_id").applyInPandasWithState(
-        step, APP_OUT, APP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return _apply(pay, _bucket_step(True, int(round(seconds * MICRO))), APP_OUT, state_buckets)
