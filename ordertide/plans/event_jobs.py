@@ -49,9 +49,18 @@ def parse_event_times(spark: SparkSession, base: str) -> DataFrame:
     return messages.unique_messages(ev).withColumn("valid", F.col("ts").isNotNull())
 
 
-def check_event_contract(spark: SparkSession, base: str) -> DataFrame:
-    """Messages flagged against the OrderEvent contract."""
-    return envelope.check_contract(_events(spark, base))
+def check_event_contract(spark: SparkSession, base: str, aside: str | None = None) -> DataFrame:
+    """Messages flagged against the OrderEvent contract.
+
+    The flags are stored once under ``aside`` (a fresh work folder by
+    default) split by validity, so invalid rows and their reasons sit apart
+    in ``valid=false``; the stored table is returned.
+    """
+    from ordertide.session import work_dir
+
+    path = aside or work_dir(spark, "event_contract")
+    envelope.check_contract(_events(spark, base)).write.partitionBy("valid").parquet(path)
+    return spark.read.parquet(path).select("partition", "offset", F.col("valid").cast("boolean").alias("valid"), "missing")
 
 
 def dedupe_redelivered_events(spark: SparkSession, base: str) -> DataFrame:

@@ -36,15 +36,20 @@ def _write_topic_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 # ---- stream app -------------------------------------------------------------------
 
 
+def invalid_reason():
+    """Why the stream app cannot handle a message, or NULL when it can."""
+    return (
+        F.when(F.col("payload").isNull(), F.lit("payload is missing"))
+        .when(F.col("payload.customerId").isNull(), F.lit("payload.customerId is missing"))
+        .when(F.col("payload.amount").isNull(), F.lit("payload.amount is missing"))
+        .when(parse_time("timestamp").isNull(), F.lit("timestamp is not an ISO date-time"))
+    )
+
+
 def valid_input(events: DataFrame) -> DataFrame:
     """Messages the stream app handles: payload, customer and amount present,
     event time parseable."""
-    return events.filter(
-        F.col("payload").isNotNull()
-        & F.col("payload.customerId").isNotNull()
-        & F.col("payload.amount").isNotNull()
-        & parse_time("timestamp").isNotNull()
-    )
+    return events.filter(invalid_reason().isNull())
 
 
 def run_stream_app(
@@ -60,19 +65,35 @@ def run_stream_app(
     """Transform, total and window the input stream into three topic folders.
 
     Two queries with their own checkpoints: a stateless one for transformed
-    events and a stateful one (running total and trailing window per
-    customer).  Output topics go to ``<root>/<topic>``; a summary of every
+    events, which also sets messages it cannot handle aside in
+    ``<root>/invalid`` with the reason, and a stateful one (running total and
+    trailing window per customer).  Output topics go to ``<root>/<topic>``; a summary of every
     emitted record goes to ``<root>/records_transformed`` and
     ``<root>/records_state``.
     """
     now = clock if clock is not None else F.current_timestamp().cast("timestamp_ntz")
     valid = valid_input(events)
 
-    transformed = envelope.stamp_processed(valid, now)
+    checked = events.withColumn("_reason", invalid_reason())
     t_schema = _subject_text(catalogue, schemas.TRANSFORMED_TOPIC)
     t_id = catalogue.schema_id(f"{schemas.TRANSFORMED_TOPIC}-value")
 
-    def transformed_sink(batch: DataFrame, batch_id: int) -> None:
+    def transformed_sink(checked_batch: DataFrame, batch_id: int) -> None:
+        checked_batch = checked_batch.persist()
+        try:
+            _transformed_batch(checked_batch, batch_id)
+        finally:
+            checked_batch.unpersist()
+
+    def _transformed_batch(checked_batch: DataFrame, batch_id: int) -> None:
+        write_batch(
+            checked_batch.filter(F.col("_reason").isNotNull()).select(
+                "partition", "offset", "eventId", "eventType", "entityId", "timestamp", "payload",
+                F.col("_reason").alias("reason"),
+            ),
+            f"{root}/invalid", batch_id,
+        )
+        batch = envelope.stamp_processed(checked_batch.filter(F.col("_reason").isNull()).drop("_reason"), now)
         framed = encode_records(batch, t_schema, t_id)
         rows = _topic_rows(framed, "eventId", partitions)
         _write_topic_batch(rows.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
@@ -137,7 +158,7 @@ def run_stream_app(
         finally:
             batch.unpersist()
 
-    q1 = run(transformed, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now)
+    q1 = run(checked, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now)
     q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now)
     return [q1, q2]
 
