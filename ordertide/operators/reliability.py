@@ -1,9 +1,11 @@
 """Retrying handlers and routing what still fails.
 
 A handler works on a pandas batch of events and returns, per row, ``None`` on
-success or the failure text.  Failed rows are retried together -- one wait of
-``backoff`` seconds per round, not per row -- up to ``attempts`` tries in
-total; a row that succeeded is never tried again.
+success or the failure text.  Each task first tries all of its rows once,
+passing successes on at once and keeping only the failed rows; those are
+retried together -- one wait of ``backoff`` seconds per round and task, not
+per row or batch -- up to ``attempts`` tries in total.  A row that succeeded
+is never tried again.
 """
 
 from __future__ import annotations
@@ -75,8 +77,37 @@ def process_with_retry(
     out_schema = f"{out_schema}, {RETRY_COLUMNS}"
 
     def run(batches):
+        pending_rows, pending_errors = [], []
         for b in batches:
-            res = retry_batch(b, handler, attempts, backoff)
-            yield pd.concat([b[keep].reset_index(drop=True), res.reset_index(drop=True)], axis=1)
+            b = b.reset_index(drop=True)
+            err = handler(b, 1)
+            ok = err.isna().to_numpy()
+            if ok.any():
+                done = b.loc[ok, keep].reset_index(drop=True)
+                done["attempts"] = 1
+                done["error"] = None
+                yield done
+            if (~ok).any():
+                pending_rows.append(b.loc[~ok].reset_index(drop=True))
+                pending_errors.append(err[~ok].reset_index(drop=True))
+        if not pending_rows:
+            return
+        rest = pd.concat(pending_rows, ignore_index=True)
+        errors = pd.concat(pending_errors, ignore_index=True).astype(object)
+        tries = pd.Series(1, index=rest.index, dtype="int32")
+        todo = rest.index
+        for attempt in range(2, attempts + 1):
+            if len(todo) == 0:
+                break
+            if backoff > 0:
+                time.sleep(backoff)
+            res = handler(rest.loc[todo], attempt)
+            tries.loc[todo] = attempt
+            errors.loc[todo] = res.values
+            todo = res.index[res.notna()]
+        out = rest[keep].copy()
+        out["attempts"] = tries.astype("int32")
+        out["error"] = errors
+        yield out
 
     return df.mapInPandas(run, out_schema)

@@ -21,7 +21,7 @@ from ordertide.sources.avro import load_catalogue
 from ordertide.sources.tables import stream_table
 from ordertide.sources.topics import read_topics, stream_topic_messages
 from ordertide.streaming import apps, consumers, maintain, stateful
-from ordertide.streaming.runner import folder_sink, run
+from ordertide.streaming.runner import await_all, folder_sink, run
 
 DEFAULT_GROUPS = ("orders-log-a", "orders-log-b")
 
@@ -120,8 +120,7 @@ def maintain_order_state(spark: SparkSession, base: str, root: str | None = None
 
 
 def _run_groups(spark, base, root, groups, max_files):
-    for g in groups:
-        consumers.run_log_consumer(_events_stream(spark, base, max_files), root, g)
+    await_all([consumers.run_log_consumer(_events_stream(spark, base, max_files), root, g, wait=False) for g in groups])
     frames = [spark.read.parquet(consumers.group_paths(root, g)[1]).drop("batch_id") for g in groups]
     out = frames[0]
     for f in frames[1:]:

@@ -17,7 +17,10 @@ import re
 import struct as _struct
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -317,19 +320,64 @@ def decode_records(messages: DataFrame, catalogue: Catalogue, aliases: dict | No
     return decoded.withColumn("error", error).withColumn("rec", rec).drop("_sid", "_frame_error", "_dec")
 
 
+def _varints(values: np.ndarray) -> pa.Array:
+    """Avro zigzag varints of an int64 array, as a binary array (vectorised)."""
+    v = values.astype(np.int64)
+    z = ((v << 1) ^ (v >> 63)).astype(np.uint64)
+    nbytes = np.ones(len(z), dtype=np.int64)
+    rest = z >> np.uint64(7)
+    while rest.any():
+        nbytes += (rest > 0)
+        rest = rest >> np.uint64(7)
+    width = int(nbytes.max()) if len(z) else 1
+    shifts = (np.arange(width, dtype=np.uint64) * np.uint64(7))
+    groups = ((z[:, None] >> shifts[None, :]) & np.uint64(0x7F)).astype(np.uint8)
+    cont = np.arange(width)[None, :] < (nbytes[:, None] - 1)
+    groups = groups | (cont.astype(np.uint8) << 7)
+    mask = np.arange(width)[None, :] < nbytes[:, None]
+    data = groups[mask]
+    offsets = np.concatenate([[0], np.cumsum(nbytes)]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(z), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())])
+
+
+def _fixed_bytes(values: np.ndarray, dtype: str) -> pa.Array:
+    raw = np.ascontiguousarray(values.astype(dtype))
+    width = raw.dtype.itemsize
+    offsets = (np.arange(len(raw) + 1, dtype=np.int32) * width)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(raw), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(raw.tobytes())])
+
+
+def encode_columns(columns: list[pa.Array], fields: list[Leaf], schema_id: int) -> pa.Array:
+    """Framed Avro values for whole columns at once; NULL where any field is NULL."""
+    n = len(columns[0]) if columns else 0
+    parts: list = [pa.array([frame(schema_id, b"")] * n, type=pa.binary())]
+    valid = np.ones(n, dtype=bool)
+    for col, leaf in zip(columns, fields):
+        valid &= ~np.asarray(col.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+        k = leaf.kind
+        if k in ("string", "bytes"):
+            b = col.cast(pa.binary()) if k == "string" else col
+            lengths = pc.fill_null(pc.binary_length(b), 0).to_numpy(zero_copy_only=False)
+            parts += [_varints(lengths), pc.fill_null(b, b"")]
+        elif k in ("int", "long"):
+            parts.append(_varints(pc.fill_null(col, 0).to_numpy(zero_copy_only=False)))
+        elif k == "double":
+            parts.append(_fixed_bytes(pc.fill_null(col.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False), "<f8"))
+        elif k == "float":
+            parts.append(_fixed_bytes(pc.fill_null(col.cast(pa.float32()), 0.0).to_numpy(zero_copy_only=False), "<f4"))
+        elif k == "boolean":
+            parts.append(_fixed_bytes(pc.fill_null(col, False).to_numpy(zero_copy_only=False), "u1"))
+    joined = pc.binary_join_element_wise(*parts, b"")
+    return pc.if_else(pa.array(valid), joined, pa.nulls(n, pa.binary()))
+
+
 def body_encoder(fields: list[Leaf], schema_id: int):
     """A pandas UDF over a struct of the leaf values -> framed bytes (NULL if any value is NULL)."""
 
     @F.pandas_udf(BinaryType())
     def encode(rec: pd.DataFrame) -> pd.Series:
-        cols = [rec[c] for c in rec.columns]
-        out = []
-        for values in zip(*cols):
-            if any(v is None for v in values):
-                out.append(None)
-                continue
-            out.append(frame(schema_id, encode_body(list(values), fields)))
-        return pd.Series(out, dtype=object)
+        cols = [pa.Array.from_pandas(rec[c]) for c in rec.columns]
+        return pd.Series(encode_columns(cols, fields, schema_id).to_pylist(), dtype=object)
 
     return encode
 

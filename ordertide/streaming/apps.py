@@ -17,7 +17,7 @@ from ordertide.operators import envelope, loading
 from ordertide.operators.messages import TOPIC_POSITION
 from ordertide.sources.avro import Catalogue, decode_records, encode_records
 from ordertide.sources.topics import key_partition
-from ordertide.streaming.runner import run, write_batch
+from ordertide.streaming.runner import await_all, run, write_batch
 from ordertide.streaming.stateful import MICRO, totals_and_window_stream
 
 TOPIC_PARTITIONS = 3
@@ -158,8 +158,10 @@ def run_stream_app(
         finally:
             batch.unpersist()
 
-    q1 = run(checked, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now)
-    q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now)
+    q1 = run(checked, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now, wait=False)
+    q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now, wait=False)
+    if available_now:
+        await_all([q1, q2])
     return [q1, q2]
 
 

@@ -23,7 +23,7 @@ def group_paths(root: str, group: str) -> tuple[str, str]:
     return f"{root}/groups/{group}/checkpoint", f"{root}/groups/{group}/out"
 
 
-def run_log_consumer(events: DataFrame, root: str, group: str, available_now: bool = True):
+def run_log_consumer(events: DataFrame, root: str, group: str, available_now: bool = True, wait: bool = True):
     """A logging consumer: classify every event and store the log lines."""
     checkpoint, out = group_paths(root, group)
     lines = envelope.classify_events(events).withColumn("group", F.lit(group))
@@ -31,7 +31,7 @@ def run_log_consumer(events: DataFrame, root: str, group: str, available_now: bo
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("group", "partition", "offset", "event_type", "order_id", "amount", "outcome"), out, batch_id)
 
-    return run(lines, checkpoint, sink, available_now=available_now, name=None)
+    return run(lines, checkpoint, sink, available_now=available_now, wait=wait)
 
 
 def committed_positions(handled: DataFrame) -> DataFrame:

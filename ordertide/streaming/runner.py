@@ -41,12 +41,15 @@ def run(
     output_mode: str = "append",
     available_now: bool = True,
     name: str | None = None,
+    wait: bool = True,
 ) -> StreamingQuery:
     """Start ``df`` with ``batch_fn`` as its ``foreachBatch`` sink.
 
     With ``available_now`` the query processes everything present and stops
     (the batch-style run used by checked jobs and backfills); otherwise it
     keeps running on a processing-time trigger and the caller manages it.
+    ``wait=False`` returns at once so several queries can run side by side;
+    pass them to :func:`await_all`.
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).foreachBatch(batch_fn)
     if name:
@@ -54,11 +57,18 @@ def run(
     if available_now:
         w = w.trigger(availableNow=True)
     q = w.start()
-    if available_now:
+    if available_now and wait:
+        await_all([q])
+    return q
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started with ``availableNow`` and surface any failure."""
+    for q in queries:
         q.awaitTermination()
+    for q in queries:
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
-    return q
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
