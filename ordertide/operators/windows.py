@@ -119,12 +119,70 @@ def trailing_aggregate(
 
     A row exactly ``seconds`` older is out; a later-ordered row with the same
     time is not yet in.  Adds one column per entry of ``values``.
+
+    Frames much narrower than a bucket copy the edge of each bucket into the
+    next one (:func:`_trailing_by_context`); wider frames subtract the running
+    total as of ``t - seconds`` (:func:`_trailing_by_prefix`), so buckets stay
+    small however wide the frame is.  ``tiebreak`` must identify a row within
+    its key and time.
     """
     w_us = int(round(seconds * US))
-    bsec = bucket_seconds or max(DEFAULT_BUCKET_SECONDS, int(8 * seconds))
-    if bsec * US < w_us:
-        raise ValueError("bucket_seconds must be at least the frame width")
-    b_us = bsec * US
+    b_us = (bucket_seconds or DEFAULT_BUCKET_SECONDS) * US
+    if w_us * 8 <= b_us:
+        return _trailing_by_context(df, key, time_us, tiebreak, w_us, values, b_us)
+    return _trailing_by_prefix(df, key, time_us, tiebreak, w_us, values, b_us)
+
+
+def _trailing_by_prefix(df, key, time_us, tiebreak, w_us, values, b_us) -> DataFrame:
+    """``R - C(t - w)``: the inclusive running total minus the total of all rows
+    with time at or before ``t - w``.
+
+    ``C(x)`` is the sum of whole buckets before ``x``'s bucket plus an as-of
+    probe inside that bucket: probe rows at ``x`` are sorted after data rows
+    of the same time, so a running sum stops exactly at them.
+    """
+    def bucket(c):
+        return F.floor(c / F.lit(b_us)).cast("bigint")
+
+    d = df
+    for name, col in values.items():
+        d = d.withColumn(f"_v_{name}", col)
+    running = prefix_aggregate(
+        d, key, bucket(F.col(time_us)), [time_us, *tiebreak], {f"_r_{n}": F.col(f"_v_{n}") for n in values}
+    )
+    ids = [c for c in tiebreak]
+    data = d.select(
+        key, F.col(time_us).alias("_x"), bucket(F.col(time_us)).alias("_pb"), F.lit(0).alias("_kind"),
+        *[F.lit(None).cast(d.schema[c].dataType).alias(c) for c in ids],
+        *[F.col(f"_v_{n}") for n in values],
+    )
+    x = F.col(time_us) - F.lit(w_us)
+    probes = d.select(
+        key, x.alias("_x"), bucket(x).alias("_pb"), F.lit(1).alias("_kind"),
+        *ids,
+        *[F.lit(None).cast(d.schema[f"_v_{n}"].dataType).alias(f"_v_{n}") for n in values],
+    )
+    w_asof = Window.partitionBy(key, "_pb").orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = data.unionByName(probes)
+    for n in values:
+        both = both.withColumn(f"_in_{n}", F.sum(f"_v_{n}").over(w_asof))
+    inside = both.filter(F.col("_kind") == 1).select(key, "_pb", *ids, *[f"_in_{n}" for n in values])
+    # Totals per bucket, probe-only buckets included (with nothing in them),
+    # so every probe finds the sum of the whole buckets before its own.
+    per_bucket = both.groupBy(key, "_pb").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    w_before = Window.partitionBy(key).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(key, "_pb", *[F.sum(f"_t_{n}").over(w_before).alias(f"_p_{n}") for n in values])
+    full = inside.join(before, [key, "_pb"], "left")
+    out = running.join(full.select(*ids, key, *[f"_in_{n}" for n in values], *[f"_p_{n}" for n in values]), [key, *ids], "left")
+    for n in values:
+        c = F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.coalesce(F.col(f"_in_{n}"), F.lit(0))
+        out = out.withColumn(n, F.col(f"_r_{n}") - c)
+    return out.drop(*[f"_{p}_{n}" for n in values for p in ("v", "r", "in", "p")])
+
+
+def _trailing_by_context(df, key, time_us, tiebreak, w_us, values, b_us) -> DataFrame:
+    """Frames within one bucket and its predecessor: the last ``w`` of each
+    bucket is copied into the next bucket as context, then ``R - S``."""
     d = df.withColumn("_b", F.floor(F.col(time_us) / F.lit(b_us)).cast("bigint"))
     for name, col in values.items():
         d = d.withColumn(f"_v_{name}", col)
@@ -149,7 +207,7 @@ def trailing_aggregate(
     return both.filter("_own").drop("_b", "_own", *[f"_v_{n}" for n in values])
 
 
-def running_totals(events: DataFrame, bucket_seconds: int = 86400, currency: str = CURRENCY) -> DataFrame:
+def running_totals(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, currency: str = CURRENCY) -> DataFrame:
     """For every payment, the customer's cumulative paid amount up to and
     including it in event-time order."""
     pay = payment_rows(events)
