@@ -14,11 +14,14 @@ frame here is therefore computed over *(customer, time bucket)* partitions:
 
 * running aggregates are a local prefix inside the bucket plus the total of
   all earlier buckets (a small table, joined back on the same partitioning);
-* trailing frames of width ``w`` only reach into the previous bucket, so each
-  payment in the last ``w`` of its bucket is copied once into the next bucket
-  as context, and the frame is ``R - S``: the running sum up to the row minus
-  the running sum up to ``t - w`` (both O(n) frames in Spark, no re-summing of
-  a sliding buffer).
+* trailing frames of width ``w`` much narrower than a bucket only reach into
+  the previous bucket, so each payment in the last ``w`` of its bucket is
+  copied once into the next bucket as context, and the frame is ``R - S``:
+  the running sum up to the row minus the running sum up to ``t - w`` (both
+  O(n) frames in Spark, no re-summing of a sliding buffer);
+* wider frames (a trailing day) use ``R - C(t - w)`` with ``C`` taken from the
+  bucket totals plus an as-of probe inside one bucket, so the bucket size
+  never has to grow with the frame.
 
 Money is summed as exact decimals, so results do not depend on partitioning.
 """
@@ -335,3 +338,44 @@ def late_payments(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
         from_epoch_micros("newest_us").alias("newest_time"),
         ((F.col("newest_us") - F.col("us")) / F.lit(float(US))).alias("lateness_seconds"),
     )
+
+
+def late_payment_share_daily(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per day of event time: payments, how many of them a stream re-times
+    (they arrive after a newer payment of the same customer), their share,
+    and the mean and largest lateness in seconds."""
+    pay = payment_rows(events)
+    out = prefix_aggregate(
+        pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"newest_us": F.col("us")}, how="max", inclusive=False
+    )
+    late = F.col("us") < F.col("newest_us")
+    lateness = F.when(late, (F.col("newest_us") - F.col("us")) / F.lit(float(US)))
+    return out.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count(F.when(late, 1)).alias("late_payments"),
+        (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.avg(lateness).alias("mean_lateness_seconds"),
+        F.max(lateness).alias("max_lateness_seconds"),
+    )
+
+
+def stream_window_drift(events: DataFrame, seconds: float = 60, bucket_seconds: int | None = None) -> DataFrame:
+    """Payments whose trailing sum differs between event-time order (a replay
+    over stored data) and the live stream's arrival order with re-timing.
+
+    Both frames are computed here in batch, so the audit needs no stream run.
+    """
+    replay = trailing_sums(events, seconds, bucket_seconds).select(
+        "partition", "offset", "customer_id", "event_time", F.col("sum_amount").alias("replay_sum")
+    )
+    live = effective_trailing(events, seconds, bucket_seconds).select(
+        "partition", "offset", F.col("e_us"), F.col("sum_amount").alias("stream_sum")
+    )
+    both = replay.join(live, ["partition", "offset"])
+    return both.filter(F.col("replay_sum") != F.col("stream_sum")).select(
+        "partition", "offset", "customer_id", "event_time",
+        from_epoch_micros("e_us").alias("effective_time"),
+        F.col("replay_sum").cast("double").alias("replay_amount"),
+        F.col("stream_sum").cast("double").alias("stream_amount"),
+        (F.col("stream_sum") - F.col("replay_sum")).cast("double").alias("drift"),
+    )

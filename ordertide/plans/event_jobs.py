@@ -143,3 +143,13 @@ def process_with_retry(spark: SparkSession, base: str, handler=None, attempts: i
     ev = messages.unique_messages(flat_events(_events(spark, base)))
     done = reliability.process_with_retry(ev, handler or reliability.fail_cancelled, attempts, backoff)
     return done.select("partition", "offset", "attempts", "error")
+
+
+def late_payment_share_daily(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each day's payment flow a stream has to re-time, and by how much."""
+    return windows.late_payment_share_daily(_events(spark, base))
+
+
+def stream_window_drift(spark: SparkSession, base: str, seconds: float = 60) -> DataFrame:
+    """Payments whose live-stream trailing sum differs from the replayed one."""
+    return windows.stream_window_drift(_events(spark, base), seconds)
