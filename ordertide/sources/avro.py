@@ -39,6 +39,15 @@ from ordertide.sources.tables import read_table
 
 MAX_CATALOGUE_ROWS = 10_000
 
+_ARROW = {
+    BinaryType: pa.large_binary(),
+    BooleanType: pa.bool_(),
+    IntegerType: pa.int32(),
+    LongType: pa.int64(),
+    FloatType: pa.float32(),
+    DoubleType: pa.float64(),
+}
+
 _SPARK_TYPES = {
     "string": StringType(),
     "bytes": BinaryType(),
@@ -179,6 +188,140 @@ def frame(schema_id: int, body: bytes) -> bytes:
     return b"\x00" + _struct.pack(">I", schema_id) + body
 
 
+# ---- vectorised body decoding (whole Arrow columns at once) -------------------------
+
+
+def _read_varints(data: np.ndarray, pos: np.ndarray, ends: np.ndarray, live: np.ndarray):
+    """Zigzag varints at ``pos`` for the ``live`` rows.
+
+    Returns (values, new positions, rows that ran past their body or past 10 bytes).
+    """
+    n = len(pos)
+    acc = np.zeros(n, dtype=np.uint64)
+    cur = pos.copy()
+    active = live.copy()
+    bad = np.zeros(n, dtype=bool)
+    for j in range(10):
+        inside = active & (cur < ends)
+        bad |= active & ~inside
+        active = inside
+        if not active.any():
+            break
+        idx = np.flatnonzero(active)
+        b = data[cur[idx]].astype(np.uint64)
+        acc[idx] |= (b & np.uint64(0x7F)) << np.uint64(7 * j)
+        cur[idx] += 1
+        active = np.zeros(n, dtype=bool)
+        active[idx[(b & np.uint64(0x80)) != 0]] = True
+    bad |= active
+    value = (acc >> np.uint64(1)).astype(np.int64) ^ -((acc & np.uint64(1)).astype(np.int64))
+    return value, cur, bad
+
+
+def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, valid: np.ndarray, kind: str) -> pa.Array:
+    """Binary (or UTF-8 string) array of ``data[start:start+length]`` per row."""
+    lengths = np.where(valid, lengths, 0)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    total = int(offsets[-1])
+    idx = np.repeat(starts - offsets[:-1], lengths) + np.arange(total, dtype=np.int64)
+    values = data[idx] if total else np.zeros(0, dtype=np.uint8)
+    validity = None if valid.all() else pa.array(valid).buffers()[1]
+    arr = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [validity, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())]
+    )
+    return arr
+
+
+def decode_bodies(bodies: pa.Array, fields: list[Leaf]) -> tuple[dict, np.ndarray]:
+    """Decode a column of record bodies of one schema.
+
+    Returns ({column name: Arrow array, NULL where the row failed}, reasons)
+    with ``reasons[i]`` NULL for rows that are exactly one record.
+    """
+    bodies = bodies.cast(pa.large_binary())
+    n = len(bodies)
+    valid_in = ~np.asarray(bodies.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+    buf_offsets = np.frombuffer(bodies.buffers()[1], dtype=np.int64)[bodies.offset: bodies.offset + n + 1]
+    data = np.frombuffer(bodies.buffers()[2], dtype=np.uint8) if bodies.buffers()[2] is not None else np.zeros(0, np.uint8)
+    pos = buf_offsets[:-1].copy()
+    ends = buf_offsets[1:].copy()
+    ok = valid_in.copy()
+    reasons = np.full(n, None, dtype=object)
+
+    def fail(rows: np.ndarray, text: str) -> None:
+        newly = rows & ok
+        reasons[newly] = text
+        ok[newly] = False
+
+    raw: list = []
+    for leaf in fields:
+        k = leaf.kind
+        if k in ("string", "bytes"):
+            size, cur, bad = _read_varints(data, pos, ends, ok)
+            fail(bad, f"{leaf.path}: body ends inside a length")
+            over = ok & ((size < 0) | (cur + size > ends))
+            fail(over, f"{leaf.path}: length runs past the body")
+            raw.append((leaf, cur.copy(), np.where(ok, size, 0), k))
+            pos = np.where(ok, cur + np.where(ok, size, 0), pos)
+        elif k in ("int", "long"):
+            v, cur, bad = _read_varints(data, pos, ends, ok)
+            fail(bad, f"{leaf.path}: body ends inside a number")
+            if k == "int":
+                fail(ok & ((v < -(2**31)) | (v >= 2**31)), f"{leaf.path}: int out of range")
+            raw.append((leaf, v, None, k))
+            pos = np.where(ok, cur, pos)
+        elif k in ("double", "float"):
+            width = 8 if k == "double" else 4
+            fail(ok & (pos + width > ends), f"{leaf.path}: body ends inside a {k}")
+            take = np.flatnonzero(ok)
+            vals = np.zeros(n, dtype=np.float64)
+            if len(take):
+                grid = data[pos[take][:, None] + np.arange(width)]
+                vals[take] = grid.copy().view("<f8" if width == 8 else "<f4").reshape(-1)
+            raw.append((leaf, vals, None, k))
+            pos = np.where(ok, pos + width, pos)
+        elif k == "boolean":
+            fail(ok & (pos >= ends), f"{leaf.path}: body ends inside a boolean")
+            take = np.flatnonzero(ok)
+            vals = np.zeros(n, dtype=np.uint8)
+            vals[take] = data[pos[take]]
+            fail(ok & (vals > 1), f"{leaf.path}: bad boolean")
+            raw.append((leaf, vals.astype(bool), None, k))
+            pos = np.where(ok, pos + 1, pos)
+    left = ends - pos
+    fail(ok & (left != 0), "bytes left after the record")
+    for i in np.flatnonzero(~valid_in):
+        reasons[i] = None
+    cols: dict = {}
+    for leaf, a, b, k in raw:
+        name = column_name(leaf.path)
+        if k in ("string", "bytes"):
+            arr = _gather(data, a, b, ok, k)
+            if k == "string":
+                try:
+                    arr = arr.cast(pa.large_string())
+                except pa.ArrowInvalid:
+                    texts = []
+                    for i, v in enumerate(arr.to_pylist()):
+                        if v is None:
+                            texts.append(None)
+                            continue
+                        try:
+                            texts.append(v.decode("utf-8"))
+                        except UnicodeDecodeError:
+                            texts.append(None)
+                            if ok[i]:
+                                reasons[i] = f"{leaf.path}: text is not UTF-8"
+                                ok[i] = False
+                    arr = pa.array(texts, type=pa.large_string())
+            cols[name] = arr
+        else:
+            cols[name] = pa.array(a, mask=~ok)
+    for name, arr in list(cols.items()):
+        cols[name] = pc.if_else(pa.array(ok), arr, pa.nulls(n, arr.type))
+    return cols, reasons
+
+
 # ---- catalogue ----------------------------------------------------------------------
 
 
@@ -277,23 +420,28 @@ def body_decoder(catalogue: Catalogue):
 
     @F.pandas_udf(out_type)
     def decode(body: pd.Series, sid: pd.Series) -> pd.DataFrame:
-        cols = {n: [None] * len(body) for n in names}
-        errors = [None] * len(body)
-        for i, (b, s) in enumerate(zip(body, sid)):
-            if b is None or s is None or pd.isna(s):
-                continue
-            spec = schemas.get(int(s))
+        n = len(body)
+        bodies = pa.array(body, type=pa.large_binary(), from_pandas=True)
+        ids = sid.to_numpy(dtype="float64", na_value=np.nan)
+        out = {name: pa.nulls(n, pa.large_string() if isinstance(t, StringType) else _ARROW[type(t)]) for name, t in ((f.name, f.dataType) for f in fields)}
+        errors = np.full(n, None, dtype=object)
+        present = ~np.asarray(bodies.is_null().to_numpy(zero_copy_only=False), dtype=bool) & ~np.isnan(ids)
+        for s_id in np.unique(ids[present]):
+            rows = np.flatnonzero(present & (ids == s_id))
+            spec = schemas.get(int(s_id))
             if spec is None:
-                errors[i] = f"unknown schema id {int(s)}"
-                continue
-            try:
-                values = decode_body(bytes(b), [leaf for _, leaf in spec])
-            except (ValueError, UnicodeDecodeError) as exc:
-                errors[i] = f"undecodable body: {exc}"
+                errors[rows] = f"unknown schema id {int(s_id)}"
                 continue
-            for (name, _), v in zip(spec, values):
-                cols[name][i] = v
-        frame_ = pd.DataFrame(cols, columns=names)
+            cols, reasons = decode_bodies(bodies.take(pa.array(rows)), [leaf for _, leaf in spec])
+            errors[rows] = [None if r is None else f"undecodable body: {r}" for r in reasons]
+            for name, arr in cols.items():
+                target = out[name]
+                scatter = np.full(n, -1, dtype=np.int64)
+                scatter[rows] = np.arange(len(rows))
+                idx = pa.array(np.where(scatter >= 0, scatter, 0))
+                picked = arr.cast(target.type).take(idx)
+                out[name] = pc.if_else(pa.array(scatter >= 0), picked, target)
+        frame_ = pd.DataFrame({name: out[name].to_pandas() for name in names})
         for f in fields:
             if isinstance(f.dataType, (IntegerType, LongType)):
                 frame_[f.name] = frame_[f.name].astype("Int64")

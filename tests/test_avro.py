@@ -1,6 +1,10 @@
 import json
 
+import pyarrow as pa
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordertide import schemas
@@ -124,3 +128,43 @@ def test_conservation_of_sink_messages(spark, sf001):
     assert dlq.count() + kept.count() == total
     headers = dlq.select(F.col("headers")[0]["key"].alias("k"), F.size("headers").alias("n")).distinct().collect()
     assert [(r["k"], r["n"]) for r in headers] == [("error", 1)]
+
+
+# Bodies below are random or deliberately corrupted bytes, made up for the test.
+
+
+record = st.tuples(
+    st.text(max_size=12), st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=5), st.text(max_size=30)
+)
+damage = st.sampled_from(["none", "cut", "extra", "flip", "random"])
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.tuples(record, damage, st.integers(0, 255), st.binary(max_size=40)), min_size=1, max_size=25))
+def test_vectorised_decoder_matches_row_codec(items):
+    fields = avro.leaves(CUSTOMER_TOTAL)
+    bodies = []
+    for (rec, dmg, byte, junk) in items:
+        b = avro.encode_body(list(rec), fields)
+        if dmg == "cut" and b:
+            b = b[: len(b) // 2]
+        elif dmg == "extra":
+            b = b + bytes([byte])
+        elif dmg == "flip" and b:
+            b = bytes([byte]) + b[1:]
+        elif dmg == "random":
+            b = junk
+        bodies.append(b)
+    cols, reasons = avro.decode_bodies(pa.array(bodies, type=pa.binary()), fields)
+    for i, b in enumerate(bodies):
+        try:
+            want = avro.decode_body(b, fields)
+        except (ValueError, UnicodeDecodeError):
+            want = None
+        if want is None:
+            assert reasons[i] is not None, (i, b)
+            assert all(cols[avro.column_name(f.path)][i].as_py() is None for f in fields)
+        else:
+            assert reasons[i] is None, (i, b, reasons[i])
+            got = [cols[avro.column_name(f.path)][i].as_py() for f in fields]
+            assert got == want
