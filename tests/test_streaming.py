@@ -150,3 +150,34 @@ def test_default_handler_fails_only_cancellations():
     assert [x is not None for x in res] == [True, False, False, False]
     tried = reliability.retry_batch(batch, reliability.fail_cancelled, 3, 0.0)
     assert tried["attempts"].tolist() == [3, 1, 1, 1]
+
+
+def _drop_last_commit(checkpoint: str) -> int:
+    """Remove the newest commit marker of a checkpoint this test created, so
+    the next start replays that batch under the same batch id."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+@pytest.mark.parametrize(
+    "job, checkpoint",
+    [
+        (stream_jobs.maintain_status_daily, "checkpoint"),
+        (stream_jobs.load_analytics_tables, "checkpoints/orders-sink"),
+        (stream_jobs.running_totals_stream, "checkpoint"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_replayed_batch_changes_nothing(spark, chunked, job, checkpoint):
+    table = "topic_messages" if job is stream_jobs.load_analytics_tables else "order_events"
+    folder, first = _run_in_two_steps(spark, job, chunked, table)
+    before = sorted(tuple(r) for r in first.collect())
+    root = os.path.join(folder, "_work")
+    _drop_last_commit(os.path.join(root, checkpoint))
+    again = job(spark, folder, root=root, max_files=1)
+    assert sorted(tuple(r) for r in again.collect()) == before
