@@ -27,15 +27,32 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_glob(base, name))
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Upper bound of one micro-batch's input unless a file count is given: a
+# backlog is read in bounded batches, so per-batch work (and any one
+# customer's share of it) never grows with the backlog.
+DEFAULT_TRIGGER_BYTES = 256 * 1024 * 1024
+
+
+def limit_trigger(reader, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None):
+    """Bound each micro-batch by files or, by default, by bytes."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger or DEFAULT_TRIGGER_BYTES))
+
+
+def stream_table(
+    spark: SparkSession,
+    base: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """Streaming read of table ``name``: every file of the table, oldest first.
 
     The table's files are matched by name, so a folder may hold several tables
     and new files of the same table are picked up as they land.
     """
-    reader = spark.readStream.schema(DECLARED[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = limit_trigger(spark.readStream.schema(DECLARED[name]), max_files_per_trigger, max_bytes_per_trigger)
     return reader.parquet(table_glob(base, name))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.session import table_glob
+from ordertide.sources.tables import limit_trigger
 
 
 def key_partition(key: Column, partitions: int) -> Column:
@@ -59,7 +60,5 @@ def read_topics(messages: DataFrame, topics: list[str]) -> DataFrame:
 
 def stream_topic_messages(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw topic messages as a stream with the declared Kafka columns."""
-    reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = limit_trigger(spark.readStream.schema(schemas.TOPIC_MESSAGES), max_files_per_trigger)
     return reader.parquet(table_glob(base, "topic_messages"))
