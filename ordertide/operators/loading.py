@@ -135,10 +135,11 @@ def route_by_topic(messages: DataFrame, routes: dict = schemas.TOPIC_TABLES) ->
     )
 
 
-def load_outcome(dec: DataFrame, routes: dict = schemas.TOPIC_TABLES) -> DataFrame:
+def load_outcome(dec: DataFrame, routes: dict = schemas.TOPIC_TABLES, carry: tuple = ()) -> DataFrame:
     """Per message: the table it loads into, or ``dead_letter`` with a reason.
 
-    ``dec`` must be decoded with each topic's own subject.
+    ``dec`` must be decoded with each topic's own subject; ``carry`` names
+    extra columns (such as ``key`` and ``value``) to pass through.
     """
     fields = dec.schema["rec"].dataType.fieldNames()
 
@@ -150,7 +151,9 @@ def load_outcome(dec: DataFrame, routes: dict = schemas.TOPIC_TABLES) -> DataFra
         rec("processed_at").isNull() | parse_time(rec("processed_at")).isNull()
     )
     neg = (F.col("topic") == schemas.WINDOWS_TOPIC) & (F.coalesce(rec("count").cast("bigint"), F.lit(0)) < 0)
-    joined = dec.select("topic", "partition", "offset", "error", "rec", ts_bad.alias("_ts_bad"), pa_bad.alias("_pa_bad"), neg.alias("_neg"))
+    joined = dec.select(
+        "topic", "partition", "offset", *carry, "error", "rec", ts_bad.alias("_ts_bad"), pa_bad.alias("_pa_bad"), neg.alias("_neg")
+    )
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("_ts_bad"), F.lit("timestamp is not an ISO date-time"))
@@ -158,7 +161,7 @@ def load_outcome(dec: DataFrame, routes: dict = schemas.TOPIC_TABLES) -> DataFra
         .when(F.col("_neg"), F.lit("negative window count"))
     )
     target = F.when(error.isNull(), _route_target(routes)).otherwise(F.lit("dead_letter"))
-    return joined.select("topic", "partition", "offset", target.alias("target"), error.alias("error"))
+    return joined.select("topic", "partition", "offset", *carry, target.alias("target"), error.alias("error"))
 
 
 def _route_target(routes: dict) -> Column:

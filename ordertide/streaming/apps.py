@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ordertide import schemas
 from ordertide.functions import epoch_micros, from_epoch_micros, iso_text, month_key, parse_time
 from ordertide.operators import envelope, loading
-from ordertide.operators.messages import TOPIC_POSITION
 from ordertide.sources.avro import Catalogue, decode_records, encode_records
 from ordertide.sources.topics import key_partition
 from ordertide.streaming.runner import await_all, run, write_batch
@@ -198,8 +197,8 @@ def run_sink(
     def sink(batch: DataFrame, batch_id: int) -> None:
         dec = decode_records(batch, catalogue).persist()
         try:
-            outcome = loading.load_outcome(dec)
-            write_batch(outcome, f"{root}/outcomes", batch_id)
+            outcome = loading.load_outcome(dec, carry=("key", "value"))
+            write_batch(outcome.drop("key", "value"), f"{root}/outcomes", batch_id)
             flats = {
                 "orders_raw": loading.flatten_transformed(dec, now),
                 "customer_totals": loading.flatten_totals(dec, now),
@@ -208,9 +207,7 @@ def run_sink(
             for table, df in flats.items():
                 df = df.drop("_broker_ts").withColumn("month", month_key(F.col("timestamp")))
                 write_batch(df, f"{root}/tables/{table}", batch_id, ["month"])
-            failed = outcome.filter(F.col("error").isNotNull()).join(
-                dec.select(*TOPIC_POSITION, "key", "value"), list(TOPIC_POSITION)
-            )
+            failed = outcome.filter(F.col("error").isNotNull())
             letters = failed.select(
                 F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
                 F.col("offset").alias("src_offset"), "key", "value",
