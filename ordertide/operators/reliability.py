@@ -15,7 +15,6 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Handler = Callable[[pd.DataFrame, int], pd.Series]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions import money
+from ordertide.functions import money, status_of
 from ordertide.functions.money import MONEY_TYPE
 from ordertide.operators import rollups, state
 from ordertide.operators.compaction import keep_latest
@@ -64,8 +64,6 @@ def read_order_state(spark: SparkSession, root: str) -> DataFrame:
     late message older than the stored state never replaces it."""
     parts = spark.read.parquet(root).drop("batch_id")
     best = parts.groupBy("order_id").agg(F.max("m").alias("m"))
-    from ordertide.functions import status_of
-
     return best.select(
         "order_id",
         F.col("m.customer_id").alias("customer_id"),
