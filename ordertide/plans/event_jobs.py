@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide import schemas
 from ordertide.functions import parse_time
-from ordertide.operators import envelope, messages, rollups, state, windows
+from ordertide.operators import envelope, messages, reliability, rollups, state, windows
+from ordertide.session import work_dir
+from ordertide.sources.avro import encode_records
 from ordertide.sources.tables import read_table
+from ordertide.sources.topics import write_topic
 
 # Fixed processing time used by checked runs of the jobs that stamp a clock.
 DEFAULT_CLOCK = "2025-07-01 00:00:00"
@@ -56,8 +60,6 @@ def check_event_contract(spark: SparkSession, base: str, aside: str | None = Non
     default) split by validity, so invalid rows and their reasons sit apart
     in ``valid=false``; the stored table is returned.
     """
-    from ordertide.session import work_dir
-
     path = aside or work_dir(spark, "event_contract")
     envelope.check_contract(_events(spark, base)).write.partitionBy("valid").parquet(path)
     return spark.read.parquet(path).select("partition", "offset", F.col("valid").cast("boolean").alias("valid"), "missing")
@@ -108,9 +110,6 @@ def approx_daily_distinct_orders(spark: SparkSession, base: str) -> DataFrame:
 def encode_order_events(spark: SparkSession, base: str, schema_id: int = 1) -> DataFrame:
     """Every message as a framed Avro OrderEvent; NULL value and the first
     missing field's name when a required field is NULL."""
-    from ordertide import schemas
-    from ordertide.sources.avro import encode_records
-
     ev = messages.unique_messages(_events(spark, base))
     return encode_records(ev, schemas.ORDER_EVENT_AVRO, schema_id).select("partition", "offset", "value", "error")
 
@@ -120,11 +119,6 @@ def write_keyed_topic(
 ) -> DataFrame:
     """Publish every message to a topic folder keyed by ``key``; equal keys share
     a partition and keep their source-offset order.  Returns what was written."""
-    from ordertide import schemas
-    from ordertide.session import work_dir
-    from ordertide.sources.avro import encode_records
-    from ordertide.sources.topics import write_topic
-
     ev = messages.unique_messages(_events(spark, base))
     framed = encode_records(ev, schemas.ORDER_EVENT_AVRO, schema_id).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.col(key).alias("_key"), "value"
@@ -137,10 +131,7 @@ def write_keyed_topic(
 
 def process_with_retry(spark: SparkSession, base: str, handler=None, attempts: int = 3, backoff: float = 1.0) -> DataFrame:
     """Run a handler on every message, retrying failures up to ``attempts`` tries."""
-    from ordertide.operators import reliability
-    from ordertide.streaming.consumers import flat_events
-
-    ev = messages.unique_messages(flat_events(_events(spark, base)))
+    ev = messages.unique_messages(envelope.flat_events(_events(spark, base)))
     done = reliability.process_with_retry(ev, handler or reliability.fail_cancelled, attempts, backoff)
     return done.select("partition", "offset", "attempts", "error")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from ordertide.plans.event_jobs import DEFAULT_CLOCK
 from ordertide.plans.storage_jobs import DEFAULT_AS_OF
 from ordertide.session import work_dir
 from ordertide.sources.avro import load_catalogue
-from ordertide.sources.storage import apply_retention, write_monthly
+from ordertide.sources.storage import apply_retention, read_current, write_monthly
 from ordertide.sources.tables import read_table
 from ordertide.sources.topics import write_topic
 
@@ -187,8 +190,6 @@ def maintain_analytics_storage(
     retention at ``as_of`` and published as a new month-partitioned version.
     Returns rows kept per table and month.
     """
-    from ordertide.sources.storage import read_current
-
     root = root or work_dir(spark, "analytics_storage")
     dec = _decoded(spark, base, topics=list(schemas.TOPIC_TABLES)).persist()
     try:
@@ -222,9 +223,6 @@ def maintain_analytics_storage(
 
 def _publish_monthly(spark: SparkSession, df: DataFrame, root: str, sort_by: list[str]) -> None:
     """Write a month-partitioned version and record it in the table's version log."""
-    import datetime as dt
-    import uuid
-
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{root}/versions/{version}"
     write_monthly(df, folder, "timestamp", sort_by)

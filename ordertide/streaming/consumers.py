@@ -42,19 +42,6 @@ def committed_positions(handled: DataFrame) -> DataFrame:
     )
 
 
-def flat_events(events: DataFrame) -> DataFrame:
-    """Events with payload fields as top-level columns (for handlers)."""
-    return events.select(
-        "partition", "offset", "eventId", "eventType", "entityId", "timestamp", "source", "version",
-        F.col("payload.orderId").alias("orderId"),
-        F.col("payload.customerId").alias("customerId"),
-        F.col("payload.amount").alias("amount"),
-        F.col("payload.currency").alias("currency"),
-        F.col("payload.status").alias("status"),
-        F.col("payload").isNull().alias("payload_missing"),
-    )
-
-
 def run_retry_consumer(
     events: DataFrame,
     root: str,
@@ -75,7 +62,7 @@ def run_retry_consumer(
     dlq = f"{root}/{schemas.DLQ_TOPIC}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        flat = flat_events(batch)
+        flat = envelope.flat_events(batch)
         tried = reliability.process_with_retry(flat, handler, attempts, backoff).persist()
         try:
             outcome = F.when(F.col("error").isNull(), F.lit("processed")).otherwise(F.lit("dead_letter"))
