@@ -189,7 +189,9 @@ def dead_letters(dec: DataFrame) -> DataFrame:
 
 
 def drop_malformed(dec: DataFrame) -> DataFrame:
-    """Messages that decode, unchanged; the skipped ones are counted by an observation."""
+    """Messages that decode, unchanged; the skipped ones are counted by an
+    observation named ``malformed_messages`` (a streaming query reports it in
+    each progress update)."""
     return dec.observe("malformed_messages", F.count(F.when(F.col("error").isNotNull(), 1)).alias("skipped")).filter(
         F.col("error").isNull()
     ).select("topic", "partition", "offset", "key", "value")

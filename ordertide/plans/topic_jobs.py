@@ -17,7 +17,8 @@ from ordertide.session import work_dir
 from ordertide.sources.avro import load_catalogue
 from ordertide.sources.storage import apply_retention, read_current, write_monthly
 from ordertide.sources.tables import read_table
-from ordertide.sources.topics import write_topic
+from ordertide.sources.topics import stream_topic_messages, write_topic
+from ordertide.streaming import consumers
 
 ARRIVAL = ["_broker_ts", "partition", "offset"]
 
@@ -141,9 +142,13 @@ def dead_letter_failures(spark: SparkSession, base: str, path: str | None = None
     )
 
 
-def drop_malformed_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Messages that decode, unchanged; skipped ones are counted by an observation."""
-    return loading.drop_malformed(_decoded(spark, base, loading.EVENT_SUBJECT_ALIASES))
+def drop_malformed_messages(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Messages that decode, unchanged, read as a stream; every micro-batch
+    records how many it skipped (``<root>/skipped``)."""
+    root = root or work_dir(spark, "drop_malformed_messages")
+    msgs = stream_topic_messages(spark, base, max_files).dropDuplicates(list(TOPIC_POSITION))
+    consumers.run_malformed_filter(msgs, root, load_catalogue(spark, base), loading.EVENT_SUBJECT_ALIASES)
+    return spark.read.parquet(f"{root}/kept").select("topic", "partition", "offset", "key", "value")
 
 
 def dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.operators import envelope, reliability
-from ordertide.operators.loading import error_headers
+from ordertide.operators.loading import drop_malformed, error_headers
 from ordertide.streaming.runner import run, write_batch
-from ordertide.sources.avro import encode_records
+from ordertide.sources.avro import decode_records, encode_records
 
 
 def group_paths(root: str, group: str) -> tuple[str, str]:
@@ -138,3 +138,35 @@ def run_batch_loader(
             write_batch(labelled, out, batch_id)
 
     return run(events, checkpoint, sink, available_now=available_now)
+
+
+def run_malformed_filter(
+    messages: DataFrame,
+    root: str,
+    catalogue,
+    aliases: dict | None = None,
+    group: str = "orders-malformed-filter",
+    available_now: bool = True,
+):
+    """Pass on the messages that decode and skip the rest, counting them.
+
+    Each micro-batch stores its good messages under ``<root>/kept`` and one
+    row ``(messages, skipped)`` under ``<root>/skipped/batch_id=<n>``; the count
+    is also an observed metric (``malformed_messages``) in the query's
+    progress reports.
+    """
+    checkpoint, _ = group_paths(root, group)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        dec = decode_records(batch, catalogue, aliases).persist()
+        try:
+            counts = dec.agg(
+                F.count(F.lit(1)).alias("messages"),
+                F.count(F.when(F.col("error").isNotNull(), 1)).alias("skipped"),
+            )
+            write_batch(counts, f"{root}/skipped", batch_id)
+            write_batch(drop_malformed(dec), f"{root}/kept", batch_id)
+        finally:
+            dec.unpersist()
+
+    return run(messages, checkpoint, sink, available_now=available_now)
