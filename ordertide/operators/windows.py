@@ -39,6 +39,32 @@ ARRIVAL = ["broker_ts", "partition", "offset"]
 DEFAULT_BUCKET_SECONDS = 3600
 US = 1_000_000
 
+# Bucket sizing: aim for about this many rows of the busiest customer per
+# (customer, bucket) partition, within these bounds in seconds.
+TARGET_BUCKET_ROWS = 1_000_000
+MIN_BUCKET_SECONDS = 60
+MAX_BUCKET_SECONDS = 86400
+
+
+def auto_bucket_seconds(events: DataFrame, target_rows: int = TARGET_BUCKET_ROWS) -> int:
+    """Bucket width that keeps the busiest customer's buckets near ``target_rows``.
+
+    One partial aggregation over the payments (customer and broker time only,
+    no parsing, no dedupe) gives each customer's payments per second over its
+    active span; only the largest rate reaches the driver.  A customer with a
+    large share of all payments thus gets narrow buckets, spread over many
+    tasks, while sparse data keeps wide buckets and small per-bucket tables.
+    """
+    pay = payments(events).filter(F.col("payload.customerId").isNotNull())
+    per_key = pay.groupBy(F.col("payload.customerId").alias("c")).agg(
+        F.count(F.lit(1)).alias("n"),
+        (epoch_micros(F.max("broker_ts")) - epoch_micros(F.min("broker_ts"))).alias("span_us"),
+    )
+    rate = per_key.agg(F.max(F.col("n") / F.greatest(F.col("span_us") / F.lit(float(US)), F.lit(1.0)))).first()[0]
+    if not rate:
+        return MAX_BUCKET_SECONDS
+    return int(min(MAX_BUCKET_SECONDS, max(MIN_BUCKET_SECONDS, target_rows / rate)))
+
 
 def payment_rows(events: DataFrame, require_time: bool = True) -> DataFrame:
     """Unique payments with payload, customer and amount, one flat row each.
@@ -210,9 +236,10 @@ def _trailing_by_context(df, key, time_us, tiebreak, w_us, values, b_us) -> Data
     return both.filter("_own").drop("_b", "_own", *[f"_v_{n}" for n in values])
 
 
-def running_totals(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, currency: str = CURRENCY) -> DataFrame:
+def running_totals(events: DataFrame, bucket_seconds: int | None = None, currency: str = CURRENCY) -> DataFrame:
     """For every payment, the customer's cumulative paid amount up to and
     including it in event-time order."""
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events)
     out = prefix_aggregate(
         pay, "customer_id", _bucket(F.col("us"), bucket_seconds),
@@ -229,6 +256,7 @@ def running_totals(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
 def trailing_sums(events: DataFrame, seconds: float, bucket_seconds: int | None = None) -> DataFrame:
     """Per payment: paid amount, exact 4-place amount and count of the
     customer's payments in the trailing ``seconds`` (event-time order)."""
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events)
     return trailing_aggregate(
         pay, "customer_id", "us", ARRIVAL, seconds,
@@ -289,6 +317,7 @@ def trailing_amount_and_count(events: DataFrame, seconds: float = 86400, bucket_
 
 
 def arrival_bucket(bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+    """Bucket of a row's arrival time (broker time)."""
     return _bucket(epoch_micros("broker_ts"), bucket_seconds)
 
 
@@ -298,9 +327,10 @@ def with_effective_time(pay: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     return out.withColumn("effective_time", from_epoch_micros("e_us"))
 
 
-def arrival_running_totals(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, currency: str = CURRENCY) -> DataFrame:
+def arrival_running_totals(events: DataFrame, bucket_seconds: int | None = None, currency: str = CURRENCY) -> DataFrame:
     """Running paid total per customer in arrival order; the time column is the
     parsed event time (NULL when it does not parse, the payment still counts)."""
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events, require_time=False)
     out = prefix_aggregate(pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"total": F.col("amount_dec")})
     return out.select(
@@ -313,7 +343,8 @@ def arrival_running_totals(events: DataFrame, bucket_seconds: int = DEFAULT_BUCK
 
 def effective_trailing(events: DataFrame, seconds: float, bucket_seconds: int | None = None) -> DataFrame:
     """Trailing sums over effective time in arrival order (the streaming frame)."""
-    pay = with_effective_time(payment_rows(events))
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
+    pay = with_effective_time(payment_rows(events), bucket_seconds)
     return trailing_aggregate(
         pay, "customer_id", "e_us", ARRIVAL, seconds,
         {
@@ -325,9 +356,10 @@ def effective_trailing(events: DataFrame, seconds: float, bucket_seconds: int |
     )
 
 
-def late_payments(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def late_payments(events: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Payments that arrive after a newer payment of the same customer, with the
     lateness a stream re-times them by."""
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events)
     out = prefix_aggregate(
         pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"newest_us": F.col("us")}, how="max", inclusive=False
@@ -340,10 +372,11 @@ def late_payments(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     )
 
 
-def late_payment_share_daily(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def late_payment_share_daily(events: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Per day of event time: payments, how many of them a stream re-times
     (they arrive after a newer payment of the same customer), their share,
     and the mean and largest lateness in seconds."""
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events)
     out = prefix_aggregate(
         pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"newest_us": F.col("us")}, how="max", inclusive=False
@@ -365,6 +398,7 @@ def stream_window_drift(events: DataFrame, seconds: float = 60, bucket_seconds:
 
     Both frames are computed here in batch, so the audit needs no stream run.
     """
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     replay = trailing_sums(events, seconds, bucket_seconds).select(
         "partition", "offset", "customer_id", "event_time", F.col("sum_amount").alias("replay_sum")
     )

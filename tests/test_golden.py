@@ -108,3 +108,21 @@ def test_monthly_layout(golden, scratch):
     write_monthly(raw, f"{scratch}/raw", "ts", ["customer_id", "ts"])
     counts = {r["month"]: r["n"] for r in raw.sparkSession.read.parquet(f"{scratch}/raw").groupBy("month").agg(F.count("*").alias("n")).collect()}
     assert counts == {202401: 9, 202402: 4}
+
+
+def test_bucket_width_follows_the_busiest_customer(spark):
+    from ordertide import schemas
+    from ordertide.operators.windows import MAX_BUCKET_SECONDS, MIN_BUCKET_SECONDS, auto_bucket_seconds
+    from tests.events import event_row
+
+    base = dt.datetime(2025, 1, 1)
+    # made-up traffic: one customer pays 2,000 times within 20 seconds, another once a day
+    rows = [event_row(i, "OrderPaid", f"o{i}", "hot", (base + dt.timedelta(milliseconds=10 * i)).isoformat(), 1.0) for i in range(2000)]
+    rows += [event_row(10_000 + d, "OrderPaid", f"q{d}", "calm", (base + dt.timedelta(days=d)).isoformat(), 1.0) for d in range(5)]
+    df = spark.createDataFrame(rows, schemas.ORDER_EVENTS)
+    assert 9_900 <= auto_bucket_seconds(df, target_rows=1_000_000) <= 10_000  # ~100 payments/s -> ~10,000 s
+    assert auto_bucket_seconds(df, target_rows=100) == MIN_BUCKET_SECONDS
+    calm = df.filter(F.col("payload.customerId") == "calm")
+    assert auto_bucket_seconds(calm) == MAX_BUCKET_SECONDS
+    got = {r["offset"]: r["total_amount"] for r in windows.running_totals(df).collect()}
+    assert got[1999] == 2000.0 and got[10_004] == 5.0
