@@ -46,24 +46,27 @@ MIN_BUCKET_SECONDS = 60
 MAX_BUCKET_SECONDS = 86400
 
 
-def auto_bucket_seconds(events: DataFrame, target_rows: int = TARGET_BUCKET_ROWS) -> int:
+def auto_bucket_seconds(events: DataFrame, target_rows: int = TARGET_BUCKET_ROWS, maximum: int = MAX_BUCKET_SECONDS) -> int:
     """Bucket width that keeps the busiest customer's buckets near ``target_rows``.
 
     One partial aggregation over the payments (customer and broker time only,
     no parsing, no dedupe) gives each customer's payments per second over its
-    active span; only the largest rate reaches the driver.  A customer with a
-    large share of all payments thus gets narrow buckets, spread over many
-    tasks, while sparse data keeps wide buckets and small per-bucket tables.
+    active span; only the largest rate among customers with more than
+    ``target_rows`` payments reaches the driver.  A customer with a large
+    share of all payments thus gets narrow buckets, spread over many tasks,
+    while sparse data keeps wide buckets and small per-bucket tables.
     """
     pay = payments(events).filter(F.col("payload.customerId").isNotNull())
     per_key = pay.groupBy(F.col("payload.customerId").alias("c")).agg(
         F.count(F.lit(1)).alias("n"),
         (epoch_micros(F.max("broker_ts")) - epoch_micros(F.min("broker_ts"))).alias("span_us"),
     )
-    rate = per_key.agg(F.max(F.col("n") / F.greatest(F.col("span_us") / F.lit(float(US)), F.lit(1.0)))).first()[0]
+    # Only a customer with more rows than the target can overfill a bucket.
+    busy = per_key.filter(F.col("n") > F.lit(target_rows))
+    rate = busy.agg(F.max(F.col("n") / F.greatest(F.col("span_us") / F.lit(float(US)), F.lit(1.0)))).first()[0]
     if not rate:
-        return MAX_BUCKET_SECONDS
-    return int(min(MAX_BUCKET_SECONDS, max(MIN_BUCKET_SECONDS, target_rows / rate)))
+        return maximum
+    return int(min(maximum, max(MIN_BUCKET_SECONDS, target_rows / rate)))
 
 
 def payment_rows(events: DataFrame, require_time: bool = True) -> DataFrame:
@@ -255,8 +258,11 @@ def running_totals(events: DataFrame, bucket_seconds: int | None = None, currenc
 
 def trailing_sums(events: DataFrame, seconds: float, bucket_seconds: int | None = None) -> DataFrame:
     """Per payment: paid amount, exact 4-place amount and count of the
-    customer's payments in the trailing ``seconds`` (event-time order)."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
+    customer's payments in the trailing ``seconds`` (event-time order).
+
+    Sparse data may take buckets up to eight frames wide, which lets even a
+    wide frame use the one-shuffle context method."""
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events, maximum=max(MAX_BUCKET_SECONDS, int(8 * seconds)))
     pay = payment_rows(events)
     return trailing_aggregate(
         pay, "customer_id", "us", ARRIVAL, seconds,
@@ -343,7 +349,7 @@ def arrival_running_totals(events: DataFrame, bucket_seconds: int | None = None,
 
 def effective_trailing(events: DataFrame, seconds: float, bucket_seconds: int | None = None) -> DataFrame:
     """Trailing sums over effective time in arrival order (the streaming frame)."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
+    bucket_seconds = bucket_seconds or auto_bucket_seconds(events, maximum=max(MAX_BUCKET_SECONDS, int(8 * seconds)))
     pay = with_effective_time(payment_rows(events), bucket_seconds)
     return trailing_aggregate(
         pay, "customer_id", "e_us", ARRIVAL, seconds,

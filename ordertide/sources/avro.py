@@ -450,7 +450,9 @@ def body_decoder(catalogue: Catalogue):
         frame_["decode_error"] = errors
         return frame_
 
-    return decode
+    # Non-deterministic for the optimizer only: it then evaluates the decoder
+    # once per row instead of inlining it into both filters and projections.
+    return decode.asNondeterministic()
 
 
 def decode_records(messages: DataFrame, catalogue: Catalogue, aliases: dict | None = None) -> DataFrame:
@@ -527,7 +529,7 @@ def body_encoder(fields: list[Leaf], schema_id: int):
         cols = [pa.Array.from_pandas(rec[c]) for c in rec.columns]
         return pd.Series(encode_columns(cols, fields, schema_id).to_pylist(), dtype=object)
 
-    return encode
+    return encode.asNondeterministic()
 
 
 def encode_records(df: DataFrame, schema_text: str, schema_id: int, value_col: str = "value") -> DataFrame:

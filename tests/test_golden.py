@@ -116,13 +116,15 @@ def test_bucket_width_follows_the_busiest_customer(spark):
     from tests.events import event_row
 
     base = dt.datetime(2025, 1, 1)
-    # made-up traffic: one customer pays 2,000 times within 20 seconds, another once a day
-    rows = [event_row(i, "OrderPaid", f"o{i}", "hot", (base + dt.timedelta(milliseconds=10 * i)).isoformat(), 1.0) for i in range(2000)]
-    rows += [event_row(10_000 + d, "OrderPaid", f"q{d}", "calm", (base + dt.timedelta(days=d)).isoformat(), 1.0) for d in range(5)]
+    # made-up traffic: one customer pays 20,000 times, once a second; another once a day
+    rows = [event_row(i, "OrderPaid", f"o{i}", "hot", (base + dt.timedelta(seconds=i)).isoformat(), 1.0) for i in range(20_000)]
+    rows += [event_row(100_000 + d, "OrderPaid", f"q{d}", "calm", (base + dt.timedelta(days=d)).isoformat(), 1.0) for d in range(5)]
     df = spark.createDataFrame(rows, schemas.ORDER_EVENTS)
-    assert 9_900 <= auto_bucket_seconds(df, target_rows=1_000_000) <= 10_000  # ~100 payments/s -> ~10,000 s
-    assert auto_bucket_seconds(df, target_rows=100) == MIN_BUCKET_SECONDS
-    calm = df.filter(F.col("payload.customerId") == "calm")
-    assert auto_bucket_seconds(calm) == MAX_BUCKET_SECONDS
-    got = {r["offset"]: r["total_amount"] for r in windows.running_totals(df).collect()}
-    assert got[1999] == 2000.0 and got[10_004] == 5.0
+    # nobody has more payments than the target: buckets stay as wide as allowed
+    assert auto_bucket_seconds(df, target_rows=1_000_000) == MAX_BUCKET_SECONDS
+    # 20,000 payments over 19,999 s: a 10,000-row target gives int(10,000 / (20,000 / 19,999)) s
+    assert auto_bucket_seconds(df, target_rows=10_000) == 9_999
+    # a tiny target is clamped to the smallest bucket
+    assert auto_bucket_seconds(df, target_rows=30) == MIN_BUCKET_SECONDS
+    got = {r["offset"]: r["total_amount"] for r in windows.running_totals(df, bucket_seconds=600).collect()}
+    assert got[19_999] == 20_000.0 and got[100_004] == 5.0
