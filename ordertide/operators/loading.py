@@ -33,9 +33,16 @@ EVENT_SUBJECT_ALIASES = {
 }
 
 
-def decoded(messages: DataFrame, catalogue: Catalogue, aliases: dict | None = None) -> DataFrame:
-    """Unique messages with ``rec`` (decoded record) and ``error``."""
-    return decode_records(unique_messages(messages, TOPIC_POSITION), catalogue, aliases)
+DECODE_COLUMNS = ("topic", "partition", "offset", "timestamp", "value")
+
+
+def decoded(messages: DataFrame, catalogue: Catalogue, aliases: dict | None = None, columns=DECODE_COLUMNS) -> DataFrame:
+    """Unique messages with ``rec`` (decoded record) and ``error``.
+
+    Only ``columns`` are kept (add ``key`` or ``headers`` when a job passes
+    them on), so the scan and the copy-dropping shuffle carry nothing else.
+    """
+    return decode_records(unique_messages(messages.select(*columns), TOPIC_POSITION), catalogue, aliases)
 
 
 def decode_summary(dec: DataFrame) -> DataFrame:

@@ -27,11 +27,13 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "topic_messages")
 
 
-def _decoded(spark: SparkSession, base: str, aliases: dict | None = None, topics: list[str] | None = None) -> DataFrame:
+def _decoded(
+    spark: SparkSession, base: str, aliases: dict | None = None, topics: list[str] | None = None, columns=loading.DECODE_COLUMNS
+) -> DataFrame:
     msgs = _messages(spark, base)
     if topics:
         msgs = msgs.filter(F.col("topic").isin(*topics))
-    return loading.decoded(msgs, load_catalogue(spark, base), aliases)
+    return loading.decoded(msgs, load_catalogue(spark, base), aliases, columns)
 
 
 def _clock(clock: str):
@@ -130,7 +132,7 @@ def expire_window_rows(
 def dead_letter_failures(spark: SparkSession, base: str, path: str | None = None, partitions: int = 1) -> DataFrame:
     """Every message that fails decoding, published to the dead-letter topic
     folder keyed by its original key; returns the dead letters."""
-    dec = _decoded(spark, base, loading.EVENT_SUBJECT_ALIASES)
+    dec = _decoded(spark, base, loading.EVENT_SUBJECT_ALIASES, columns=(*loading.DECODE_COLUMNS, "key"))
     dlq = loading.dead_letters(dec)
     path = path or work_dir(spark, schemas.DLQ_TOPIC)
     # Keep the original key bytes as they are; the folder partition follows the key.
