@@ -168,3 +168,25 @@ def test_vectorised_decoder_matches_row_codec(items):
             assert reasons[i] is None, (i, b, reasons[i])
             got = [cols[avro.column_name(f.path)][i].as_py() for f in fields]
             assert got == want
+
+
+def test_encoded_events_decode_back_and_agree_with_the_contract_check(spark, sf001):
+    from ordertide.plans import event_jobs
+
+    enc = event_jobs.encode_order_events(spark, sf001)
+    src = read_table(spark, sf001, "order_events").dropDuplicates(["partition", "offset"])
+    flags = event_jobs.check_event_contract(spark, sf001)
+    rows = enc.join(src, ["partition", "offset"]).join(flags, ["partition", "offset"]).collect()
+    fields = avro.leaves(schemas.ORDER_EVENT_AVRO)
+    assert len(rows) == src.count()
+    for r in rows:
+        if r["value"] is None:
+            assert not r["valid"] and r["error"] == r["missing"][0]
+            continue
+        assert r["valid"] and r["error"] is None
+        assert r["value"][:5] == b"\x00\x00\x00\x00\x01"
+        got = avro.decode_body(r["value"][5:], fields)
+        p = r["payload"]
+        want = [r["eventId"], r["eventType"], r["entityId"], r["timestamp"], r["source"], r["version"],
+                p["orderId"], p["customerId"], p["amount"], p["currency"], p["status"]]
+        assert got == want
