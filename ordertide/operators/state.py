@@ -12,13 +12,14 @@ from ordertide.operators.windows import prefix_aggregate
 STATE_ORDER = ["event_time", "broker_ts", "partition", "offset"]
 
 
-def order_messages(events: DataFrame) -> DataFrame:
+def order_messages(events: DataFrame, with_customer: bool = True) -> DataFrame:
     """Unique messages that carry an order and a parseable event time."""
+    customer = [F.col("payload.customerId").alias("customer_id")] if with_customer else []
     flat = events.select(
         "partition", "offset", "broker_ts",
         F.col("eventType").alias("event_type"),
         F.col("payload.orderId").alias("order_id"),
-        F.col("payload.customerId").alias("customer_id"),
+        *customer,
         parse_time("timestamp").alias("event_time"),
     ).filter(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
     return unique_messages(flat)
@@ -83,7 +84,7 @@ def lifecycle_violations(store: DataFrame, events: DataFrame, bucket_seconds: in
     the order is not stored).  The previous message is a running ``max`` over
     bucketed partitions, so a busy order is not handled by a single task.
     """
-    msgs = order_messages(events).withColumn("us", epoch_micros("event_time"))
+    msgs = order_messages(events, with_customer=False).withColumn("us", epoch_micros("event_time"))
     prev = prefix_aggregate(
         msgs, "order_id", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000)),
         ["us", "broker_ts", "partition", "offset"],
