@@ -88,3 +88,30 @@ def test_flatten_transformed_events(spark, sf001):
     want = _expected(sf001, "orders-transformed", fields)
     got = sorted((tuple(r) for r in topic_jobs.flatten_transformed_events(spark, sf001).collect()), key=repr)
     assert got == want and want
+
+
+def test_decode_topic_messages(spark, sf001):
+    subjects = {r["subject"]: r for r in pq.read_table(f"{sf001}/schema_subjects.parquet").to_pylist()}
+    alias = {"orders-events": "orders-events-value", "orders-dlq": "orders-events-value"}
+    want, seen = [], set()
+    for m in pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist():
+        pos = (m["topic"], m["partition"], m["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        sub = subjects.get(alias.get(m["topic"], f"{m['topic']}-value"))
+        v, rec = m["value"], None
+        if sub and v is not None and len(v) >= 5 and v[0] == 0 and int.from_bytes(v[1:5], "big") == sub["schema_id"]:
+            leaves = avro.leaves(sub["schema_text"])
+            try:
+                rec = {leaf.path.split(".")[-1]: x for leaf, x in zip(leaves, avro.decode_body(v[5:], leaves))}
+            except (ValueError, UnicodeDecodeError):
+                rec = None
+        if rec is None:
+            want.append((*pos, v, None, None, None, None, None, None, None, False))
+        else:
+            amount = rec.get("amount", rec.get("totalAmount"))
+            want.append((*pos, v, rec.get("eventId"), rec.get("eventType"), rec.get("orderId"), rec.get("customerId"),
+                         amount, rec.get("count"), rec.get("timestamp"), True))
+    got = [(*r[:11], r["error"] is None) for r in topic_jobs.decode_topic_messages(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
