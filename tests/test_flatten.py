@@ -115,3 +115,24 @@ def test_decode_topic_messages(spark, sf001):
                          amount, rec.get("count"), rec.get("timestamp"), True))
     got = [(*r[:11], r["error"] is None) for r in topic_jobs.decode_topic_messages(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_dead_letters_are_exactly_the_failed_messages(spark, sf001):
+    from pyspark.sql import functions as F
+
+    dec = topic_jobs.decode_topic_messages(spark, sf001).filter(F.col("error").isNotNull())
+    raw = spark.read.parquet(f"{sf001}/topic_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    want = dec.select("topic", "partition", "offset").join(raw, ["topic", "partition", "offset"]).select(
+        "topic", "partition", "offset", "key", "value"
+    )
+    got = topic_jobs.dead_letter_failures(spark, sf001).select("src_topic", "src_partition", "src_offset", "key", "value")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_sink_loads_what_the_flatteners_produce(spark, sf001):
+    loaded = {}
+    for r in topic_jobs.reconcile_sink_counts(spark, sf001).collect():
+        loaded[r["topic"]] = loaded.get(r["topic"], 0) + r["loaded"]
+    assert loaded["orders-transformed"] == topic_jobs.flatten_transformed_events(spark, sf001).count()
+    assert loaded["customer-order-totals"] == topic_jobs.flatten_customer_totals(spark, sf001).count()
+    assert loaded["orders-windowed-count"] == topic_jobs.flatten_window_counts(spark, sf001).count()
