@@ -144,3 +144,8 @@ def late_payment_share_daily(spark: SparkSession, base: str) -> DataFrame:
 def stream_window_drift(spark: SparkSession, base: str, seconds: float = 60) -> DataFrame:
     """Payments whose live-stream trailing sum differs from the replayed one."""
     return windows.stream_window_drift(_events(spark, base), seconds)
+
+
+def customer_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: active span, orders, payments, paid total and cancellation share."""
+    return rollups.customer_lifetime(_events(spark, base))
