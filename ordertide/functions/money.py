@@ -18,8 +18,12 @@ def _col(c) -> Column:
 
 
 def money(amount, scale: int = MONEY_SCALE) -> Column:
-    """An amount as an exact decimal with ``scale`` places (half away from zero)."""
-    return _col(amount).cast(f"decimal({18 + scale},{scale})")
+    """An amount as an exact decimal with ``scale`` places (half away from zero).
+
+    NaN, infinite or out-of-range amounts become NULL instead of failing the
+    job, so one broken row cannot stop a run; sums then leave them out.
+    """
+    return _col(amount).try_cast(f"decimal({18 + scale},{scale})")
 
 
 def exact_sum(amount, scale: int = MONEY_SCALE) -> Column:

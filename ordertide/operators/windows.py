@@ -292,7 +292,7 @@ def trailing_paid_sum(events: DataFrame, seconds: float = 60, bucket_seconds: in
         "partition", "offset", "customer_id",
         F.lit(window_label(seconds)).alias("window"),
         F.col("sum_amount").cast("double").alias("amount"),
-        F.col("sum_amount4").cast("int").alias("count"),
+        F.col("sum_amount4").try_cast("int").alias("count"),
         F.col("event_time").alias("timestamp"),
     )
 

@@ -71,7 +71,7 @@ def trailing_sum_stream(spark: SparkSession, base: str, root: str | None = None,
         "partition", "offset", "customer_id",
         F.lit("1min" if seconds == 60 else f"{seconds:g}s").alias("window"),
         (F.col("sum_units") / F.lit(1e6)).alias("amount"),
-        ((F.col("sum4_units") - F.col("sum4_units") % 10_000) / 10_000).cast("int").alias("count"),
+        ((F.col("sum4_units") - F.col("sum4_units") % 10_000) / 10_000).try_cast("int").alias("count"),
         from_epoch_micros("e_us").alias("timestamp"),
     )
 

@@ -135,7 +135,7 @@ def run_stream_app(
                 "partition", "offset",
                 F.col("customer_id").alias("customerId"),
                 F.lit(label).alias("window"),
-                ((F.col("sum4_units") - F.col("sum4_units") % 10_000) / 10_000).cast("int").alias("count"),
+                ((F.col("sum4_units") - F.col("sum4_units") % 10_000) / 10_000).try_cast("int").alias("count"),
                 iso_text(from_epoch_micros("e_us")).alias("timestamp"),
             )
             for df, sch, sid, topic in ((totals, c_schema, c_id, schemas.TOTALS_TOPIC), (windows, w_schema, w_id, schemas.WINDOWS_TOPIC)):

@@ -44,15 +44,22 @@ def to_units(amount, scale: int) -> int:
     return int((Decimal(repr(float(amount))).quantize(q, rounding=ROUND_HALF_UP)).scaleb(scale))
 
 
+# Amounts at or above this size (or not finite) count as 0 units, as the
+# batch frames leave amounts they cannot hold as exact decimals out of sums.
+MAX_UNITS_AMOUNT = 1e12
+
+
 def units_of(amounts: pd.Series, scale: int) -> np.ndarray:
     """Vectorised :func:`to_units`: amounts with at most ``scale`` decimals take
     the numpy path; any other amount is rounded exactly one by one."""
-    x = amounts.to_numpy(dtype=np.float64) * float(10**scale)
+    raw = amounts.to_numpy(dtype=np.float64)
+    usable = np.isfinite(raw) & (np.abs(raw) < MAX_UNITS_AMOUNT)
+    x = np.where(usable, raw, 0.0) * float(10**scale)
     r = np.rint(x)
     odd = np.abs(x - r) > 1e-3
     out = r.astype(np.int64)
     for i in np.flatnonzero(odd):
-        out[i] = to_units(amounts.iloc[i], scale)
+        out[i] = to_units(raw[i], scale)
     return out
 
 

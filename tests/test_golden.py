@@ -128,3 +128,26 @@ def test_bucket_width_follows_the_busiest_customer(spark):
     assert auto_bucket_seconds(df, target_rows=30) == MIN_BUCKET_SECONDS
     got = {r["offset"]: r["total_amount"] for r in windows.running_totals(df, bucket_seconds=600).collect()}
     assert got[19_999] == 20_000.0 and got[100_004] == 5.0
+
+
+def test_broken_amounts_do_not_stop_the_jobs(spark, tmp_path):
+    from ordertide import schemas
+    from ordertide.plans import stream_jobs
+    from tests.events import event_row, write_table
+
+    # made-up payments: a normal one, a NaN, an infinite and an absurdly large amount
+    rows = [
+        event_row(1, "OrderPaid", "o1", "c", "2025-01-01T10:00:00", 10.0),
+        event_row(2, "OrderPaid", "o2", "c", "2025-01-01T10:00:01", float("nan")),
+        event_row(3, "OrderPaid", "o3", "c", "2025-01-01T10:00:02", float("inf")),
+        event_row(4, "OrderPaid", "o4", "c", "2025-01-01T10:00:03", 1e30),
+        event_row(5, "OrderPaid", "o5", "c", "2025-01-01T10:00:04", 5.0),
+    ]
+    df = spark.createDataFrame(rows, schemas.ORDER_EVENTS)
+    totals = {r["customer_id"]: (r["total_amount"], r["payments"]) for r in rollups.customer_totals(df).collect()}
+    assert totals == {"c": (15.0, 5)}
+    batch = {r["offset"]: r["total_amount"] for r in windows.running_totals(df).collect()}
+    assert batch[5] == 15.0
+    write_table(df, str(tmp_path), "order_events")
+    streamed = {r["offset"]: r["total_amount"] for r in stream_jobs.running_totals_stream(spark, str(tmp_path), root=str(tmp_path / "w")).collect()}
+    assert streamed == batch
