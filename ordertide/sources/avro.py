@@ -500,7 +500,7 @@ def _fixed_bytes(values: np.ndarray, dtype: str) -> pa.Array:
 def encode_columns(columns: list[pa.Array], fields: list[Leaf], schema_id: int) -> pa.Array:
     """Framed Avro values for whole columns at once; NULL where any field is NULL."""
     n = len(columns[0]) if columns else 0
-    parts: list = [pa.array([frame(schema_id, b"")] * n, type=pa.binary())]
+    parts: list = [pa.scalar(frame(schema_id, b""), pa.binary())]
     valid = np.ones(n, dtype=bool)
     for col, leaf in zip(columns, fields):
         valid &= ~np.asarray(col.is_null().to_numpy(zero_copy_only=False), dtype=bool)
