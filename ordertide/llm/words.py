@@ -30,6 +30,12 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
+@functools.cache
+def _values() -> np.ndarray:
+    """By code point: a random-looking 64-bit value."""
+    return mix(np.arange(0x110000, dtype=np.uint64) + np.uint64(_ODD))
+
+
 @functools.cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _ODD, np.uint64), np.full(size, _BACK, np.uint64)
@@ -56,7 +62,8 @@ def token_hashes(text: str, symbols: bool = False) -> np.ndarray:
     if not len(starts):
         return np.empty(0, np.uint64)
     up, down = _powers(max(1 << 17, 1 << (len(codes) - 1).bit_length()))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(_ODD)) * up[: len(codes)])))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(_values()[codes] * up[: len(codes)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
