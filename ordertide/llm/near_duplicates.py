@@ -142,7 +142,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words:
     families = connected_components(maybe)
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     met = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "size")
-    met = deal_pairs_of_blocks(docs.join(met, "doc_id"), "family", "size", LARGE_GROUP, "doc_id")
+    # always a merge join: the texts are then moved once at any size of the families
+    met = deal_pairs_of_blocks(docs.join(met.hint("merge"), "doc_id"), "family", "size", LARGE_GROUP, "doc_id")
     links = map_groups(met.select("family", "doc_id", "text"), "family", _alike_sets(shingle_words, threshold), "src long, dst long")
 
     classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
