@@ -17,7 +17,7 @@ from ordertide.llm.frames import map_texts
 
 SHORT = 256
 """Longest word, in symbols, that is merged by scanning its ranks."""
-MEMORY = 300_000
+MEMORY = 200_000
 """Words whose ids a worker remembers before it starts afresh."""
 MARKS = ".,;:!?$%&*#"
 NONE = 1 << 60
@@ -152,9 +152,11 @@ def _coder(file_text: str) -> WordCoder:
     return WordCoder(file_text)
 
 
-def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids): the token ids of each whole text, without special tokens added.
 
+    ``decode`` adds ``decoded``, the text that the ids give again, in the same pass.
+
     ``ids`` are little-endian unsigned 32-bit integers, the layout of token
     files. The file is a BPE tokenizer in the tokenizers library's JSON form;
     the ids are those that library gives. A null or empty text has no ids.
@@ -166,10 +168,11 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def rows(batch: pa.RecordBatch) -> dict:
         coder = _coder(file_text)
         ids = [coder.encode(text or "") for text in batch.column("text").to_pylist()]
-        return {"doc_id": batch.column("doc_id"), "n_tokens": [len(x) // 4 for x in ids], "ids": ids}
+        out = {"doc_id": batch.column("doc_id"), "n_tokens": [len(x) // 4 for x in ids], "ids": ids}
+        return out | {"decoded": [coder.decode(x) for x in ids]} if decode else out
 
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_texts(docs, rows, "doc_id long, n_tokens long, ids binary")
+    return map_texts(docs, rows, "doc_id long, n_tokens long, ids binary" + ", decoded string" * decode)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -25,11 +25,12 @@ def stash(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_texts(df: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """``rows`` turns each Arrow batch of ``df`` into the columns of ``schema``."""
+    """``rows`` turns up to 1,000 rows of ``df`` at a time into the columns of ``schema``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict(rows(batch), schema=arrow_schema)
+            for start in range(0, len(batch), 1000):
+                yield pa.RecordBatch.from_pydict(rows(batch.slice(start, 1000)), schema=arrow_schema)
 
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)

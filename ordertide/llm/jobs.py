@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ordertide.llm.bpe import decode_ids, encode_texts
+from ordertide.llm.bpe import encode_texts
 from ordertide.llm.exact_duplicates import exact_duplicates
 from ordertide.llm.languages import learn_languages, predict_languages
 from ordertide.llm.leaks import benchmark_leaks
@@ -60,7 +60,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None =
 
 def digest_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Ids of each document's text, decoded again, with digests of both."""
-    return decode_ids(encode_texts(documents, tokenizer_file), tokenizer_file).select(
+    return encode_texts(documents, tokenizer_file, decode=True).select(
         "doc_id",
         "n_tokens",
         "ids",
