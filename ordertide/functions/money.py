@@ -32,5 +32,9 @@ def exact_sum(amount, scale: int = MONEY_SCALE) -> Column:
 
 
 def round_half_away(amount, places: int = 2) -> Column:
-    """Round a double to ``places`` decimals, halves away from zero, as double."""
-    return F.round(money(amount), places).cast("double")
+    """Round a double to ``places`` decimals, halves away from zero, as double.
+
+    The rounding starts from all digits of the amount: going through fewer
+    places first would lift 1.00499999 to 1.01.
+    """
+    return F.round(money(amount, 18), places).cast("double")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 # Accepted shape of event-time text (the calendar check happens in the cast).
 ISO_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d{1,6})?)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d{1,6})?)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _epoch() -> Column:

@@ -9,7 +9,7 @@ from ordertide import schemas
 from ordertide.functions import parse_time
 from ordertide.operators import envelope, messages, reliability, rollups, state, windows
 from ordertide.session import work_dir
-from ordertide.sources.avro import encode_records
+from ordertide.sources.avro import encode_or_keep, encode_records
 from ordertide.sources.tables import read_table
 from ordertide.sources.topics import write_topic
 
@@ -120,8 +120,8 @@ def write_keyed_topic(
     """Publish every message to a topic folder keyed by ``key``; equal keys share
     a partition and keep their source-offset order.  Returns what was written."""
     ev = messages.unique_messages(_events(spark, base))
-    framed = encode_records(ev, schemas.ORDER_EVENT_AVRO, schema_id).select(
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.col(key).alias("_key"), "value"
+    framed = encode_or_keep(ev, schemas.ORDER_EVENT_AVRO, schema_id).select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.col(key).alias("_key"), "value", "error"
     )
     path = path or work_dir(spark, "keyed_topic")
     write_topic(framed, path, F.col("_key"), partitions, order=["src_offset", "src_partition"])

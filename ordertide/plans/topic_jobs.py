@@ -137,7 +137,7 @@ def dead_letter_failures(spark: SparkSession, base: str, path: str | None = None
     path = path or work_dir(spark, schemas.DLQ_TOPIC)
     # Keep the original key bytes as they are; the folder partition follows the key.
     staged = dlq.withColumnRenamed("key", "orig_key")
-    write_topic(staged, path, F.col("orig_key").cast("string"), partitions, order=["src_topic", "src_partition", "src_offset"])
+    write_topic(staged, path, F.col("orig_key"), partitions, order=["src_topic", "src_partition", "src_offset"])
     back = spark.read.parquet(path)
     return back.select(
         "src_topic", "src_partition", "src_offset", F.col("orig_key").alias("key"), "value", "headers"
@@ -155,10 +155,10 @@ def drop_malformed_messages(spark: SparkSession, base: str, root: str | None = N
 
 def dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
     """Dead letters per failure reason: count, first and last seen, distinct orders."""
-    first_error = F.element_at(F.filter("headers", lambda h: h["key"] == F.lit("error")), 1)
-    reason = F.decode(first_error["value"], "UTF-8")
+    first_error = F.try_element_at(F.filter("headers", lambda h: h["key"] == F.lit("error")), F.lit(1))
+    reason = F.make_valid_utf8(first_error["value"].cast("string"))
     dlq = _messages(spark, base).filter(F.col("topic") == schemas.DLQ_TOPIC).select(
-        *TOPIC_POSITION, reason.alias("reason"), "timestamp", F.decode("key", "UTF-8").alias("order")
+        *TOPIC_POSITION, reason.alias("reason"), "timestamp", F.make_valid_utf8(F.col("key").cast("string")).alias("order")
     )
     return unique_messages(dlq, TOPIC_POSITION).groupBy("reason").agg(
         F.count(F.lit(1)).alias("messages"),

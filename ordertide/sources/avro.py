@@ -37,7 +37,6 @@ from pyspark.sql.types import (
 
 from ordertide.sources.tables import read_table
 
-MAX_CATALOGUE_ROWS = 10_000
 
 _ARROW = {
     BinaryType: pa.large_binary(),
@@ -76,12 +75,12 @@ def _walk(node, prefix):
             raise ValueError(f"unsupported Avro type {node!r}")
         yield Leaf(prefix, node)
         return
-    if node.get("type") == "record":
+    if isinstance(node, dict) and node.get("type") == "record":
         for f in node["fields"]:
             name = f"{prefix}.{f['name']}" if prefix else f["name"]
             yield from _walk(f["type"], name)
         return
-    if isinstance(node.get("type"), (str, dict)):
+    if isinstance(node, dict) and isinstance(node.get("type"), (str, dict)):
         yield from _walk(node["type"], prefix)
         return
     raise ValueError(f"unsupported Avro schema node {node!r}")
@@ -259,7 +258,7 @@ def decode_bodies(bodies: pa.Array, fields: list[Leaf]) -> tuple[dict, np.ndarra
         if k in ("string", "bytes"):
             size, cur, bad = _read_varints(data, pos, ends, ok)
             fail(bad, f"{leaf.path}: body ends inside a length")
-            over = ok & ((size < 0) | (cur + size > ends))
+            over = ok & ((size < 0) | (size > ends - cur))
             fail(over, f"{leaf.path}: length runs past the body")
             raw.append((leaf, cur.copy(), np.where(ok, size, 0), k))
             pos = np.where(ok, cur + np.where(ok, size, 0), pos)
@@ -355,25 +354,24 @@ class Catalogue:
 def load_catalogue(spark: SparkSession, base: str) -> Catalogue:
     """Read ``schema_subjects``; the highest version of each subject is current."""
     df = read_table(spark, base, "schema_subjects")
-    return catalogue_from_rows(_bounded_rows(df, MAX_CATALOGUE_ROWS))
+    current = df.groupBy("subject").agg(F.max(F.struct("version", "schema_id", "schema_text")).alias("x"))
+    return catalogue_from_rows(current.select("subject", "x.*").collect())
 
 
 def catalogue_from_rows(rows) -> Catalogue:
+    """The newest schema of each subject; one with types that cannot be decoded
+    leaves its own topic without a schema and no other."""
     best: dict = {}
     for r in rows:
         if r["subject"] not in best or r["version"] > best[r["subject"]][0]:
             best[r["subject"]] = (r["version"], r["schema_id"], r["schema_text"])
-    return Catalogue(
-        {s: (sid, leaves(text)) for s, (_, sid, text) in best.items()},
-        {s: text for s, (_, _, text) in best.items()},
-    )
-
-
-def _bounded_rows(df: DataFrame, limit: int):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"schema catalogue has more than {limit} rows")
-    return rows
+    subjects = {}
+    for subject, (_, schema_id, text) in best.items():
+        try:
+            subjects[subject] = (schema_id, leaves(text))
+        except ValueError:
+            continue
+    return Catalogue(subjects, {s: text for s, (_, _, text) in best.items()})
 
 
 # ---- Spark side ---------------------------------------------------------------------
@@ -526,7 +524,12 @@ def body_encoder(fields: list[Leaf], schema_id: int):
 
     @F.pandas_udf(BinaryType())
     def encode(rec: pd.DataFrame) -> pd.Series:
-        cols = [pa.Array.from_pandas(rec[c]) for c in rec.columns]
+        # pandas writes a missing double as NaN; encode_records leaves missing
+        # fields out, so every NaN that counts here is a value
+        cols = [
+            pa.array(rec[c].to_numpy(), from_pandas=False) if leaf.kind in ("double", "float") else pa.Array.from_pandas(rec[c])
+            for c, leaf in zip(rec.columns, fields)
+        ]
         return pd.Series(encode_columns(cols, fields, schema_id).to_pylist(), dtype=object)
 
     return encode.asNondeterministic()
@@ -553,3 +556,11 @@ def encode_records(df: DataFrame, schema_text: str, schema_id: int, value_col: s
     rec = F.struct(*[c.alias(f"f{i}") for i, c in enumerate(cols)])
     encoded = body_encoder(fields, schema_id)(rec)
     return df.withColumn("error", first_null).withColumn(value_col, F.when(F.col("error").isNull(), encoded))
+
+
+def encode_or_keep(df: DataFrame, schema_text: str, schema_id: int) -> DataFrame:
+    """As :func:`encode_records`, but a record with a missing field keeps its
+    content: ``value`` is then the record as JSON text, and ``error`` names the field."""
+    framed = encode_records(df, schema_text, schema_id)
+    names = dict.fromkeys(leaf.path.split(".")[0] for leaf in leaves(schema_text))
+    return framed.withColumn("value", F.coalesce("value", F.encode(F.to_json(F.struct(*names)), "UTF-8")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ordertide import schemas
 from ordertide.session import table_glob
@@ -32,15 +33,15 @@ def write_topic(
 ) -> None:
     """Publish rows under ``key`` to the topic folder at ``path``.
 
-    ``key`` becomes UTF-8 bytes; each message goes to ``partition=<p>`` with
+    A binary ``key`` stays as it is, any other becomes UTF-8 bytes; each message goes to ``partition=<p>`` with
     ``p`` derived from the key.  Rows are range-partitioned by (partition,
     *order) so each task writes a contiguous slice of one partition, and
     messages keep ``order`` within a partition (hence within a key).
     """
     order = order or []
-    out = df.withColumn("key", F.encode(key.cast("string"), "UTF-8")).withColumn(
-        "partition", key_partition(key.cast("string"), partitions)
-    )
+    if df.select(key).schema[0].dataType != BinaryType():
+        key = key.cast("string").cast("binary")
+    out = df.withColumn("key", key).withColumn("partition", key_partition(F.col("key"), partitions))
     out = out.repartitionByRange("partition", *order).sortWithinPartitions("partition", *order)
     out.write.mode(mode).partitionBy("partition").parquet(path)
 

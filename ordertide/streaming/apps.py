@@ -94,7 +94,14 @@ def run_stream_app(
         )
         batch = envelope.stamp_processed(checked_batch.filter(F.col("_reason").isNull()).drop("_reason"), now)
         framed = encode_records(batch, t_schema, t_id)
-        rows = _topic_rows(framed, "eventId", partitions)
+        write_batch(
+            framed.filter(F.col("value").isNull()).select(
+                "partition", "offset", "eventId", "eventType", "entityId", "timestamp", "payload",
+                F.concat(F.lit("missing field "), "error").alias("reason"),
+            ),
+            f"{root}/unpublished", batch_id,
+        )
+        rows = _topic_rows(framed.filter(F.col("value").isNotNull()), "eventId", partitions)
         _write_topic_batch(rows.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
                            f"{root}/{schemas.TRANSFORMED_TOPIC}", batch_id)
         write_batch(

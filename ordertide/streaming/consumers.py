@@ -15,7 +15,7 @@ from ordertide import schemas
 from ordertide.operators import envelope, reliability
 from ordertide.operators.loading import drop_malformed, error_headers
 from ordertide.streaming.runner import run, write_batch
-from ordertide.sources.avro import decode_records, encode_records
+from ordertide.sources.avro import decode_records, encode_or_keep
 
 
 def group_paths(root: str, group: str) -> tuple[str, str]:
@@ -70,18 +70,18 @@ def run_retry_consumer(
                 tried.select("partition", "offset", F.col("eventId").alias("event_id"), "attempts", outcome.alias("outcome")),
                 out, batch_id,
             )
-            failed = tried.filter(F.col("error").isNotNull())
+            failed = tried.filter(F.col("error").isNotNull()).withColumnRenamed("error", "failure")
             rebuilt = failed.withColumn(
                 "payload",
                 F.when(~F.col("payload_missing"), F.struct("orderId", "customerId", "amount", "currency", "status")),
             )
-            framed = encode_records(rebuilt, order_event_schema, schema_id)
+            framed = encode_or_keep(rebuilt, order_event_schema, schema_id)
             letters = framed.select(
                 F.col("partition").alias("src_partition"),
                 F.col("offset").alias("src_offset"),
                 F.encode("entityId", "UTF-8").alias("key"),
                 "value",
-                error_headers(F.col("error")).alias("headers"),
+                error_headers(F.col("failure")).alias("headers"),
             )
             write_batch(letters, dlq, batch_id)
         finally:

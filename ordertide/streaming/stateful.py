@@ -103,7 +103,7 @@ def _load(state) -> dict:
         return out
     cust, total, e_last, ent_cust, ent_e, ent_u, ent_u4 = state.get
     for c, t, e in zip(cust or [], total or [], e_last or []):
-        out[c] = [int(t), None if e is None or e < 0 else int(e), _EMPTY, _EMPTY, _EMPTY]
+        out[c] = [int(t), None if e is None else int(e), _EMPTY, _EMPTY, _EMPTY]
     if ent_cust:
         ec = np.asarray(ent_cust, dtype=object)
         ee = np.asarray(ent_e, dtype=np.int64)
@@ -133,7 +133,7 @@ def _save(state, st: dict) -> None:
         (
             cust,
             [int(st[c][0]) for c in cust],
-            [-1 if st[c][1] is None else int(st[c][1]) for c in cust],
+            [None if st[c][1] is None else int(st[c][1]) for c in cust],
             ent_cust, cat(ent_e), cat(ent_u), cat(ent_u4),
         )
     )
