@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions import from_epoch_micros
+from ordertide.operators.compaction import keep_latest
+from ordertide.operators.envelope import CURRENCY
 from ordertide.operators.messages import EVENT_POSITION, TOPIC_POSITION
 from ordertide.operators.reliability import Handler, fail_cancelled
+from ordertide.operators.windows import window_label
 from ordertide.plans.event_jobs import DEFAULT_CLOCK
 from ordertide.session import work_dir
 from ordertide.sources.avro import load_catalogue
@@ -49,40 +52,46 @@ def read_output_topics(spark: SparkSession, base: str, root: str | None = None,
     return spark.read.parquet(f"{root}/out").drop("batch_id")
 
 
-def running_totals_stream(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Running paid totals on the live stream, state kept across restarts."""
-    root = root or work_dir(spark, "running_totals_stream")
-    pay = stateful.stream_payments(_events_stream(spark, base, max_files))
-    run(stateful.running_totals_stream(pay), f"{root}/checkpoint", folder_sink(f"{root}/out"))
-    return spark.read.parquet(f"{root}/out").drop("batch_id")
+def _customer_rows(spark: SparkSession, base: str, root: str, max_files: int | None, seconds: float, timed: bool) -> DataFrame:
+    """Totals and windows of every payment on the stream; corrected rows replace earlier ones."""
+    pay = stateful.stream_payments(stream_table(spark, base, "order_events", max_files))
+    if timed:
+        pay = pay.filter("us is not null")
+    run(stateful.customer_stream(pay, seconds), f"{root}/checkpoint", folder_sink(f"{root}/out"), state_store=stateful.ROCKSDB)
+    values = ["customer_id", "event_us", "total", "e_us", "window_sum", "window_sum4", "n"]
+    return keep_latest(spark.read.parquet(f"{root}/out"), list(EVENT_POSITION), ["batch_id"], values)
 
 
-def _trailing(spark, base, root, max_files, seconds, name):
-    root = root or work_dir(spark, name)
-    pay = stateful.stream_payments(_events_stream(spark, base, max_files)).filter(F.col("us").isNotNull())
-    run(stateful.trailing_stream(pay, seconds), f"{root}/checkpoint", folder_sink(f"{root}/out"))
-    return spark.read.parquet(f"{root}/out").drop("batch_id")
+def running_totals_stream(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Running paid totals on the live stream, state kept across restarts."""
+    out = _customer_rows(spark, base, root or work_dir(spark, "running_totals_stream"), max_files, 60, timed=False)
+    return out.select(
+        "partition", "offset", "customer_id",
+        F.col("total").cast("double").alias("total_amount"),
+        F.lit(CURRENCY).alias("currency"),
+        from_epoch_micros("event_us").alias("timestamp"),
+    )
 
 
 def trailing_sum_stream(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None, seconds: float = 60) -> DataFrame:
     """Trailing 60-second paid sum per payment on the live stream."""
-    out = _trailing(spark, base, root, max_files, seconds, "trailing_sum_stream")
+    out = _customer_rows(spark, base, root or work_dir(spark, "trailing_sum_stream"), max_files, seconds, timed=True)
     return out.select(
         "partition", "offset", "customer_id",
-        F.lit("1min" if seconds == 60 else f"{seconds:g}s").alias("window"),
-        (F.col("sum_units") / F.lit(1e6)).alias("amount"),
-        ((F.col("sum4_units") - F.col("sum4_units") % 10_000) / 10_000).try_cast("int").alias("count"),
+        F.lit(window_label(seconds)).alias("window"),
+        F.col("window_sum").cast("double").alias("amount"),
+        F.col("window_sum4").try_cast("int").alias("count"),
         from_epoch_micros("e_us").alias("timestamp"),
     )
 
 
 def trailing_count_stream(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None, seconds: float = 300) -> DataFrame:
     """Trailing five-minute payment count per payment on the live stream."""
-    out = _trailing(spark, base, root, max_files, seconds, "trailing_count_stream")
+    out = _customer_rows(spark, base, root or work_dir(spark, "trailing_count_stream"), max_files, seconds, timed=True)
     return out.select(
         "partition", "offset", "customer_id",
-        F.lit("5min" if seconds == 300 else f"{seconds:g}s").alias("window"),
-        F.col("n").cast("bigint").alias("count"),
+        F.lit(window_label(seconds)).alias("window"),
+        F.col("n").alias("count"),
         from_epoch_micros("e_us").alias("timestamp"),
     )
 
@@ -179,7 +188,8 @@ def stream_order_outputs(
     apps.run_stream_app(_events_stream(spark, base, max_files), root, cat, clock=F.lit(clock).cast("timestamp_ntz"))
     cols = ["topic", "partition", "offset", "key", "value"]
     transformed = spark.read.parquet(f"{root}/records_transformed").select(*cols)
-    return transformed.unionByName(spark.read.parquet(f"{root}/records_state").select(*cols))
+    state = keep_latest(spark.read.parquet(f"{root}/records_state"), ["topic", "partition", "offset"], ["batch_id"], ["key", "value"])
+    return transformed.unionByName(state.select(*cols))
 
 
 def load_analytics_tables(

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import schemas
-from ordertide.functions import epoch_micros, from_epoch_micros, iso_text, month_key, parse_time
+from ordertide.functions import from_epoch_micros, iso_text, month_key, parse_time
 from ordertide.operators import envelope, loading
 from ordertide.sources.avro import Catalogue, decode_records, encode_records
 from ordertide.sources.topics import key_partition
 from ordertide.streaming.runner import await_all, run, write_batch
-from ordertide.streaming.stateful import MICRO, totals_and_window_stream
+from ordertide.streaming.stateful import ROCKSDB, customer_stream, stream_payments
 
 TOPIC_PARTITIONS = 3
 
@@ -66,12 +66,12 @@ def run_stream_app(
     Two queries with their own checkpoints: a stateless one for transformed
     events, which also sets messages it cannot handle aside in
     ``<root>/invalid`` with the reason, and a stateful one (running total and
-    trailing window per customer).  Output topics go to ``<root>/<topic>``; a summary of every
+    trailing window per customer).  A payment that lands late makes the
+    customer's later records go out again, corrected.  Output topics go to ``<root>/<topic>``; a summary of every
     emitted record goes to ``<root>/records_transformed`` and
     ``<root>/records_state``.
     """
     now = clock if clock is not None else F.current_timestamp().cast("timestamp_ntz")
-    valid = valid_input(events)
 
     checked = events.withColumn("_reason", invalid_reason())
     t_schema = _subject_text(catalogue, schemas.TRANSFORMED_TOPIC)
@@ -112,14 +112,7 @@ def run_stream_app(
             f"{root}/records_transformed", batch_id,
         )
 
-    pay = valid.filter(F.col("eventType") == "OrderPaid").select(
-        "partition", "offset", "broker_ts",
-        F.col("payload.customerId").alias("customer_id"),
-        F.col("payload.amount").alias("amount"),
-        parse_time("timestamp").alias("event_time"),
-        epoch_micros(parse_time("timestamp")).alias("us"),
-    )
-    stateful = totals_and_window_stream(pay, seconds)
+    stateful = customer_stream(stream_payments(valid_input(events)), seconds)
     c_schema = _subject_text(catalogue, schemas.TOTALS_TOPIC)
     c_id = catalogue.schema_id(f"{schemas.TOTALS_TOPIC}-value")
     w_schema = _subject_text(catalogue, schemas.WINDOWS_TOPIC)
@@ -129,20 +122,20 @@ def run_stream_app(
     def state_sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            total = (F.col("total_units") / F.lit(float(MICRO))).cast("double")
-            window_sum = (F.col("sum_units") / F.lit(float(MICRO))).cast("double")
+            total = F.col("total").cast("double")
+            window_sum = F.col("window_sum").cast("double")
             totals = batch.select(
                 "partition", "offset",
                 F.col("customer_id").alias("customerId"),
                 total.alias("totalAmount"),
                 F.lit(envelope.CURRENCY).alias("currency"),
-                iso_text("event_time").alias("timestamp"),
+                iso_text(from_epoch_micros("event_us")).alias("timestamp"),
             )
             windows = batch.select(
                 "partition", "offset",
                 F.col("customer_id").alias("customerId"),
                 F.lit(label).alias("window"),
-                ((F.col("sum4_units") - F.col("sum4_units") % 10_000) / 10_000).try_cast("int").alias("count"),
+                F.col("window_sum4").try_cast("int").alias("count"),
                 iso_text(from_epoch_micros("e_us")).alias("timestamp"),
             )
             for df, sch, sid, topic in ((totals, c_schema, c_id, schemas.TOTALS_TOPIC), (windows, w_schema, w_id, schemas.WINDOWS_TOPIC)):
@@ -165,7 +158,7 @@ def run_stream_app(
             batch.unpersist()
 
     q1 = run(checked, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now, wait=False)
-    q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now, wait=False)
+    q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now, wait=False, state_store=ROCKSDB)
     if available_now:
         await_all([q1, q2])
     return [q1, q2]

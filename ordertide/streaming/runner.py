@@ -42,6 +42,7 @@ def run(
     available_now: bool = True,
     name: str | None = None,
     wait: bool = True,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Start ``df`` with ``batch_fn`` as its ``foreachBatch`` sink.
 
@@ -49,14 +50,22 @@ def run(
     (the batch-style run used by checked jobs and backfills); otherwise it
     keeps running on a processing-time trigger and the caller manages it.
     ``wait=False`` returns at once so several queries can run side by side;
-    pass them to :func:`await_all`.
+    pass them to :func:`await_all`.  ``state_store`` is the class of the state
+    store, if not the session's.
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).foreachBatch(batch_fn)
     if name:
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    conf, name = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    usual = conf.get(name)
+    try:
+        # a query keeps the settings it is started with
+        conf.set(name, state_store or usual)
+        q = w.start()
+    finally:
+        conf.set(name, usual)
     if available_now and wait:
         await_all([q])
     return q

@@ -1,257 +1,160 @@
-"""Per-customer stateful operators for live streams.
+"""Running totals and trailing windows per customer on live streams.
 
-Analytic windows cannot run on streams, so the running total and the
-trailing window keep their state per customer in the checkpointed state
-store with ``applyInPandasWithState``:
+Both follow arrival order (broker time, partition, offset). Files can land out
+of that order, so a customer's payments are kept, in slices of broker time,
+and a payment that turns up late corrects the rows after it: those are put
+out again, and of rows with one position the newest is right. The results are
+thus the same however the input is cut into micro-batches.
 
-* running total -- the customer's exact total (integer micro-units);
-* trailing window -- the customer's newest effective time and the recent
-  payments still inside the window (entries that left it are evicted).
-
-Within a micro-batch a customer's rows are sorted into arrival order
-(broker_ts, partition, offset) and processed with numpy prefix sums; the
-group's size is bounded by the trigger size, not by the customer's history.
-A payment older than its customer's newest time is re-timed to that time
-(its *effective time*), so no watermark is needed and nothing is dropped.
-
-Python grouped-state operators pay a fixed cost per group and micro-batch,
-so state is grouped by a hash bucket of the customer (``state_buckets``):
-one call handles all of a bucket's customers, each with its own entry in the
-bucket's state row.  Choose ``state_buckets`` so a bucket holds on the order
-of a hundred customers; every customer still sees only its own history.
+A batch in arrival order reads and writes the newest slice of the customers
+in it, and nothing else. Amounts are exact decimals, as in the batch jobs.
 """
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+import decimal
+from collections import defaultdict, deque
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ordertide.functions import epoch_micros, parse_time
-from ordertide.operators.envelope import CURRENCY, payments
+from ordertide.functions import epoch_micros, money, parse_time
+from ordertide.operators.envelope import payments
 
 MICRO = 10**6
-_ARRIVAL = ["broker_ts", "partition", "offset"]
-
-
-def to_units(amount, scale: int) -> int:
-    """Exact integer units of an amount at ``scale`` decimals (half away from zero)."""
-    q = Decimal(1).scaleb(-scale)
-    return int((Decimal(repr(float(amount))).quantize(q, rounding=ROUND_HALF_UP)).scaleb(scale))
-
-
-# Amounts at or above this size (or not finite) count as 0 units, as the
-# batch frames leave amounts they cannot hold as exact decimals out of sums.
-MAX_UNITS_AMOUNT = 1e12
-
-
-def units_of(amounts: pd.Series, scale: int) -> np.ndarray:
-    """Vectorised :func:`to_units`: amounts with at most ``scale`` decimals take
-    the numpy path; any other amount is rounded exactly one by one."""
-    raw = amounts.to_numpy(dtype=np.float64)
-    usable = np.isfinite(raw) & (np.abs(raw) < MAX_UNITS_AMOUNT)
-    x = np.where(usable, raw, 0.0) * float(10**scale)
-    r = np.rint(x)
-    odd = np.abs(x - r) > 1e-3
-    out = r.astype(np.int64)
-    for i in np.flatnonzero(odd):
-        out[i] = to_units(raw[i], scale)
-    return out
-
-
-def stream_payments(events: DataFrame) -> DataFrame:
-    """Payments of a (deduplicated) event stream with customer and amount,
-    flattened for the stateful operators; ``us`` is NULL when the time does
-    not parse."""
-    pay = payments(events).filter(
-        F.col("payload").isNotNull() & F.col("payload.customerId").isNotNull() & F.col("payload.amount").isNotNull()
-    )
-    t = parse_time("timestamp")
-    return pay.select(
-        "partition", "offset", "broker_ts",
-        F.col("eventId").alias("event_id"),
-        F.col("payload.customerId").alias("customer_id"),
-        F.col("payload.amount").alias("amount"),
-        t.alias("event_time"),
-        epoch_micros(t).alias("us"),
-    )
-
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+"""The state store that :func:`customer_stream` needs; it keeps on disk what memory cannot hold."""
 
-DEFAULT_STATE_BUCKETS = 512
-
-STATE_SCHEMA = (
-    "cust array<string>, total array<long>, e_last array<long>, "
-    "ent_cust array<string>, ent_e array<long>, ent_u array<long>, ent_u4 array<long>"
+OUTPUT = (
+    "partition int, offset long, customer_id string, event_us long, total decimal(38,6), "
+    "e_us long, window_sum decimal(38,6), window_sum4 decimal(38,4), n long"
+)
+RESULT = Row(*(column.split()[0] for column in OUTPUT.split(", ")))
+SLICE = (
+    "total decimal(38,6), newest long, "
+    "inside array<struct<e: long, amount: decimal(38,6), amount4: decimal(38,4), n: long>>, "
+    "payments array<struct<arrived: long, partition: int, offset: long, us: long, amount: decimal(38,6), amount4: decimal(38,4)>>"
 )
-
-_EMPTY = np.zeros(0, dtype=np.int64)
-
-
-def state_bucket(n: int):
-    """Bucket of a customer for grouping state."""
-    return F.pmod(F.xxhash64("customer_id"), F.lit(n)).cast("int")
-
-
-def _load(state) -> dict:
-    """Bucket state -> {customer: [total, e_last, entry times, units, units4]}."""
-    out: dict = {}
-    if not state.exists:
-        return out
-    cust, total, e_last, ent_cust, ent_e, ent_u, ent_u4 = state.get
-    for c, t, e in zip(cust or [], total or [], e_last or []):
-        out[c] = [int(t), None if e is None else int(e), _EMPTY, _EMPTY, _EMPTY]
-    if ent_cust:
-        ec = np.asarray(ent_cust, dtype=object)
-        ee = np.asarray(ent_e, dtype=np.int64)
-        eu = np.asarray(ent_u, dtype=np.int64)
-        eu4 = np.asarray(ent_u4, dtype=np.int64)
-        order = np.argsort(ec, kind="stable")
-        ec, ee, eu, eu4 = ec[order], ee[order], eu[order], eu4[order]
-        bounds = np.flatnonzero(ec[1:] != ec[:-1]) + 1
-        for lo, hi in zip(np.r_[0, bounds], np.r_[bounds, len(ec)]):
-            out[ec[lo]][2:] = [ee[lo:hi], eu[lo:hi], eu4[lo:hi]]
-    return out
-
-
-def _save(state, st: dict) -> None:
-    cust = list(st)
-    ent_cust: list = []
-    ent_e, ent_u, ent_u4 = [], [], []
-    for c in cust:
-        e = st[c][2]
-        if len(e):
-            ent_cust += [c] * len(e)
-            ent_e.append(e)
-            ent_u.append(st[c][3])
-            ent_u4.append(st[c][4])
-    cat = (lambda xs: np.concatenate(xs).tolist() if xs else [])
-    state.update(
-        (
-            cust,
-            [int(st[c][0]) for c in cust],
-            [None if st[c][1] is None else int(st[c][1]) for c in cust],
-            ent_cust, cat(ent_e), cat(ent_u), cat(ent_u4),
-        )
-    )
 
 
-def _window(entry: list, t: np.ndarray, units: np.ndarray, units4: np.ndarray, window_us: int):
-    """Advance one customer's trailing window over new payments in arrival order.
+def stream_payments(events: DataFrame) -> DataFrame:
+    """Payments with payload, customer and amount; ``us`` is null when the time does not parse.
 
-    Returns effective times, window sums (units, units4) and counts, and
-    updates ``entry`` (last effective time and the entries still in the window).
+    An amount that is no number, or too large for an exact decimal, is null
+    and adds nothing.
     """
-    prev_e = entry[1]
-    if prev_e is not None:
-        t = np.maximum(t, prev_e)
-    e = np.maximum.accumulate(t)
-    old_e, old_u, old_u4 = entry[2], entry[3], entry[4]
-    all_e = np.concatenate([old_e, e])
-    all_u = np.concatenate([old_u, units])
-    all_u4 = np.concatenate([old_u4, units4])
-    cu = np.concatenate([[0], np.cumsum(all_u)])
-    cu4 = np.concatenate([[0], np.cumsum(all_u4)])
-    idx = np.arange(len(old_e), len(all_e))
-    lo = np.searchsorted(all_e, e - window_us, side="right")
-    keep = int(np.searchsorted(all_e, e[-1] - window_us, side="right"))
-    entry[1] = int(e[-1])
-    entry[2], entry[3], entry[4] = all_e[keep:], all_u[keep:], all_u4[keep:]
-    return e, cu[idx + 1] - cu[lo], cu4[idx + 1] - cu4[lo], (idx + 1 - lo).astype(np.int64)
-
-
-def _bucket_step(running: bool, window_us: int | None, currency: str = CURRENCY):
-    """Grouped-state function over one state bucket's rows of a micro-batch."""
-
-    def step(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if len(pdf) == 0:
-            return
-        pdf = pdf.sort_values(["customer_id", *_ARRIVAL], kind="mergesort").reset_index(drop=True)
-        st = _load(state)
-        units = units_of(pdf["amount"], 6)
-        units4 = units_of(pdf["amount"], 4) if window_us is not None else None
-        us = pdf["us"].to_numpy(dtype=np.float64, na_value=np.nan) if window_us is not None else None
-        cust = pdf["customer_id"].to_numpy(dtype=object)
-        bounds = np.flatnonzero(cust[1:] != cust[:-1]) + 1
-        n = len(pdf)
-        total = np.zeros(n, dtype=np.int64)
-        e_out = np.zeros(n, dtype=np.int64)
-        s_out = np.zeros(n, dtype=np.int64)
-        s4_out = np.zeros(n, dtype=np.int64)
-        n_out = np.zeros(n, dtype=np.int64)
-        for lo, hi in zip(np.r_[0, bounds], np.r_[bounds, n]):
-            c = cust[lo]
-            entry = st.setdefault(c, [0, None, _EMPTY, _EMPTY, _EMPTY])
-            if running:
-                run = entry[0] + np.cumsum(units[lo:hi])
-                total[lo:hi] = run
-                entry[0] = int(run[-1])
-            if window_us is not None:
-                e, s_, s4, k = _window(entry, us[lo:hi].astype(np.int64), units[lo:hi], units4[lo:hi], window_us)
-                e_out[lo:hi], s_out[lo:hi], s4_out[lo:hi], n_out[lo:hi] = e, s_, s4, k
-        _save(state, st)
-        out = {
-            "partition": pdf["partition"].astype("int32"),
-            "offset": pdf["offset"].astype("int64"),
-            "customer_id": pdf["customer_id"],
-        }
-        if running and window_us is None:
-            out.update({"total_amount": total / MICRO, "currency": currency, "timestamp": pdf["event_time"]})
-        elif window_us is not None and not running:
-            out.update({"e_us": e_out, "sum_units": s_out, "sum4_units": s4_out, "n": n_out})
-        else:
-            out.update({"event_time": pdf["event_time"], "total_units": total, "e_us": e_out,
-                        "sum_units": s_out, "sum4_units": s4_out, "n": n_out})
-        yield pd.DataFrame(out)
-
-    return step
-
-
-def _apply(pay: DataFrame, step, out_schema: str, state_buckets: int) -> DataFrame:
-    return pay.withColumn("_bucket", state_bucket(state_buckets)).groupBy("_bucket").applyInPandasWithState(
-        step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return payments(events).filter("payload.customerId is not null and payload.amount is not null").select(
+        "partition",
+        "offset",
+        F.col("payload.customerId").alias("customer_id"),
+        epoch_micros("broker_ts").alias("arrived"),
+        epoch_micros(parse_time("timestamp")).alias("us"),
+        money("payload.amount").alias("amount"),
+        money("payload.amount", 4).alias("amount4"),
     )
 
 
-RUNNING_OUT = "partition int, offset long, customer_id string, total_amount double, currency string, timestamp timestamp_ntz"
-
-
-def running_totals_stream(pay: DataFrame, currency: str = CURRENCY, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Running paid total per customer, one output per payment, in arrival order.
+class Standing:
+    """What a customer has paid so far, and the payments still inside the window.
 
-    Payments whose time does not parse still count; their ``timestamp`` is NULL.
+    ``inside`` holds (effective time, amount, amount to 4 places, payments),
+    one entry for each effective time.
     """
-    return _apply(pay, _bucket_step(True, None, currency), RUNNING_OUT, state_buckets)
 
-
-TRAILING_OUT = "partition int, offset long, customer_id string, e_us long, sum_units long, sum4_units long, n long"
-
-
-def trailing_stream(pay: DataFrame, seconds: float, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Trailing-window sums per payment over effective time, arrival order.
-
-    Columns: partition, offset, customer_id, e_us (effective time), sum_units
-    (micro-units), sum4_units (amounts rounded to 4 places, in 1e-4 units), n.
-    Payments whose time does not parse must be filtered out beforehand.
-    """
-    return _apply(pay, _bucket_step(False, int(round(seconds * MICRO))), TRAILING_OUT, state_buckets)
-
-
-APP_OUT = (
-    "partition int, offset long, customer_id string, event_time timestamp_ntz, "
-    "total_units long, e_us long, sum_units long, sum4_units long, n long"
-)
-
-
-def totals_and_window_stream(pay: DataFrame, seconds: float = 60, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Running total and trailing-window sums per payment from one state.
-
-    The stream app needs both per payment; keeping them in one stateful
-    operator costs one shuffle instead of two queries' worth.  Payments whose
-    time does not parse must be filtered out beforehand.
+    def __init__(self, total=decimal.Decimal(0), newest: int | None = None, inside=()):
+        self.total, self.newest = total, newest
+        self.inside = deque(tuple(x) for x in inside)
+        self.sums = [sum(x[k] for x in self.inside) for k in (1, 2, 3)]
+
+    def pay(self, us: int | None, amount, amount4, window_us: int) -> tuple:
+        """Take in the next payment: (total, effective time, window sums, payments in the window)."""
+        amount, amount4 = amount or decimal.Decimal(0), amount4 or decimal.Decimal(0)
+        self.total += amount
+        if us is None:
+            return self.total, None, None, None, None
+        self.newest = us if self.newest is None else max(us, self.newest)
+        entry = (self.newest, amount, amount4, 1)
+        self.sums = [x + y for x, y in zip(self.sums, entry[1:])]
+        if self.inside and self.inside[-1][0] == self.newest:
+            entry = (self.newest, *(x + y for x, y in zip(self.inside.pop()[1:], entry[1:])))
+        self.inside.append(entry)
+        while self.inside[0][0] <= self.newest - window_us:
+            self.sums = [x - y for x, y in zip(self.sums, self.inside.popleft()[1:])]
+        return self.total, self.newest, *self.sums
+
+
+class CustomerPayments(StatefulProcessor):
+    """State of one customer: slices of payments, each with the standing before it."""
+
+    def __init__(self, window_us: int, slice_us: int):
+        self._window_us, self._slice_us = window_us, slice_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        decimal.getcontext().prec = 38
+        self._newest = handle.getValueState("newest", "slice long")
+        self._slices = handle.getMapState("slices", "slice long", SLICE)
+
+    def _before(self, first: int, stored: list[int]) -> Standing:
+        """Standing at the start of slice ``first``."""
+        if first in stored:
+            return Standing(*self._slices.getValue((first,))[:3])
+        earlier = [x for x in stored if x < first]
+        if not earlier:
+            return Standing()
+        *start, paid = self._slices.getValue((earlier[-1],))
+        standing = Standing(*start)
+        for payment in paid:
+            standing.pay(*payment[3:], self._window_us)
+        return standing
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        arrivals: dict[int, dict] = defaultdict(dict)
+        for row in rows:
+            place = (row.arrived, row.partition, row.offset)
+            arrivals[row.arrived // self._slice_us][place] = (*place, row.us, row.amount, row.amount4)
+        first = min(arrivals)
+        newest = self._newest.get()[0] if self._newest.exists() else None
+        if newest is None:
+            stored = []
+        elif first >= newest:
+            stored = [newest]
+        else:
+            stored = sorted(x[0] for x in self._slices.keys())
+
+        standing, changed = self._before(first, stored), None
+        for number in sorted({*arrivals, *(x for x in stored if x >= first)}):
+            known = {tuple(x[:3]): tuple(x) for x in self._slices.getValue((number,))[3]} if number in stored else {}
+            fresh = arrivals.get(number, {}).keys() - known.keys()
+            if fresh and changed is None:
+                changed = min(fresh)
+            if changed is None and number >= max(arrivals):
+                break  # nothing but copies of known payments
+            paid = sorted((known | arrivals.get(number, {})).values(), key=lambda x: x[:3])
+            start = (standing.total, standing.newest, list(standing.inside))
+            for payment in paid:
+                result = standing.pay(*payment[3:], self._window_us)
+                if changed is not None and payment[:3] >= changed:
+                    yield RESULT(payment[1], payment[2], key[0], payment[3], *result)
+            self._slices.updateValue((number,), (*start, paid))
+        self._newest.update((max(first if newest is None else newest, *arrivals),))
+
+
+def customer_stream(pay: DataFrame, seconds: float = 60, slice_seconds: int = 3600) -> DataFrame:
+    """Running total and trailing window of each customer's payments, one row per payment.
+
+    ``pay`` are the rows of :func:`stream_payments`; copies of a message count
+    once. ``total`` sums the customer's payments up to the row in arrival
+    order. The effective time ``e_us`` is the latest event time so far;
+    ``window_sum``, ``window_sum4`` (of amounts rounded to 4 places) and ``n``
+    cover the payments with an effective time later than ``e_us`` less
+    ``seconds``. A payment without event time counts in the total only.
+
+    Rows after a late payment are put out again, corrected. A task holds one
+    slice of ``slice_seconds`` of one customer at a time, and that customer's
+    payments of the micro-batch. Run the query with the :data:`ROCKSDB` state
+    store.
     """
-    return _apply(pay, _bucket_step(True, int(round(seconds * MICRO))), APP_OUT, state_buckets)
+    processor = CustomerPayments(round(seconds * MICRO), slice_seconds * MICRO)
+    return pay.groupBy("customer_id").transformWithState(processor, OUTPUT, "Append", "None")
