@@ -1,7 +1,7 @@
 """Running totals and trailing windows per customer on live streams.
 
 Both follow arrival order (broker time, partition, offset). Files can land out
-of that order, so a customer's payments are kept, in slices of broker time,
+of that order, so a customer's payments are kept, in slices of some length,
 and a payment that turns up late corrects the rows after it: those are put
 out again, and of rows with one position the newest is right. The results are
 thus the same however the input is cut into micro-batches.
@@ -13,7 +13,8 @@ in it, and nothing else. Amounts are exact decimals, as in the batch jobs.
 from __future__ import annotations
 
 import decimal
-from collections import defaultdict, deque
+from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -27,6 +28,9 @@ MICRO = 10**6
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 """The state store that :func:`customer_stream` needs; it keeps on disk what memory cannot hold."""
 
+FIRST = -(1 << 62)
+"""Start of a customer's first slice: before any payment."""
+
 OUTPUT = (
     "partition int, offset long, customer_id string, event_us long, total decimal(38,6), "
     "e_us long, window_sum decimal(38,6), window_sum4 decimal(38,4), n long"
@@ -84,64 +88,59 @@ class Standing:
             self.sums = [x - y for x, y in zip(self.sums, self.inside.popleft()[1:])]
         return self.total, self.newest, *self.sums
 
+    def state(self) -> tuple:
+        return self.total, self.newest, list(self.inside)
+
 
 class CustomerPayments(StatefulProcessor):
-    """State of one customer: slices of payments, each with the standing before it."""
+    """State of one customer: slices of payments by arrival, each with the standing before it."""
 
-    def __init__(self, window_us: int, slice_us: int):
-        self._window_us, self._slice_us = window_us, slice_us
+    def __init__(self, window_us: int, slice_rows: int):
+        self._window_us, self._slice_rows = window_us, slice_rows
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         decimal.getcontext().prec = 38
-        self._newest = handle.getValueState("newest", "slice long")
-        self._slices = handle.getMapState("slices", "slice long", SLICE)
-
-    def _before(self, first: int, stored: list[int]) -> Standing:
-        """Standing at the start of slice ``first``."""
-        if first in stored:
-            return Standing(*self._slices.getValue((first,))[:3])
-        earlier = [x for x in stored if x < first]
-        if not earlier:
-            return Standing()
-        *start, paid = self._slices.getValue((earlier[-1],))
-        standing = Standing(*start)
-        for payment in paid:
-            standing.pay(*payment[3:], self._window_us)
-        return standing
+        self._newest = handle.getValueState("newest", "start long")
+        self._slices = handle.getMapState("slices", "start long", SLICE)
+
+    def _starts(self, first: int) -> list[int]:
+        """Starts of the slices that payments from ``first`` on can fall into or change."""
+        newest = self._newest.get()
+        if newest is None or first >= newest[0]:
+            return [newest[0] if newest else FIRST]
+        starts = sorted(x[0] for x in self._slices.keys())
+        return starts[max(0, bisect_right(starts, first) - 1) :]
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        arrivals: dict[int, dict] = defaultdict(dict)
-        for row in rows:
-            place = (row.arrived, row.partition, row.offset)
-            arrivals[row.arrived // self._slice_us][place] = (*place, row.us, row.amount, row.amount4)
-        first = min(arrivals)
-        newest = self._newest.get()[0] if self._newest.exists() else None
-        if newest is None:
-            stored = []
-        elif first >= newest:
-            stored = [newest]
-        else:
-            stored = sorted(x[0] for x in self._slices.keys())
-
-        standing, changed = self._before(first, stored), None
-        for number in sorted({*arrivals, *(x for x in stored if x >= first)}):
-            known = {tuple(x[:3]): tuple(x) for x in self._slices.getValue((number,))[3]} if number in stored else {}
-            fresh = arrivals.get(number, {}).keys() - known.keys()
-            if fresh and changed is None:
-                changed = min(fresh)
-            if changed is None and number >= max(arrivals):
-                break  # nothing but copies of known payments
-            paid = sorted((known | arrivals.get(number, {})).values(), key=lambda x: x[:3])
-            start = (standing.total, standing.newest, list(standing.inside))
-            for payment in paid:
-                result = standing.pay(*payment[3:], self._window_us)
-                if changed is not None and payment[:3] >= changed:
-                    yield RESULT(payment[1], payment[2], key[0], payment[3], *result)
-            self._slices.updateValue((number,), (*start, paid))
-        self._newest.update((max(first if newest is None else newest, *arrivals),))
-
-
-def customer_stream(pay: DataFrame, seconds: float = 60, slice_seconds: int = 3600) -> DataFrame:
+        places = {(x.arrived, x.partition, x.offset): (x.us, x.amount, x.amount4) for x in rows}
+        arrived = deque((*place, *places[place]) for place in sorted(places))
+        starts = self._starts(arrived[0][0])
+        standing, changed = None, None
+        for start, end in zip(starts, [*starts[1:], None]):
+            *before, known = self._slices.getValue((start,)) or (decimal.Decimal(0), None, [], [])
+            standing = standing or Standing(*before)
+            paid = {tuple(x[:3]): tuple(x[3:]) for x in known}
+            while arrived and (end is None or arrived[0][0] < end):
+                payment = arrived.popleft()
+                if payment[:3] not in paid:
+                    paid[payment[:3]] = payment[3:]
+                    changed = changed or payment[:3]
+            if changed is None and not arrived:
+                return  # nothing but copies of known payments
+            slice_start, held, before = start, [], standing.state()
+            for place, values in ((place, paid[place]) for place in sorted(paid)):
+                if len(held) >= self._slice_rows and place[0] > held[-1][0]:
+                    self._slices.updateValue((slice_start,), (*before, held))
+                    slice_start, held, before = place[0], [], standing.state()
+                held.append((*place, *values))
+                result = standing.pay(*values, self._window_us)
+                if changed and place >= changed:
+                    yield RESULT(place[1], place[2], key[0], values[0], *result)
+            self._slices.updateValue((slice_start,), (*before, held))
+        self._newest.update((slice_start,))
+
+
+def customer_stream(pay: DataFrame, seconds: float = 60, slice_rows: int = 1000) -> DataFrame:
     """Running total and trailing window of each customer's payments, one row per payment.
 
     ``pay`` are the rows of :func:`stream_payments`; copies of a message count
@@ -151,10 +150,10 @@ def customer_stream(pay: DataFrame, seconds: float = 60, slice_seconds: int = 36
     cover the payments with an effective time later than ``e_us`` less
     ``seconds``. A payment without event time counts in the total only.
 
-    Rows after a late payment are put out again, corrected. A task holds one
-    slice of ``slice_seconds`` of one customer at a time, and that customer's
-    payments of the micro-batch. Run the query with the :data:`ROCKSDB` state
+    Rows after a late payment are put out again, corrected. A task holds about
+    ``slice_rows`` stored payments of one customer at a time, and that
+    customer's payments of the micro-batch. Run the query with the :data:`ROCKSDB` state
     store.
     """
-    processor = CustomerPayments(round(seconds * MICRO), slice_seconds * MICRO)
+    processor = CustomerPayments(round(seconds * MICRO), slice_rows)
     return pay.groupBy("customer_id").transformWithState(processor, OUTPUT, "Append", "None")

@@ -1,11 +1,16 @@
 """Streams give the same rows when files land out of arrival order, with hand-worked values."""
 
+import random
+import shutil
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 
 from ordertide import schemas
 from ordertide.plans import stream_jobs
+from ordertide.streaming.stateful import CustomerPayments
 
 
 def _payment(offset, minute, second, time, amount, customer="c1"):
@@ -65,8 +70,6 @@ def test_times_before_1970_last(spark, tmp_path):
 
 
 def test_app_corrects_records(spark, tmp_path, sf001):
-    import shutil
-
     folder, root = str(tmp_path), str(tmp_path / "work")
     shutil.copyfile(f"{sf001}/schema_subjects.parquet", f"{folder}/schema_subjects.parquet")
     _land(spark, folder, 0, [NEXT])
@@ -81,3 +84,53 @@ def test_app_corrects_records(spark, tmp_path, sf001):
         (schemas.WINDOWS_TOPIC, 5.0),
         (schemas.WINDOWS_TOPIC, 15.0),
     ]
+
+
+class _State(dict):
+    """Value and map state of one customer, in memory."""
+
+    def get(self):
+        return self[()] if self else None
+
+    def update(self, value):
+        self[()] = value
+
+    def getValue(self, key):
+        return super().get(key)
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+    def getValueState(self, name, *schemas):
+        return _State()
+
+    getMapState = getValueState
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_any_order_and_any_cut_equal_brute_force(seed):
+    dice = random.Random(seed)
+    rows = [
+        Row(arrived=dice.randrange(40), partition=dice.randrange(2), offset=i, us=dice.choice([None, *range(-30, 30)]),
+            amount=Decimal(dice.randrange(9)), amount4=Decimal(i))
+        for i in range(60)
+    ]
+    customer = CustomerPayments(window_us=10, slice_rows=3)
+    customer.init(_State())
+    landed = rows + dice.sample(rows, 10)
+    dice.shuffle(landed)
+    found = {}
+    while landed:
+        size = dice.randrange(1, 20)
+        for row in customer.handleInputRows(("c1",), iter(landed[:size]), None):
+            found[row.offset] = (row.total, row.e_us, row.window_sum, row.window_sum4, row.n)
+        del landed[:size]
+
+    seen, newest = [], None
+    for row in sorted(rows, key=lambda x: (x.arrived, x.partition, x.offset)):
+        if row.us is not None:
+            newest = row.us if newest is None else max(newest, row.us)
+        seen.append((None if row.us is None else newest, row.amount, row.amount4))
+        inside = [x for x in seen if x[0] is not None and x[0] > newest - 10] if row.us is not None else []
+        window = (newest, sum(x[1] for x in inside), sum(x[2] for x in inside), len(inside)) if inside else (None,) * 4
+        assert found[row.offset] == (sum(x[1] for x in seen), *window)
