@@ -1,4 +1,4 @@
-"""Near-duplicate documents by weighted MinHash, banding and exact verification."""
+"""Near-duplicate documents by MinHash, banding and exact verification."""
 
 from __future__ import annotations
 
@@ -49,8 +49,9 @@ def _sketches(shingle_words: int):
     def rows(batch: pa.RecordBatch) -> dict:
         keys, bands, marks = [], [], []
         for text in batch.column("text").to_pylist():
-            elements, counts = np.unique(_elements(text, shingle_words), return_counts=True)
-            winners = probability_minhash(elements, 1 + np.log(counts))
+            elements = np.unique(_elements(text, shingle_words))
+            # equal weights: the registers then estimate the similarity of sets, by which texts are linked
+            winners = probability_minhash(elements, np.ones(len(elements)))
             by_band = winners.reshape(-1, BAND_ROWS)
             value = np.arange(len(by_band), dtype=np.uint64)
             for k in range(BAND_ROWS):

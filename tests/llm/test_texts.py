@@ -71,6 +71,15 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert all(row.kept == (row.doc_id == row.class_id) for row in found.values())
 
 
+def test_near_duplicates_that_repeat_a_passage_many_times(spark):
+    rows = []
+    for k in range(8):
+        words = sentence(k, 400)
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words + words[:100] * 100))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.class_id for x in found} == {k: k - k % 2 for k in range(16)}
+
+
 def test_minhash_estimates_weighted_similarity():
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     left, right = probability_minhash(elements[:250], np.ones(250), 2000), probability_minhash(elements[50:], np.ones(250), 2000)
