@@ -44,6 +44,18 @@ EXAMPLES = (
     "section 4.2.1 shows 3.14 and 2,500 items",
     "between 10-12 and 14-16 on 2025-01-31 at 10:30",
     "a total of 1 234 567 units (3) were sold",
+    "[phone 555-713-2040] [phone 555-713-2041] [phone 555-713-2042]",
+    "call [phone 555-713-2040,] [phone 555-713-2041,] [phone 555-713-2042] now",
+    "[phone 030 5557 7130] [phone 030 5557 7131] [phone 030 5557 7132]",
+    "tel [phone 030 5557 7130,] [phone 030 5557 7131,] [phone 030 5557 7132] daily",
+    "[phone 017 555 7713] [phone 017 555 7714] [phone 017 555 7715]",
+    "[phone (017) 555-7713] [phone (017) 555-7714,] [phone (017) 555-7715]",
+    "[phone 0171/5557713] [phone 0171/5557714,] [phone 0171/5557715]",
+    "[email ana(at)mail.example.org] [email bea(at)mail.example.org,] [email eva(at)mail.example.org]",
+    "[email ana(at)mail.org,] [email bea(at)mail.org] [email eva(at)mail.org]",
+    "Ana [phone 030 5557 7130] Bea [phone 030 5557 7131] Eva [phone 030 5557 7132]",
+    "[email ana (at) example.org] [email bea (at) example.org,] [email eva (at) example.org]",
+    "[card 4111 1111 1111 1111] [card 4111 1111 1111 1111,] [card 4111 1111 1111 1111]",
     "meet at (at) the corner 5 times",
 )
 
@@ -94,6 +106,8 @@ TOKEN = re.compile(r"\S+")
 ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]")
 REACH = 4
 """Tokens around one with a digit or an at-sign that the CRF sees; all others are no personal data."""
+WINDOW = 256
+"""Tokens tagged at once."""
 
 
 @functools.lru_cache(maxsize=100_000)
@@ -122,12 +136,16 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 class Crf:
-    """Linear-chain conditional random field over tags: 0 is none, then one for each kind."""
+    """Linear-chain conditional random field over tags: 0 is none, then two for each kind.
+
+    The odd one begins an item, the even one after it goes on with it, so
+    neighbouring items of one kind stay apart.
+    """
 
     def __init__(self, sequences: list[tuple[list[str], list[int]]], rounds: int = 150, rate: float = 0.3, decay: float = 0.01):
         data = [(_sequence_features(tokens), np.array(tags)) for tokens, tags in sequences]
         self.places = {x: i for i, x in enumerate(sorted({x for rows, _ in data for row in rows for x in row}))}
-        tags = len(KINDS) + 1
+        tags = 2 * len(KINDS) + 1
         self.emit, self.move = np.zeros((len(self.places), tags)), np.zeros((tags, tags))
         sums = [np.full(self.emit.shape, 1e-6), np.full(self.move.shape, 1e-6)]
         coded = [([[self.places[x] for x in row] for row in rows], gold) for rows, gold in data]
@@ -161,7 +179,7 @@ class Crf:
         if not sequences:
             return []
         sizes = np.array([len(x) for x in sequences])
-        score = np.zeros((len(sequences), sizes.max(), len(KINDS) + 1))
+        score = np.zeros((len(sequences), sizes.max(), len(self.move)))
         for k, tokens in enumerate(sequences):
             for i, row in enumerate(_sequence_features(tokens)):
                 score[k, i] = self.emit[[self.places[x] for x in row if x in self.places]].sum(axis=0)
@@ -183,14 +201,14 @@ def read_example(example: str) -> tuple[list[str], list[int]]:
     """Tokens and tags of a sentence in which [kind text] marks personal data."""
     tokens, tags = [], []
     for part in re.split(r"(\[(?:" + "|".join(KINDS) + r") (?:\[at\]|[^\]])*\])", example):
-        kind = next((k + 1 for k, name in enumerate(KINDS) if part.startswith(f"[{name} ")), 0)
-        words = (part[len(KINDS[kind - 1]) + 2 : -1] if kind else part).split()
+        kind = next((k for k, name in enumerate(KINDS) if part.startswith(f"[{name} ")), None)
+        words = (part if kind is None else part[len(KINDS[kind]) + 2 : -1]).split()
         tokens += words
-        tags += [kind] * len(words)
+        tags += [0] * len(words) if kind is None else [2 * kind + 1] + [2 * kind + 2] * (len(words) - 1)
     return tokens, tags
 
 
-def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
+def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Runs of tokens that lie within reach of a digit or an at-sign."""
     if not ANCHOR.search(text):
         return
@@ -199,8 +217,7 @@ def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
     marked = np.unique(np.searchsorted(starts, [match.start() for match in ANCHOR.finditer(text)], "right") - 1)
     breaks = np.flatnonzero(np.diff(marked) > 2 * REACH) + 1
     for run in np.split(marked, breaks):
-        for start in range(max(0, run[0] - REACH), min(len(tokens), run[-1] + REACH + 1), 256):
-            yield tokens[start : min(start + 256, run[-1] + REACH + 1)]
+        yield tokens[max(0, run[0] - REACH) : run[-1] + REACH + 1]
 
 
 def _valid(kind: int, text: str) -> bool:
@@ -212,21 +229,37 @@ def _valid(kind: int, text: str) -> bool:
     return kind == 3 and 9 <= len(digits) <= 15 and bool(re.fullmatch(r"[0-9 ()./+-]+", text)) and not text.isdigit()
 
 
+def _items(tags: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(kind, first, last) of the items that a run's tags mark."""
+    kinds = (tags + 1) // 2
+    cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) | (tags[1:] % 2 == 1)) + 1
+    for first, end in zip([0, *cuts], [*cuts, len(tags)]):
+        if kinds[first]:
+            yield int(kinds[first]) - 1, first, end - 1
+
+
 def crf_spans(texts: list[str], crf: Crf) -> list[list[tuple[int, int, int]]]:
-    """Spans that the CRF tags and that hold what their kind must hold."""
-    windows = [(k, window) for k, text in enumerate(texts) for window in _windows(text)]
-    windows.sort(key=lambda x: len(x[1]))
-    found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    """Spans that the CRF tags and that hold what their kind must hold.
+
+    Long runs are tagged in windows.
+    """
+    runs = [(k, run) for k, text in enumerate(texts) for run in _runs(text)]
+    tags = [np.zeros(len(run), np.int64) for _, run in runs]
+    windows = [(i, start, min(start + WINDOW, len(run))) for i, (_, run) in enumerate(runs) for start in range(0, len(run), WINDOW)]
+    windows.sort(key=lambda x: x[2] - x[1])
     for first in range(0, len(windows), 512):
         part = windows[first : first + 512]
-        for (k, window), tags in zip(part, crf.decode([[texts[k][a:b] for a, b in window] for k, window in part])):
-            for run in np.split(np.arange(len(tags)), np.flatnonzero(np.diff(tags)) + 1):
-                if kind := int(tags[run[0]]):
-                    start, end = window[run[0]][0], window[run[-1]][1]
-                    piece = texts[k][start:end].rstrip(".,;:!?|$%&*#")
-                    if _valid(kind - 1, piece):
-                        found[k].append((kind - 1, start, start + len(piece)))
-    return found
+        shown = [(runs[i], start, end) for i, start, end in part]
+        for (i, start, end), found in zip(part, crf.decode([[texts[k][a:b] for a, b in run[low:high]] for (k, run), low, high in shown])):
+            tags[i][start:end] = found
+    spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    for (k, run), marks in zip(runs, tags):
+        for kind, first, last in _items(marks):
+            start = run[first][0]
+            piece = texts[k][start : run[last][1]].rstrip(".,;:!?|$%&*#")
+            if _valid(kind, piece):
+                spans[k].append((kind, start, start + len(piece)))
+    return spans
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

@@ -182,6 +182,21 @@ def test_crf_finds_numbers_that_patterns_miss():
     assert crf_spans(["please call 555-713-9999 today", "chapter 12 of 30"], crf) == [[(3, 12, 24)], []]
 
 
+def test_crf_keeps_neighbouring_items_apart():
+    crf = Crf([read_example(x) for x in EXAMPLES])
+    # made-up contacts
+    lists = [
+        ["555-713-2040", "555-713-2041"],
+        ["030 5557 7130", "030 5557 7131", "030 5557 7132"],
+        ["(017) 555-7713", "(017) 555-7714"],
+        ["ana(at)web.org", "bob(at)web.org", "eva(at)web.org"],
+    ]
+    for items in lists:
+        for between in ("\n", ", "):
+            text = between.join(items)
+            assert [text[start:end] for _, start, end in crf_spans([text], crf)[0]] == items
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     assert fold(list("abbbcdcdx")) == ("a", ("b",), ("c", "d"), "x")
     one, two = from_expression("(h) (p)+ (f)"), from_expression("(h) (ad) (p)")
