@@ -106,8 +106,8 @@ TOKEN = re.compile(r"\S+")
 ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]")
 REACH = 4
 """Tokens around one with a digit or an at-sign that the CRF sees; all others are no personal data."""
-WINDOW = 256
-"""Tokens tagged at once."""
+WINDOW, OVERLAP = 224, 24
+"""Tokens tagged at once, and those shown on either side of them; an item has at most 19."""
 
 
 @functools.lru_cache(maxsize=100_000)
@@ -241,7 +241,8 @@ def _items(tags: np.ndarray) -> Iterator[tuple[int, int, int]]:
 def crf_spans(texts: list[str], crf: Crf) -> list[list[tuple[int, int, int]]]:
     """Spans that the CRF tags and that hold what their kind must hold.
 
-    Long runs are tagged in windows.
+    Long runs are tagged in windows. These overlap by more than the longest
+    item, and each token has its tag from the window that shows both its sides.
     """
     runs = [(k, run) for k, text in enumerate(texts) for run in _runs(text)]
     tags = [np.zeros(len(run), np.int64) for _, run in runs]
@@ -249,9 +250,10 @@ def crf_spans(texts: list[str], crf: Crf) -> list[list[tuple[int, int, int]]]:
     windows.sort(key=lambda x: x[2] - x[1])
     for first in range(0, len(windows), 512):
         part = windows[first : first + 512]
-        shown = [(runs[i], start, end) for i, start, end in part]
+        shown = [(runs[i], max(0, start - OVERLAP), end + OVERLAP) for i, start, end in part]
         for (i, start, end), found in zip(part, crf.decode([[texts[k][a:b] for a, b in run[low:high]] for (k, run), low, high in shown])):
-            tags[i][start:end] = found
+            skip = min(start, OVERLAP)
+            tags[i][start:end] = found[skip : skip + end - start]
     spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     for (k, run), marks in zip(runs, tags):
         for kind, first, last in _items(marks):

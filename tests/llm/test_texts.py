@@ -197,6 +197,15 @@ def test_crf_keeps_neighbouring_items_apart():
             assert [text[start:end] for _, start, end in crf_spans([text], crf)[0]] == items
 
 
+def test_crf_finds_every_number_of_a_long_text():
+    crf = Crf([read_example(x) for x in EXAMPLES])
+    # made-up numbers of three tokens, more than are tagged at once
+    numbers = [f"030 5557 {k}" for k in range(7000, 7900)]
+    for line in ("call %s daily", "%s"):
+        text = "\n".join(line % x for x in numbers)
+        assert [text[start:end] for _, start, end in crf_spans([text], crf)[0]] == numbers
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     assert fold(list("abbbcdcdx")) == ("a", ("b",), ("c", "d"), "x")
     one, two = from_expression("(h) (p)+ (f)"), from_expression("(h) (ad) (p)")
