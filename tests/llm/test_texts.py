@@ -227,6 +227,24 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert found[3] == found[4] == ""
 
 
+def articles(spark, pages):
+    rows = [(k, f"http://{host}/{k}", page) for k, (host, page) in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [x.text for x in sorted(found, key=lambda x: x.page_id)]
+
+
+def test_main_text_leaves_out_what_all_pages_of_a_host_say(spark):
+    bodies = [" ".join(sentence(k, 30)) for k in range(6)]
+    page = "<body><div class=content><p>%s</p><p>Get our letter every week</p><p>%s</p><div>Buy one, get two</div></div></body>"
+    pages = [("a.org", page % (f"Title {k}", body)) for k, body in enumerate(bodies)]
+    # versions of one article share most of their text
+    versions = [("b.org", f"<p>{bodies[0]}<p>{bodies[1]}<p>Version {k}") for k in range(3)]
+    assert articles(spark, [*pages, *versions]) == [
+        *(f"Title {k}\n{body}" for k, body in enumerate(bodies)),
+        *(f"{bodies[0]}\n{bodies[1]}\nVersion {k}" for k in range(3)),
+    ]
+
+
 def arc_file(version: int, pages: list[bytes]) -> bytes:
     names = "URL IP-address Archive-date Content-type Archive-length"
     middle = ""
