@@ -245,6 +245,16 @@ def test_main_text_leaves_out_what_all_pages_of_a_host_say(spark):
     ]
 
 
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    body = " ".join(sentence(1, 200))
+    menu = "<div><a href=/>Home</a></div><ul><li><a href=/b>News</a></ul>"
+    post = f"<body>{menu}<div class=post><h1><a href=/1>Title</a></h1><p>Lead</p><div><p>{body}</p></div></div></body>"
+    two = f"<body><article class=lead><p>First</article><article class=more><p>{body}</article><div>Last words</div></body>"
+    index = f"<body><ul>{f'<li><a href=/x>{body}</a>' * 9}</ul></body>"
+    found = articles(spark, [("a.org", post), ("b.org", two), ("a.org", index)])
+    assert found[:2] == [f"Title\nLead\n{body}", f"First\n{body}\nLast words"]
+
+
 def arc_file(version: int, pages: list[bytes]) -> bytes:
     names = "URL IP-address Archive-date Content-type Archive-length"
     middle = ""
