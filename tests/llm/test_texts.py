@@ -255,6 +255,19 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
     assert found[:2] == [f"Title\nLead\n{body}", f"First\n{body}\nLast words"]
 
 
+def test_names_alone_do_not_drop_an_article(spark):
+    body = " ".join(sentence(1, 60))
+    side = "<div class=sidebar>More</div><div id=comments><article class=comment>Nice!</article></div>"
+    pages = [
+        f"<div id=content class=with-sidebar><article><p>{body}</article>{side}</div>",
+        f"<div class='post social-science'><p>{body}</p>{side}</div>",
+        f"<section id=search-engines><h1>Title</h1><p>{body}</p></section>{side}",
+        f"<article class='post social-science'><p>{body}</article>{side}",
+    ]
+    found = articles(spark, [(f"{k}.org", f"<body>{page}</body>") for k, page in enumerate(pages)])
+    assert found == [body, body, f"Title\n{body}", body]
+
+
 def arc_file(version: int, pages: list[bytes]) -> bytes:
     names = "URL IP-address Archive-date Content-type Archive-length"
     middle = ""
