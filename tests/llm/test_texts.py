@@ -268,6 +268,12 @@ def test_names_alone_do_not_drop_an_article(spark):
     assert found == [body, body, f"Title\n{body}", body]
 
 
+def test_asides_below_many_open_elements_are_left_out(spark):
+    body = " ".join(sentence(1, 60))
+    page = f"<body>{'<div>' * 80}<nav>Home</nav><p>{body}</p><div class=ad>Buy</div><div id=comments><p>Nice!</p></div><p>End"
+    assert articles(spark, [("a.org", page)]) == [f"{body}\nEnd"]
+
+
 def arc_file(version: int, pages: list[bytes]) -> bytes:
     names = "URL IP-address Archive-date Content-type Archive-length"
     middle = ""
