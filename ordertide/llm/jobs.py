@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of tables: each takes (spark, folder) and returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url,
-html), ``labels`` (doc_id, quality) and ``benchmark`` (item_id, text).
+html), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from ordertide.llm.bpe import encode_texts
 from ordertide.llm.exact_duplicates import exact_duplicates
 from ordertide.llm.languages import learn_languages, predict_languages
 from ordertide.llm.leaks import benchmark_leaks
+from ordertide.llm.lexical_search import index_documents, search
 from ordertide.llm.near_duplicates import near_duplicates
 from ordertide.llm.page_text import extract_main_text
 from ordertide.llm.personal_data import personal_data
 from ordertide.llm.quality import learn_quality, quality_score
 from ordertide.llm.sharding import shuffle_into_shards
+from ordertide.llm.vector_neighbours import near_duplicate_vectors
 from ordertide.session import table_path
 
 
@@ -110,3 +113,14 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Emails, IP addresses, cards and phone numbers in each document."""
     found = personal_data(table(spark, folder, "documents"))
     return found.withColumn("base_sha256", F.sha2(F.col("base_spans").cast("binary"), 256)).drop("base_spans")
+
+
+def documents_like_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    documents = table(spark, folder, "documents")
+    return search(documents, index_documents(documents), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors each vector is close to, and which one stays of those that are linked."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))

@@ -56,9 +56,8 @@ def token_spans(text: str, symbols: bool = False) -> tuple[np.ndarray, np.ndarra
     return codes, edges[:-1][taken], edges[1:][taken]
 
 
-def token_hashes(text: str, symbols: bool = False) -> np.ndarray:
-    """One hash for each word of ``text`` (letters, digits, underscore; case ignored), in order."""
-    codes, starts, ends = token_spans(text, symbols)
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of ``codes``; stretches with equal codes have equal hashes."""
     if not len(starts):
         return np.empty(0, np.uint64)
     up, down = _powers(max(1 << 17, 1 << (len(codes) - 1).bit_length()))
@@ -67,6 +66,11 @@ def token_hashes(text: str, symbols: bool = False) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def token_hashes(text: str, symbols: bool = False) -> np.ndarray:
+    """One hash for each word of ``text`` (letters, digits, underscore; case ignored), in order."""
+    return span_hashes(*token_spans(text, symbols))
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all runs of ``width`` words; of the whole text if it has fewer words."""
     if not len(words):
