@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import schemas
-from ordertide.functions import parse_time
-from ordertide.operators import envelope, messages, reliability, rollups, state, windows
+from ordertide.functions import iso_text, parse_time
+from ordertide.operators import corrections, envelope, messages, purchases, reliability, rollups, state, windows
 from ordertide.session import work_dir
-from ordertide.sources.avro import encode_or_keep, encode_records
+from ordertide.sources.avro import encode_or_keep, encode_records, load_catalogue
 from ordertide.sources.tables import read_table
 from ordertide.sources.topics import write_topic
 
@@ -149,3 +149,30 @@ def stream_window_drift(spark: SparkSession, base: str, seconds: float = 60) ->
 def customer_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
     """Per customer: active span, orders, payments, paid total and cancellation share."""
     return rollups.customer_lifetime(_events(spark, base))
+
+
+def order_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
+    """What became of the orders created each day, and how soon they were paid."""
+    return purchases.funnel_daily(_events(spark, base))
+
+
+def correct_customer_totals(spark: SparkSession, base: str, path: str | None = None, clock: str = DEFAULT_CLOCK) -> DataFrame:
+    """Totals that held a redelivered payment more than once, published again.
+
+    Each corrected customer gets one CustomerTotal message in the topic folder
+    ``path``, keyed by customer and stamped with ``clock``; it replaces the
+    total published before. Returns the corrections.
+    """
+    path = path or work_dir(spark, schemas.TOTALS_TOPIC)
+    subject, catalogue = f"{schemas.TOTALS_TOPIC}-value", load_catalogue(spark, base)
+    fixed = corrections.corrected_totals(_events(spark, base))
+    records = fixed.withColumns(
+        {
+            "customerId": F.col("customer_id"),
+            "totalAmount": F.col("corrected_total"),
+            "timestamp": iso_text(F.lit(clock).cast("timestamp_ntz")),
+        }
+    )
+    framed = encode_records(records, catalogue.texts[subject], catalogue.schema_id(subject))
+    write_topic(framed.select(*fixed.columns, "value"), path, F.col("customer_id"), order=["customer_id"])
+    return spark.read.parquet(path).select(*fixed.columns)
