@@ -6,6 +6,7 @@
     python -m ordertide.cli consumer   --tables DIR --root DIR --group NAME
     python -m ordertide.cli retry-consumer --tables DIR --root DIR [--attempts 3 --backoff 1]
     python -m ordertide.cli loader     --tables DIR --root DIR [--batch-size 50 --jdbc-url URL]
+    python -m ordertide.cli rebuild    --tables DIR --root DIR
     python -m ordertide.cli job NAME   --tables DIR --out DIR
 
 ``--tables`` is the folder the input tables land in (``order_events``,
@@ -27,6 +28,7 @@ from ordertide.sources.avro import load_catalogue
 from ordertide.sources.tables import stream_table
 from ordertide.sources.topics import read_topics, stream_topic_messages
 from ordertide.streaming import apps, consumers
+from ordertide.streaming.analytics import rebuild_analytics
 
 
 def _session(app: str) -> SparkSession:
@@ -74,6 +76,9 @@ def main(argv: list[str] | None = None) -> None:
     ld.add_argument("--batch-size", type=int, default=50)
     ld.add_argument("--jdbc-url", default=None)
     ld.add_argument("--table", default="orders_raw_events")
+    rb = sub.add_parser("rebuild", help="take the change log through all topics into the analytics tables")
+    rb.add_argument("--tables", required=True)
+    rb.add_argument("--root", required=True)
     jb = sub.add_parser("job", help="run one batch job and store its result")
     jb.add_argument("name")
     jb.add_argument("--tables", required=True)
@@ -106,10 +111,13 @@ def main(argv: list[str] | None = None) -> None:
         q = consumers.run_batch_loader(_events(spark, args), args.root, args.batch_size, args.jdbc_url, args.table,
                                        group=args.group, available_now=live)
         _wait(q, not live)
+    elif args.cmd == "rebuild":
+        changes = stream_table(spark, args.tables, "order_changes").dropDuplicates(["seq"])
+        rebuild_analytics(changes, args.root, load_catalogue(spark, args.tables))
     elif args.cmd == "job":
-        from ordertide.plans import change_jobs, event_jobs, storage_jobs, store_jobs, stream_jobs, topic_jobs
+        from ordertide.plans import analytics_jobs, change_jobs, event_jobs, storage_jobs, store_jobs, stream_jobs, topic_jobs
 
-        for mod in (event_jobs, store_jobs, change_jobs, storage_jobs, topic_jobs, stream_jobs):
+        for mod in (event_jobs, store_jobs, change_jobs, storage_jobs, topic_jobs, stream_jobs, analytics_jobs):
             fn = getattr(mod, args.name, None)
             if callable(fn) and not args.name.startswith("_"):
                 fn(spark, args.tables).write.mode("errorifexists").parquet(args.out)

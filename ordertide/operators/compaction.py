@@ -25,7 +25,7 @@ def keep_latest(df: DataFrame, keys: list[str], version: list[str], values: list
 def sum_by_key(df: DataFrame, keys: list[str], measures: list[str], first_of: list[str], arrival: list[str]) -> DataFrame:
     """One row per ``keys`` with ``measures`` summed and ``first_of`` columns taken
     from the earliest row by ``arrival``; keys whose measures sum to 0 are removed."""
-    first = F.min(F.struct(*arrival, *first_of)).alias("_first")
+    first = F.min(F.struct(*arrival, *[c for c in first_of if c not in arrival])).alias("_first")
     agg = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures], first)
     nonzero = None
     for m in measures:

@@ -120,7 +120,7 @@ def flatten_windows(dec: DataFrame, clock: Column | None = None) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("_broker_ts"),
         F.col("rec.customer_id").alias("customerId"),
         F.col("rec.window").alias("window"),
-        F.col("rec.count").cast("bigint").alias("count"),
+        F.col("rec.count").try_cast("bigint").alias("count"),
         parse_time("rec.timestamp", millis=True).alias("timestamp"),
         _clock_seconds(clock).alias("_processed_at"),
     )
@@ -157,15 +157,16 @@ def load_outcome(dec: DataFrame, routes: dict = schemas.TOPIC_TABLES, carry: tup
     pa_bad = (F.col("topic") == schemas.TRANSFORMED_TOPIC) & (
         rec("processed_at").isNull() | parse_time(rec("processed_at")).isNull()
     )
-    neg = (F.col("topic") == schemas.WINDOWS_TOPIC) & (F.coalesce(rec("count").cast("bigint"), F.lit(0)) < 0)
+    counted = F.coalesce(rec("count").try_cast("bigint"), F.lit(-1))
+    neg = (F.col("topic") == schemas.WINDOWS_TOPIC) & rec("count").isNotNull() & (counted < 0)
     joined = dec.select(
-        "topic", "partition", "offset", *carry, "error", "rec", ts_bad.alias("_ts_bad"), pa_bad.alias("_pa_bad"), neg.alias("_neg")
+        "topic", "partition", "offset", *carry, "error", ts_bad.alias("_ts_bad"), pa_bad.alias("_pa_bad"), neg.alias("_neg")
     )
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("_ts_bad"), F.lit("timestamp is not an ISO date-time"))
         .when(F.col("_pa_bad"), F.lit("processedAt is not an ISO date-time"))
-        .when(F.col("_neg"), F.lit("negative window count"))
+        .when(F.col("_neg"), F.lit("window count is negative or no number"))
     )
     target = F.when(error.isNull(), _route_target(routes)).otherwise(F.lit("dead_letter"))
     return joined.select("topic", "partition", "offset", *carry, target.alias("target"), error.alias("error"))

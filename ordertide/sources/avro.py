@@ -339,14 +339,19 @@ class Catalogue:
         return {sid: lv for sid, lv in self.subjects.values()}
 
     def output_fields(self) -> list[StructField]:
-        """Union of the decoded columns over all schemas (snake_case, typed)."""
+        """Union of the decoded columns over all schemas (snake_case, typed).
+
+        A field that is an int in one schema and a double in another is a double.
+        """
         seen: dict = {}
         for _, lv in self.subjects.values():
             for leaf in lv:
                 name = column_name(leaf.path)
                 t = _SPARK_TYPES[leaf.kind]
                 if name in seen and seen[name] != t:
-                    raise ValueError(f"column {name} has two types in the catalogue")
+                    if {type(seen[name]), type(t)} != {IntegerType, DoubleType}:
+                        raise ValueError(f"column {name} has two types in the catalogue")
+                    t = DoubleType()
                 seen[name] = t
         return [StructField(n, t) for n, t in seen.items()]
 

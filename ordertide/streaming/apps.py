@@ -67,7 +67,9 @@ def run_stream_app(
     events, which also sets messages it cannot handle aside in
     ``<root>/invalid`` with the reason, and a stateful one (running total and
     trailing window per customer).  A payment that lands late makes the
-    customer's later records go out again, corrected.  Output topics go to ``<root>/<topic>``; a summary of every
+    customer's later records go out again, corrected.  Records with a value that
+    their schema cannot hold, such as a sum beyond an int, are set aside in
+    ``<root>/unpublished_<topic>``.  Output topics go to ``<root>/<topic>``; a summary of every
     emitted record goes to ``<root>/records_transformed`` and
     ``<root>/records_state``.
     """
@@ -139,7 +141,9 @@ def run_stream_app(
                 iso_text(from_epoch_micros("e_us")).alias("timestamp"),
             )
             for df, sch, sid, topic in ((totals, c_schema, c_id, schemas.TOTALS_TOPIC), (windows, w_schema, w_id, schemas.WINDOWS_TOPIC)):
-                framed = _topic_rows(encode_records(df, sch, sid), "customerId", partitions)
+                encoded = encode_records(df, sch, sid)
+                write_batch(encoded.filter(F.col("value").isNull()).drop("value"), f"{root}/unpublished_{topic}", batch_id)
+                framed = _topic_rows(encoded.filter(F.col("value").isNotNull()), "customerId", partitions)
                 _write_topic_batch(
                     framed.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
                     f"{root}/{topic}", batch_id,
@@ -205,7 +209,7 @@ def run_sink(
                 "order_windows": loading.flatten_windows(dec, now),
             }
             for table, df in flats.items():
-                df = df.drop("_broker_ts").withColumn("month", month_key(F.col("timestamp")))
+                df = df.withColumn("month", month_key(F.col("timestamp")))
                 write_batch(df, f"{root}/tables/{table}", batch_id, ["month"])
             failed = outcome.filter(F.col("error").isNotNull())
             letters = failed.select(
