@@ -72,6 +72,13 @@ def _slices(counts: list[tuple[np.ndarray, np.ndarray]], width: int) -> bytes:
     return np.packbits(bits, axis=1).tobytes()
 
 
+def _parts(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, so that a task holds little beside its batch."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [(name, pa.list_(pa.int64())) for name in ("doc_ids", "lengths")]
@@ -79,7 +86,7 @@ def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         + [(name, pa.list_(pa.int64())) for name in ("words", "word_docs")]
         + [("texts", pa.int64()), ("length", pa.int64())]
     )
-    for batch in batches:
+    for batch in _parts(batches, 2000):
         ids, counts = batch.column("doc_id").to_pylist(), list(word_counts(batch.column("text").to_pylist()))
         sizes = [int(np.searchsorted(LEVELS, times, "right").sum()) for _, times in counts]
         rows, block = [], []
@@ -195,7 +202,7 @@ def _highest_bounds(items: Items, best: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.zeros((items.count, 0), np.int64)
         ids = bounds
-        for batch in batches:
+        for batch in _parts(batches, 1):
             for row in batch.to_pylist():
                 new = items.bounds(np.array(row["lengths"]), row["width"], row["slices"])
                 bounds = np.concatenate([bounds, new], axis=1)
@@ -212,7 +219,7 @@ def _reaching(items: Items, least: np.ndarray):
     """Each document whose bound reaches what an item's results need, with those items."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, 1):
             for row in batch.to_pylist():
                 reach = items.bounds(np.array(row["lengths"]), row["width"], row["slices"]) >= least[:, None]
                 docs = np.flatnonzero(reach.any(axis=0))
@@ -225,7 +232,7 @@ def _reaching(items: Items, least: np.ndarray):
 
 def _exact(items: Items):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, 500):
             ids, texts, items_of = (batch.column(name).to_pylist() for name in ("doc_id", "text", "items"))
             for doc_id, counts, wanted in zip(ids, word_counts(texts), items_of):
                 scores = items.scores(*counts)[wanted]
