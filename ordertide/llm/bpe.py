@@ -130,13 +130,17 @@ class WordCoder:
         known = self._known
         out = []
         if "<|" not in text and "Σ" not in text and "İ" not in text and unicodedata.is_normalized("NFC", text):
-            text = text.lower()  # words that differ in case only are then remembered once
+            low = text.lower()
+            # some letters join the mark after them in lower case only; the file's rules compose before they lower
+            if unicodedata.is_normalized("NFC", low):
+                text = low  # words that differ in case only are then remembered once
         for run in text.replace("\n", " ").split(" "):
             ids = known.get(run)
             if ids is None:
-                # a word never reaches into the marks after it, so both are remembered apart
+                # a word never reaches into the marks after it, so both are remembered apart;
+                # not so if the rules turn its last letter into a letter and an accent
                 word = run.rstrip(MARKS)
-                if word and word != run and word[-1].isalpha():
+                if word and word != run and word[-1].lower().isalpha() and unicodedata.is_normalized("NFC", word[-1]):
                     ids = self._encode_known(word) + self._encode_known(run[len(word) :])
                 else:
                     ids = self._encode_known(run)

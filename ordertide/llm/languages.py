@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ordertide.llm.frames import map_texts
 
@@ -17,6 +17,11 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GROUP = 5
 
 
+def _letters(word: str) -> list[str]:
+    """Runs of letters in a word, which may also hold signs such as ½ or ²."""
+    return [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies of words and letter groups, a row each and a column per language."""
@@ -28,7 +33,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """Known words count by their own frequency, others by the longest letter groups that are known."""
-        words = Counter(WORD.findall(text.lower()))
+        words = Counter(word for found in WORD.findall(text.lower()) for word in _letters(found))
         if not words or not self.languages:
             return "und", 0.0
         rows, weights = [], []
@@ -64,7 +69,7 @@ def learn_languages(documents: DataFrame, texts_per_language: int = 2000, words_
 
     The model is fitted on about ``texts_per_language`` whole texts of each
     language, picked by the hash of the text, and keeps the ``words_kept``
-    most frequent words, so its size does not grow with the table.
+    most frequent words of each, so its size does not grow with the table.
     """
     rows = documents.select("lang", "text").dropna()
     sizes = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
@@ -73,9 +78,10 @@ def learn_languages(documents: DataFrame, texts_per_language: int = 2000, words_
     for lang, size in sizes.items():
         picked = picked | ((F.col("lang") == lang) & (share < math.ceil(1e6 * texts_per_language / size)))
     words = rows.filter(picked).select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    top = words.filter("word <> '' and length(word) <= 64").groupBy("lang", "word").count()
+    top = words.filter("word <> ''").groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts, groups = defaultdict(Counter), defaultdict(Counter)
-    for lang, word, count in top.orderBy(F.desc("count"), "lang", "word").limit(words_kept).collect():
+    for lang, word, count in top.withColumn("place", place).filter(F.col("place") <= words_kept).drop("place").collect():
         counts[lang][word] = count
         marked = f"^{word}$"
         for size in range(1, LONGEST_GROUP + 1):

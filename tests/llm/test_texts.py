@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordertide.llm.archives import arc_records, from_arc, mark_revisits, read_warc, write_warc
-from ordertide.llm.bpe import encode_texts
+from ordertide.llm.bpe import WordCoder, encode_texts
 from ordertide.llm.exact_duplicates import CuckooIndex, exact_duplicates
 from ordertide.llm.languages import learn_languages, predict_languages
 from ordertide.llm.leaks import benchmark_leaks
@@ -132,6 +133,30 @@ def test_tokens_are_those_of_the_tokenizers_library(spark):
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_of_odd_letters_equal_the_library():
+    """Letters with accents that join or part when they change case, and random text of all scripts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        coder, known = WordCoder(file.read()), Tokenizer.from_file(path)
+    draw = random.Random(3)
+    pools = [range(32, 127), range(0x300, 0x370), range(0xA0, 0x250), range(0x370, 0x530), range(0x900, 0xE00), map(ord, "İΣJHTWΩ.%! ")]
+    pools = [[chr(c) for c in pool if unicodedata.category(chr(c)) != "Cn"] for pool in pools]
+    texts = ["J\u030cazz", "H\u0331at", "T\u0308est", "W\u030a", "\u03a9\u0342", "\u0130%", "\u0a59!", "\u0391\u03a3."]
+    texts += ["".join(draw.choice(draw.choice(pools)) for _ in range(draw.randint(1, 12))) for _ in range(20_000)]
+    wanted = known.encode_batch(texts, add_special_tokens=False)
+    assert [text for text, x in zip(texts, wanted) if np.frombuffer(coder.encode(text), "<u4").tolist() != x.ids] == []
+
+
+def test_every_language_keeps_its_words(spark):
+    """Made-up languages: one with long texts must not push out the words of one with short texts."""
+    rows = [(k, " ".join(sentence(k, 200)), "long") for k in range(30)] + [(100 + k, "qua" * 30 + " qui", "short") for k in range(5)]
+    df = spark.createDataFrame([*rows, (900, "\u00bd + \u00b2", None)], "doc_id long, text string, lang string")
+    model = learn_languages(df, words_kept=10)
+    assert {"qua" * 30, "qui"} <= set(model.words)
+    found = {x.doc_id: (x.lang_pred, x.score) for x in predict_languages(df, model).collect()}
+    assert all(found[doc_id][0] == lang for doc_id, _, lang in rows) and found[900] == ("und", 0.0)
+
+
 def test_languages_of_held_out_texts(spark):
     endings = {"aa": "os", "bb": "ung"}
     rows = [(k, " ".join(w + endings[lang] for w in sentence(k, 40)), lang) for k, lang in enumerate(["aa", "bb"] * 40)]
