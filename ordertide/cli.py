@@ -23,7 +23,6 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ordertide import schemas
-from ordertide.operators.messages import EVENT_POSITION, TOPIC_POSITION
 from ordertide.sources.avro import load_catalogue
 from ordertide.sources.tables import stream_table
 from ordertide.sources.topics import read_topics, stream_topic_messages
@@ -44,7 +43,7 @@ def _wait(queries, continuous: bool) -> None:
 
 
 def _events(spark, args):
-    return stream_table(spark, args.tables, args.input_table, args.max_files).dropDuplicates(list(EVENT_POSITION))
+    return stream_table(spark, args.tables, args.input_table, args.max_files)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -89,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
     live = not getattr(args, "continuous", False)
 
     if args.cmd == "producer":
-        changes = stream_table(spark, args.tables, args.input_table, args.max_files).dropDuplicates(["seq"])
+        changes = stream_table(spark, args.tables, args.input_table, args.max_files)
         _wait(apps.run_producer(changes, args.root, load_catalogue(spark, args.tables), available_now=live, group=args.group), not live)
     elif args.cmd == "stream-app":
         qs = apps.run_stream_app(_events(spark, args), args.root, load_catalogue(spark, args.tables), args.window_seconds,
@@ -97,7 +96,7 @@ def main(argv: list[str] | None = None) -> None:
         _wait(qs, not live)
     elif args.cmd == "sink":
         topics = [t for t in args.topics.split(",") if t]
-        msgs = read_topics(stream_topic_messages(spark, args.tables, args.max_files), topics).dropDuplicates(list(TOPIC_POSITION))
+        msgs = read_topics(stream_topic_messages(spark, args.tables, args.max_files), topics)
         _wait(apps.run_sink(msgs, args.root, load_catalogue(spark, args.tables), topics, available_now=live, group=args.group), not live)
     elif args.cmd == "consumer":
         _wait(consumers.run_log_consumer(_events(spark, args), args.root, args.group, available_now=live), not live)
@@ -112,7 +111,7 @@ def main(argv: list[str] | None = None) -> None:
                                        group=args.group, available_now=live)
         _wait(q, not live)
     elif args.cmd == "rebuild":
-        changes = stream_table(spark, args.tables, "order_changes").dropDuplicates(["seq"])
+        changes = stream_table(spark, args.tables, "order_changes")
         rebuild_analytics(changes, args.root, load_catalogue(spark, args.tables))
     elif args.cmd == "job":
         from ordertide.plans import analytics_jobs, change_jobs, event_jobs, storage_jobs, store_jobs, stream_jobs, topic_jobs

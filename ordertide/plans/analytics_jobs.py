@@ -30,7 +30,7 @@ def rebuild_analytics_from_changes(
 ) -> DataFrame:
     """All analytics tables from the shop's change log: per table and customer, stored rows and their sum."""
     root = root or work_dir(spark, "rebuild_analytics")
-    changes = stream_table(spark, base, "order_changes", max_files).dropDuplicates(["seq"])
+    changes = stream_table(spark, base, "order_changes", max_files)
     rebuild_analytics(changes, root, load_catalogue(spark, base), _clock(clock), max_files)
 
     def summary(name: str, rows: DataFrame, customer: str, measure: str) -> DataFrame:

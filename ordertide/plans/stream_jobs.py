@@ -31,15 +31,15 @@ DEFAULT_GROUPS = ("orders-log-a", "orders-log-b")
 
 
 def _events_stream(spark: SparkSession, base: str, max_files: int | None) -> DataFrame:
-    """The input topic as a stream, each message once (copies dropped by position)."""
-    return stream_table(spark, base, "order_events", max_files).dropDuplicates(list(EVENT_POSITION))
+    """The input topic as a stream, copies of messages included."""
+    return stream_table(spark, base, "order_events", max_files)
 
 
 def read_order_topic(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """The input topic read as a stream from the earliest message; every
     message exactly once across stops and restarts."""
     root = root or work_dir(spark, "read_order_topic")
-    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", folder_sink(f"{root}/out"))
+    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", folder_sink(f"{root}/out"), position=EVENT_POSITION)
     cols = [f.name for f in schemas.ORDER_EVENTS.fields]
     return spark.read.parquet(f"{root}/out").select(*cols)
 
@@ -48,7 +48,7 @@ def read_output_topics(spark: SparkSession, base: str, root: str | None = None,
     """The three stream-app output topics as one stream tagged by topic."""
     root = root or work_dir(spark, "read_output_topics")
     src = read_topics(stream_topic_messages(spark, base, max_files), list(schemas.TOPIC_TABLES))
-    run(src.dropDuplicates(list(TOPIC_POSITION)), f"{root}/checkpoint", folder_sink(f"{root}/out"))
+    run(src, f"{root}/checkpoint", folder_sink(f"{root}/out"), position=TOPIC_POSITION)
     return spark.read.parquet(f"{root}/out").drop("batch_id")
 
 
@@ -97,31 +97,30 @@ def trailing_count_stream(spark: SparkSession, base: str, root: str | None = Non
 
 
 def customer_totals_stream(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Paid totals per customer kept current; each batch emits updated customers."""
+    """Paid totals per customer kept current; each batch stores sums of the customers in it."""
     root = root or work_dir(spark, "customer_totals_stream")
-    upd = maintain.customer_totals_updates(_events_stream(spark, base, max_files))
-    run(upd, f"{root}/checkpoint", folder_sink(f"{root}/out"), output_mode="update")
-    return maintain.read_customer_totals(spark, f"{root}/out")
+    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.customer_totals_batch(f"{root}/partials"), position=EVENT_POSITION)
+    return maintain.read_customer_totals(spark, f"{root}/partials")
 
 
 def maintain_status_daily(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily status rollup kept current from stored per-batch partials."""
     root = root or work_dir(spark, "maintain_status_daily")
-    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.status_daily_batch(f"{root}/partials"))
+    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.status_daily_batch(f"{root}/partials"), position=EVENT_POSITION)
     return maintain.read_status_daily(spark, f"{root}/partials")
 
 
 def maintain_customer_daily(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily customer rollup kept current from stored per-batch partials."""
     root = root or work_dir(spark, "maintain_customer_daily")
-    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.customer_daily_batch(f"{root}/partials"))
+    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.customer_daily_batch(f"{root}/partials"), position=EVENT_POSITION)
     return maintain.read_customer_daily(spark, f"{root}/partials")
 
 
 def maintain_order_state(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Current row per order kept up to date from the stream, last write winning."""
     root = root or work_dir(spark, "maintain_order_state")
-    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.order_state_batch(f"{root}/partials"))
+    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.order_state_batch(f"{root}/partials"), position=EVENT_POSITION)
     return maintain.read_order_state(spark, f"{root}/partials")
 
 
@@ -198,7 +197,7 @@ def load_analytics_tables(
     """The sink: every output-topic message loaded into its table or dead-lettered."""
     root = root or work_dir(spark, "load_analytics_tables")
     cat = load_catalogue(spark, base)
-    msgs = stream_topic_messages(spark, base, max_files).dropDuplicates(list(TOPIC_POSITION))
+    msgs = stream_topic_messages(spark, base, max_files)
     apps.run_sink(msgs, root, cat, clock=F.lit(clock).cast("timestamp_ntz"))
     return spark.read.parquet(f"{root}/outcomes").drop("batch_id")
 
@@ -207,6 +206,6 @@ def publish_order_events(spark: SparkSession, base: str, root: str | None = None
     """The producer: every change enveloped, validated and published keyed by order."""
     root = root or work_dir(spark, "publish_order_events")
     cat = load_catalogue(spark, base)
-    changes = stream_table(spark, base, "order_changes", max_files).dropDuplicates(["seq"])
+    changes = stream_table(spark, base, "order_changes", max_files)
     apps.run_producer(changes, root, cat)
     return spark.read.parquet(f"{root}/published").drop("batch_id")

@@ -148,7 +148,7 @@ def drop_malformed_messages(spark: SparkSession, base: str, root: str | None = N
     """Messages that decode, unchanged, read as a stream; every micro-batch
     records how many it skipped (``<root>/skipped``)."""
     root = root or work_dir(spark, "drop_malformed_messages")
-    msgs = stream_topic_messages(spark, base, max_files).dropDuplicates(list(TOPIC_POSITION))
+    msgs = stream_topic_messages(spark, base, max_files)
     consumers.run_malformed_filter(msgs, root, load_catalogue(spark, base), loading.EVENT_SUBJECT_ALIASES)
     return spark.read.parquet(f"{root}/kept").select("topic", "partition", "offset", "key", "value")
 

@@ -109,5 +109,6 @@ def rebuild_analytics(changes: DataFrame, root: str, catalogue: Catalogue, clock
     spark = changes.sparkSession
     apps.run_producer(changes, root, catalogue)
     apps.run_stream_app(stream_published(spark, root, catalogue, max_files), root, catalogue, clock=clock)
-    apps.run_sink(stream_outputs(spark, root, max_files=max_files), root, catalogue, clock=clock)
+    # a corrected message has the position of the one before it, and must not pass for a copy
+    apps.run_sink(stream_outputs(spark, root, max_files=max_files), root, catalogue, clock=clock, position=None)
     refresh_views(spark, root)

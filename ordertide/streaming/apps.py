@@ -8,16 +8,21 @@ parameters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions import from_epoch_micros, iso_text, month_key, parse_time
 from ordertide.operators import envelope, loading
+from ordertide.operators.messages import EVENT_POSITION, TOPIC_POSITION
 from ordertide.sources.avro import Catalogue, decode_records, encode_records
 from ordertide.sources.topics import key_partition
+from ordertide.streaming.maintain import merge_latest
 from ordertide.streaming.runner import await_all, run, write_batch
 from ordertide.streaming.stateful import ROCKSDB, customer_stream, stream_payments
+from ordertide.streaming.tiers import add_part, read_parts
 
 TOPIC_PARTITIONS = 3
 
@@ -80,13 +85,6 @@ def run_stream_app(
     t_id = catalogue.schema_id(f"{schemas.TRANSFORMED_TOPIC}-value")
 
     def transformed_sink(checked_batch: DataFrame, batch_id: int) -> None:
-        checked_batch = checked_batch.persist()
-        try:
-            _transformed_batch(checked_batch, batch_id)
-        finally:
-            checked_batch.unpersist()
-
-    def _transformed_batch(checked_batch: DataFrame, batch_id: int) -> None:
         write_batch(
             checked_batch.filter(F.col("_reason").isNotNull()).select(
                 "partition", "offset", "eventId", "eventType", "entityId", "timestamp", "payload",
@@ -161,7 +159,7 @@ def run_stream_app(
         finally:
             batch.unpersist()
 
-    q1 = run(checked, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now, wait=False)
+    q1 = run(checked, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now, wait=False, position=EVENT_POSITION)
     q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now, wait=False, state_store=ROCKSDB)
     if available_now:
         await_all([q1, q2])
@@ -186,13 +184,15 @@ def run_sink(
     clock=None,
     available_now: bool = True,
     group: str = "orders-sink",
+    position: Sequence[str] | None = TOPIC_POSITION,
 ):
     """Decode, route, flatten and load the output topics; dead-letter failures.
 
     Tables go to ``<root>/tables/<table>/batch_id=<n>/month=<yyyymm>``, dead
     letters to ``<root>/orders-dlq``, one outcome row per message to
     ``<root>/outcomes``.  Read progress is committed only after all of a
-    batch's writes, and a replayed batch overwrites its own folders.
+    batch's writes, and a replayed batch overwrites its own folders.  Of messages
+    with equal ``position`` columns one is loaded; without ``position``, every message is.
     """
     topics = topics or list(schemas.TOPIC_TABLES)
     picked = messages.filter(F.col("topic").isin(*topics))
@@ -221,7 +221,7 @@ def run_sink(
         finally:
             dec.unpersist()
 
-    return run(picked, f"{root}/checkpoints/{group}", sink, available_now=available_now)
+    return run(picked, f"{root}/checkpoints/{group}", sink, available_now=available_now, position=position)
 
 
 # ---- producer ---------------------------------------------------------------------
@@ -279,15 +279,14 @@ def run_producer(
             )
             published = checked.filter(accepted)
             last = F.max(F.struct("changed_at", "seq", F.col("payload.customerId").alias("customer_id"), F.col("payload.status").alias("status")))
-            write_batch(published.groupBy(F.col("entityId").alias("order_id")).agg(last.alias("m")), f"{root}/order_state", batch_id)
+            add_part(published.groupBy(F.col("entityId").alias("order_id")).agg(last.alias("m")), f"{root}/order_state", batch_id, merge_latest)
         finally:
             events.unpersist()
 
-    return run(changes, f"{root}/checkpoints/{group}", sink, available_now=available_now)
+    return run(changes, f"{root}/checkpoints/{group}", sink, available_now=available_now, position=["seq"])
 
 
 def read_published_state(spark: SparkSession, root: str) -> DataFrame:
     """Current order state from the producer's stored partials (last change wins)."""
-    parts = spark.read.parquet(f"{root}/order_state").drop("batch_id")
-    best = parts.groupBy("order_id").agg(F.max("m").alias("m"))
+    best = merge_latest(read_parts(spark, f"{root}/order_state"))
     return best.select("order_id", F.col("m.customer_id").alias("customer_id"), F.col("m.status").alias("status"))

@@ -4,6 +4,7 @@ A *group* is one streaming query with its own checkpoint: every group sees
 the whole topic, resumes from its own committed position, and does not
 affect other groups.  The committed position advances only after a
 micro-batch's output is written (``foreachBatch`` then checkpoint commit).
+Copies of a message, as landing can make them, are handled once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ordertide import schemas
 from ordertide.operators import envelope, reliability
 from ordertide.operators.loading import drop_malformed, error_headers
+from ordertide.operators.messages import EVENT_POSITION, TOPIC_POSITION
 from ordertide.streaming.runner import run, write_batch
 from ordertide.sources.avro import decode_records, encode_or_keep
 
@@ -31,7 +33,7 @@ def run_log_consumer(events: DataFrame, root: str, group: str, available_now: bo
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("group", "partition", "offset", "event_type", "order_id", "amount", "outcome"), out, batch_id)
 
-    return run(lines, checkpoint, sink, available_now=available_now, wait=wait)
+    return run(lines, checkpoint, sink, available_now=available_now, wait=wait, position=EVENT_POSITION)
 
 
 def committed_positions(handled: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def run_retry_consumer(
         finally:
             tried.unpersist()
 
-    return run(events, checkpoint, sink, available_now=available_now)
+    return run(events, checkpoint, sink, available_now=available_now, position=EVENT_POSITION)
 
 
 def batch_labels(df: DataFrame, batch_id: int, batch_size: int) -> DataFrame:
@@ -137,7 +139,7 @@ def run_batch_loader(
         else:
             write_batch(labelled, out, batch_id)
 
-    return run(events, checkpoint, sink, available_now=available_now)
+    return run(events, checkpoint, sink, available_now=available_now, position=EVENT_POSITION)
 
 
 def run_malformed_filter(
@@ -169,4 +171,4 @@ def run_malformed_filter(
         finally:
             dec.unpersist()
 
-    return run(messages, checkpoint, sink, available_now=available_now)
+    return run(messages, checkpoint, sink, available_now=available_now, position=TOPIC_POSITION)

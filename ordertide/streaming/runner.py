@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordertide.streaming.seen import each_once
+
 
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one micro-batch's output under ``root``."""
@@ -43,6 +45,7 @@ def run(
     name: str | None = None,
     wait: bool = True,
     state_store: str | None = None,
+    position: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Start ``df`` with ``batch_fn`` as its ``foreachBatch`` sink.
 
@@ -51,8 +54,12 @@ def run(
     keeps running on a processing-time trigger and the caller manages it.
     ``wait=False`` returns at once so several queries can run side by side;
     pass them to :func:`await_all`.  ``state_store`` is the class of the state
-    store, if not the session's.
+    store, if not the session's.  ``position`` names the columns that identify
+    a message: each message then reaches ``batch_fn`` once, though copies land.
+    What has been seen is kept in the checkpoint's folder.
     """
+    if position:
+        batch_fn = each_once(batch_fn, f"{checkpoint}/seen", position)
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).foreachBatch(batch_fn)
     if name:
         w = w.queryName(name)
