@@ -270,6 +270,29 @@ def test_main_text_leaves_out_what_all_pages_of_a_host_say(spark):
     ]
 
 
+def test_main_text_keeps_lines_that_articles_share(spark):
+    bodies = [" ".join(sentence(k, 30)) for k in range(8)]
+    marked = "<body><div>Our site</div><article><h1>Soup</h1><p>By Ana Example</p><h2>Ingredients</h2><p>%s</p></article></body>"
+    plain = "<body><div class=post><h2>Ingredients</h2><p>%s</p></div><p>Our site</p></body>"
+    pages = [("a.org", marked % body) for body in bodies] + [("b.org", plain % body) for body in bodies]
+    assert articles(spark, pages) == [
+        *(f"Soup\nBy Ana Example\nIngredients\n{body}" for body in bodies),
+        *(f"Ingredients\n{body}" for body in bodies),
+    ]
+
+
+def test_only_texts_that_align_belong_to_the_template(spark):
+    template = ["Our site", "Get our letter", "Buy one, get two", "Made by us"]
+    pages, want = [], []
+    for k in range(8):
+        lines = [*template[:2], *(" ".join(sentence(9 * k + x, 20)) for x in range(3)), *template[2:]]
+        # a line that every page has, each in another place
+        lines.insert(k % len(lines), "Thank you for reading")
+        pages.append(("a.org", f"<body>{''.join(f'<p>{line}</p>' for line in lines)}</body>"))
+        want.append("\n".join(line for line in lines if line not in template))
+    assert articles(spark, pages) == want
+
+
 def test_main_text_keeps_all_parts_of_an_article(spark):
     body = " ".join(sentence(1, 200))
     menu = "<div><a href=/>Home</a></div><ul><li><a href=/b>News</a></ul>"
