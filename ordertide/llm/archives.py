@@ -81,12 +81,12 @@ def from_arc(archives: DataFrame) -> DataFrame:
 def mark_revisits(records: DataFrame, order_by: str, least_bytes: int = 100) -> DataFrame:
     """Add ``record_type`` and ``refers_to``: later captures of one payload revisit the first.
 
-    First is the record with the smallest ``order_by``, then the smallest
+    First is the record with the smallest ``order_by`` (null last), then the smallest
     record id. Payloads under ``least_bytes`` are always stored in full.
     """
     large = F.octet_length("payload") >= least_bytes
     first = records.filter(large).groupBy("payload_digest").agg(
-        F.min(F.struct(order_by, "record_id")).alias("first"), F.count("*").alias("captures")
+        F.min(F.struct(F.col(order_by).isNull(), order_by, "record_id")).alias("first"), F.count("*").alias("captures")
     )
     first = first.filter("captures > 1").select("payload_digest", F.col("first.record_id").alias("refers_to"))
     joined = records.join(first, "payload_digest", "left")
@@ -96,6 +96,18 @@ def mark_revisits(records: DataFrame, order_by: str, least_bytes: int = 100) ->
     )
 
 
+def follow_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``response_<column>`` for ``columns``: a record's own value, or that of the response it revisits.
+
+    Null where the response is not among ``records``.
+    """
+    full = records.filter("record_type <> 'revisit'")
+    full = full.select(F.col("record_id").alias("refers_to"), *(F.col(name).alias(f"response_{name}") for name in columns))
+    own = F.col("record_type") != "revisit"
+    found = records.join(full, "refers_to", "left")
+    return found.withColumns({f"response_{name}": F.when(own, F.col(name)).otherwise(F.col(f"response_{name}")) for name in columns})
+
+
 def _warc_record(batch: pa.RecordBatch) -> dict:
     out = []
     for row in batch.to_pylist():

@@ -24,6 +24,14 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def map_texts(df: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """``rows`` turns up to 1,000 rows of ``df`` at a time into the columns of ``schema``."""
 
@@ -73,7 +81,7 @@ def map_groups(df: DataFrame, key: str, rows: Callable[[pa.Table], dict | pa.Tab
     # need not last: Spark drops it when a join below has dealt out by the same
     # key, and may then turn that join into a broadcast.
     together = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return df.withColumn("row_in_group", together).mapInArrow(run, spark_schema)
+    return df.withColumn(free_name(df, "row_in_group"), together).mapInArrow(run, spark_schema)
 
 
 def deal_pairs_of_blocks(df: DataFrame, key: str, size: str, limit: int, spread: str) -> DataFrame:

@@ -110,10 +110,12 @@ WINDOW, OVERLAP = 224, 24
 """Tokens tagged at once, and those shown on either side of them; an item has at most 19."""
 
 
-@functools.lru_cache(maxsize=100_000)
 def token_features(token: str) -> tuple[str, ...]:
-    """Shape of a token and of its ends; words are kept only when short and plain."""
-    token = token[:80]
+    """Shape of a whole token, its digits, and the word if it is one; short tokens are remembered."""
+    return _short_token_features(token) if len(token) <= 80 else _token_features(token)
+
+
+def _token_features(token: str) -> tuple[str, ...]:
     shape = re.sub(r"[A-Z]+", "A", re.sub(r"[a-z]+", "a", re.sub(r"[^\W\d_]", lambda x: "A" if x[0].isupper() else "a", token)))
     runs = re.sub(r"[0-9]+", lambda x: f"<{min(len(x[0]), 9)}>", shape)
     count = sum(x.isdigit() for x in token)
@@ -121,6 +123,9 @@ def token_features(token: str) -> tuple[str, ...]:
     return (f"shape={runs}", f"loose={re.sub(r'[0-9]+', '9', shape)}", f"digits={min(count, 17)}", f"word={plain if plain.isalpha() else ''}")
 
 
+_short_token_features = functools.lru_cache(maxsize=100_000)(_token_features)
+
+
 def _sequence_features(tokens: list[str]) -> list[list[str]]:
     own = [token_features(token) for token in tokens]
     edge = ("edge",)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ordertide.llm.frames import map_groups
+from ordertide.llm.frames import free_name, map_groups
 from ordertide.session import work_dir
 
 BUCKET_BYTES = 16 << 20
@@ -30,35 +30,36 @@ def shuffle_into_shards(documents: DataFrame, shards: int = 8, seed: int = 17, p
     shuffles each bucket in memory and writes it. Places in the resulting
     order are dealt out in turn, so shards differ by one row at most. Adds
     ``size`` (UTF-8 bytes of the text plus one), ``shard`` and ``slot`` (place
-    in the shard, from 0 without gaps), replacing columns of those names.
+    in the shard, from 0 without gaps), replacing columns of those names; all other columns stay.
 
     Every row is placed, also those repeated, with null text or null ids. One
     seed gives one order however often tasks are repeated. ``path`` defaults
     to a new folder of the shared checkpoint folder.
     """
     spark = documents.sparkSession
-    docs = documents.drop("size", "shard", "slot", "bucket", "before")
+    docs = documents.drop("size", "shard", "slot")
+    bucket, before = free_name(docs, "bucket"), free_name(docs, "before")
     docs = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
     total = docs.agg(F.sum("size")).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    docs = docs.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)))
+    docs = docs.withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)))
 
-    counts = docs.groupBy("bucket").agg(F.count("*").alias("rows"))
-    ahead = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("bucket", F.coalesce(F.sum("rows").over(ahead), F.lit(0)).alias("before"))
+    counts = docs.groupBy(bucket).agg(F.count("*").alias("rows"))
+    ahead = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(bucket, F.coalesce(F.sum("rows").over(ahead), F.lit(0)).alias(before))
 
-    columns = [name for name in docs.columns if name != "bucket"]
+    columns = [name for name in docs.columns if name != bucket]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(columns).schema)
 
     def shuffled(group: pa.Table) -> pa.Table:
         # arrival order differs between runs; start from one that does not
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        order = fisher_yates(len(group), seed + group.column("bucket")[0].as_py())
-        place = group.column("before")[0].as_py() + np.arange(len(group))
+        order = fisher_yates(len(group), seed + group.column(bucket)[0].as_py())
+        place = group.column(before)[0].as_py() + np.arange(len(group))
         out = group.take(pa.array(order)).select(columns)
         return out.append_column("shard", pa.array(place % shards, pa.int32())).append_column("slot", pa.array(place // shards))
 
-    dealt = map_groups(docs.join(offsets, "bucket"), "bucket", shuffled, f"{schema}, shard int, slot long")
+    dealt = map_groups(docs.join(offsets, bucket), bucket, shuffled, f"{schema}, shard int, slot long")
     path = path or work_dir(spark, "shards")
     dealt.write.partitionBy("shard").parquet(path)
     return spark.read.schema(dealt.schema).parquet(path)

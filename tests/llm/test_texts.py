@@ -19,7 +19,7 @@ from ordertide.llm.languages import learn_languages, predict_languages
 from ordertide.llm.leaks import benchmark_leaks
 from ordertide.llm.near_duplicates import near_duplicates, probability_minhash
 from ordertide.llm.page_text import align, as_expression, extract_main_text, fold, from_expression
-from ordertide.llm.personal_data import EXAMPLES, Crf, crf_spans, pattern_spans, personal_data, read_example
+from ordertide.llm.personal_data import EXAMPLES, Crf, crf_spans, pattern_spans, personal_data, read_example, token_features
 from ordertide.llm.quality import learn_quality, quality_score
 from ordertide.llm.sharding import shuffle_into_shards
 
@@ -122,6 +122,18 @@ def test_shards_hold_every_row_once_in_equal_parts(docs, texts):
     assert {(x.doc_id, x.shard, x.slot) for x in rows} == {(x.doc_id, x.shard, x.slot) for x in again}
 
 
+def test_shards_keep_other_columns(docs):
+    extra = docs.selectExpr("doc_id", "text", "doc_id as bucket", "'b' as before", "1 as row_in_group")
+    rows = shuffle_into_shards(extra, shards=2).collect()
+    assert len(rows) == extra.count()
+    assert all((x.bucket, x.before, x.row_in_group) == (x.doc_id, "b", 1) for x in rows)
+
+
+def test_shape_is_of_the_whole_token():
+    # made-up tokens that differ only behind their eightieth character
+    assert token_features("a" * 90 + "@b.org") != token_features("a" * 90 + "b")
+
+
 def test_tokens_are_those_of_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", " \n", "It's 12.5% of ÀÉ, don't!", "a<|endoftext|>b", "x" * 900, "then" * 300, "ΑΣ İi ½² 漢字 \x1c é"]
