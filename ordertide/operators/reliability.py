@@ -1,11 +1,12 @@
 """Retrying handlers and routing what still fails.
 
 A handler works on a pandas batch of events and returns, per row, ``None`` on
-success or the failure text.  Each task first tries all of its rows once,
-passing successes on at once and keeping only the failed rows; those are
-retried together -- one wait of ``backoff`` seconds per round and task, not
-per row or batch -- up to ``attempts`` tries in total.  A row that succeeded
-is never tried again.
+success or the failure text.  Each task first tries its rows once, passing
+successes on at once and keeping only the failed rows; those are retried
+together -- one wait of ``backoff`` seconds per round, not per row or batch --
+up to ``attempts`` tries in total.  A task retries what it keeps when that
+reaches a set number of rows, so its memory does not grow with the share of
+failures.  A row that succeeded is never tried again.
 """
 
 from __future__ import annotations
@@ -43,12 +44,13 @@ def per_row(fn: Callable[[dict], None]) -> Handler:
     return handler
 
 
-def retry_batch(batch: pd.DataFrame, handler: Handler, attempts: int, backoff: float) -> pd.DataFrame:
-    """``attempts`` and ``error`` for every row of ``batch``."""
-    tries = pd.Series(0, index=batch.index, dtype="int32")
-    errors = pd.Series([None] * len(batch), index=batch.index, dtype=object)
-    pending = batch.index
-    for attempt in range(1, attempts + 1):
+def retry_batch(batch: pd.DataFrame, handler: Handler, attempts: int, backoff: float, errors: pd.Series | None = None) -> pd.DataFrame:
+    """``attempts`` and ``error`` for every row of ``batch``; ``errors`` are those of a first try already made."""
+    tried = 0 if errors is None else 1
+    tries = pd.Series(tried, index=batch.index, dtype="int32")
+    errors = pd.Series(None if errors is None else errors.to_numpy(), index=batch.index, dtype=object)
+    pending = batch.index[errors.notna()] if tried else batch.index
+    for attempt in range(tried + 1, attempts + 1):
         if len(pending) == 0:
             break
         if attempt > 1 and backoff > 0:
@@ -66,47 +68,38 @@ def process_with_retry(
     attempts: int = 3,
     backoff: float = 1.0,
     keep: list[str] | None = None,
+    held_rows: int = 50_000,
 ) -> DataFrame:
     """Run ``handler`` over every row with retries; adds ``attempts`` and ``error``.
 
-    Runs in ``mapInPandas`` on the executors, one Arrow batch at a time.
+    Runs in ``mapInPandas`` on the executors, one Arrow batch at a time.  A task
+    holds up to ``held_rows`` failed rows, and those of one batch, before it retries them.
     """
     keep = keep or df.columns
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema.fields)
     out_schema = f"{out_schema}, {RETRY_COLUMNS}"
 
     def run(batches):
-        pending_rows, pending_errors = [], []
+        failed, held = [], 0
+
+        def retried():
+            rows = pd.concat([b for b, _ in failed], ignore_index=True)
+            result = retry_batch(rows, handler, attempts, backoff, pd.concat([e for _, e in failed], ignore_index=True))
+            return pd.concat([rows[keep], result], axis=1)
+
         for b in batches:
             b = b.reset_index(drop=True)
             err = handler(b, 1)
             ok = err.isna().to_numpy()
             if ok.any():
-                done = b.loc[ok, keep].reset_index(drop=True)
-                done["attempts"] = 1
-                done["error"] = None
-                yield done
-            if (~ok).any():
-                pending_rows.append(b.loc[~ok].reset_index(drop=True))
-                pending_errors.append(err[~ok].reset_index(drop=True))
-        if not pending_rows:
-            return
-        rest = pd.concat(pending_rows, ignore_index=True)
-        errors = pd.concat(pending_errors, ignore_index=True).astype(object)
-        tries = pd.Series(1, index=rest.index, dtype="int32")
-        todo = rest.index
-        for attempt in range(2, attempts + 1):
-            if len(todo) == 0:
-                break
-            if backoff > 0:
-                time.sleep(backoff)
-            res = handler(rest.loc[todo], attempt)
-            tries.loc[todo] = attempt
-            errors.loc[todo] = res.values
-            todo = res.index[res.notna()]
-        out = rest[keep].copy()
-        out["attempts"] = tries.astype("int32")
-        out["error"] = errors
-        yield out
+                yield b.loc[ok, keep].assign(attempts=1, error=None)
+            if not ok.all():
+                failed.append((b.loc[~ok], err[~ok]))
+                held += len(failed[-1][0])
+            if held >= held_rows:
+                yield retried()
+                failed, held = [], 0
+        if failed:
+            yield retried()
 
     return df.mapInPandas(run, out_schema)
