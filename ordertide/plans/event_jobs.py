@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions import iso_text, parse_time
-from ordertide.operators import corrections, envelope, messages, purchases, reliability, rollups, state, windows
+from ordertide.operators import cohorts, corrections, envelope, messages, purchases, reliability, rollups, state, windows
 from ordertide.session import work_dir
 from ordertide.sources.avro import encode_or_keep, encode_records, load_catalogue
 from ordertide.sources.tables import read_table
@@ -156,6 +156,11 @@ def order_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
     return purchases.funnel_daily(_events(spark, base))
 
 
+def customer_cohorts_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Customers by the month of their first order: how many came back, and what they paid."""
+    return cohorts.cohorts_monthly(_events(spark, base))
+
+
 def correct_customer_totals(spark: SparkSession, base: str, path: str | None = None, clock: str = DEFAULT_CLOCK) -> DataFrame:
     """Totals that held a redelivered payment more than once, published again.
 

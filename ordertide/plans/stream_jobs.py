@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from ordertide import schemas
 from ordertide.functions import from_epoch_micros
+from ordertide.operators.amounts import LIMIT, held_back
 from ordertide.operators.compaction import keep_latest
 from ordertide.operators.envelope import CURRENCY
 from ordertide.operators.messages import EVENT_POSITION, TOPIC_POSITION
+from ordertide.operators.regions import totals_by_nation
 from ordertide.operators.reliability import Handler, fail_cancelled
 from ordertide.operators.windows import window_label
 from ordertide.plans.event_jobs import DEFAULT_CLOCK
 from ordertide.session import work_dir
 from ordertide.sources.avro import load_catalogue
-from ordertide.sources.tables import stream_table
+from ordertide.sources.tables import read_table, stream_table
 from ordertide.sources.topics import read_topics, stream_topic_messages
 from ordertide.streaming import apps, consumers, maintain, stateful
 from ordertide.streaming.runner import await_all, folder_sink, run
+from ordertide.streaming.tiers import read_parts
 
 DEFAULT_GROUPS = ("orders-log-a", "orders-log-b")
 
@@ -124,6 +127,32 @@ def maintain_order_state(spark: SparkSession, base: str, root: str | None = None
     return maintain.read_order_state(spark, f"{root}/partials")
 
 
+def maintain_order_history(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Every state an order has had, with the period it was valid, kept from the stream."""
+    root = root or work_dir(spark, "maintain_order_history")
+    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.order_history_batch(f"{root}/changes"), position=EVENT_POSITION)
+    return maintain.read_order_history(spark, f"{root}/changes", read_table(spark, base, "order_store"))
+
+
+def paid_totals_by_nation(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Payments on the stream by nation and market segment of their customers.
+
+    Totals are stored by customer, so a customer that moves takes its payments along.
+    """
+    root = root or work_dir(spark, "paid_totals_by_nation")
+    run(_events_stream(spark, base, max_files), f"{root}/checkpoint", maintain.customer_totals_batch(f"{root}/partials"), position=EVENT_POSITION)
+    totals = maintain.merge_totals(read_parts(spark, f"{root}/partials"))
+    return totals_by_nation(totals, read_table(spark, base, "customer"), read_table(spark, base, "nation"))
+
+
+def payments_held_back(spark: SparkSession, base: str, limit: float = LIMIT, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Partners' payments whose amount a stream cannot hold exactly, with the reason."""
+    root = root or work_dir(spark, "payments_held_back")
+    found = held_back(stream_table(spark, base, "partner_events", max_files), limit)
+    run(found, f"{root}/checkpoint", folder_sink(f"{root}/out"), position=["offset"])
+    return spark.read.parquet(f"{root}/out").drop("batch_id")
+
+
 def _run_groups(spark, base, root, groups, max_files):
     await_all([consumers.run_log_consumer(_events_stream(spark, base, max_files), root, g, wait=False) for g in groups])
     frames = [spark.read.parquet(consumers.group_paths(root, g)[1]).drop("batch_id") for g in groups]

@@ -38,6 +38,9 @@ ORDER_EVENTS = StructType(
     ]
 )
 
+# Events of partner shops: the same envelope in a topic of one partition.
+PARTNER_EVENTS = StructType([field for field in ORDER_EVENTS.fields if field.name != "partition"])
+
 HEADERS = ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())]))
 
 # Raw messages of any topic, with Kafka's columns.

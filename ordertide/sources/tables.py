@@ -16,6 +16,7 @@ DECLARED = {
     "topic_messages": schemas.TOPIC_MESSAGES,
     "order_changes": schemas.ORDER_CHANGES,
     "order_store": schemas.ORDER_STORE,
+    "partner_events": schemas.PARTNER_EVENTS,
 }
 
 

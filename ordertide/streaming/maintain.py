@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions import money, status_of
-from ordertide.operators import rollups, state
+from ordertide.operators import history, rollups, state
 from ordertide.operators.envelope import CURRENCY, payments
 from ordertide.operators.rollups import event_facts
 from ordertide.streaming.tiers import add_part, read_parts
@@ -102,3 +102,26 @@ def read_customer_totals(spark: SparkSession, root: str, currency: str = CURRENC
         F.lit(currency).alias("currency"),
         "payments",
     )
+
+
+def merge_changes(parts: DataFrame) -> DataFrame:
+    """The last message of each order at each event time in stored parts."""
+    return parts.groupBy("order_id", "event_time").agg(F.max("m").alias("m"))
+
+
+def order_history_batch(root: str):
+    """``foreachBatch``: store the changes of orders in the batch."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        add_part(history.last_at_each_time(state.order_messages(batch)), root, batch_id, merge_changes)
+
+    return sink
+
+
+def read_order_history(spark: SparkSession, root: str, store: DataFrame) -> DataFrame:
+    """States of all orders with their periods.
+
+    Periods follow from the stored changes, so an event that lands late
+    corrects those around it.
+    """
+    return history.order_history(store, merge_changes(read_parts(spark, root)))

@@ -15,7 +15,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("order_events", "topic_messages", "schema_subjects", "order_store", "order_changes")
+TABLES = ("order_events", "topic_messages", "schema_subjects", "order_store", "order_changes", "partner_events", "customer", "nation")
 
 
 def reference_sql(name: str) -> str:
