@@ -26,7 +26,7 @@ from ordertide.session import work_dir
 from ordertide.sources.avro import load_catalogue
 from ordertide.sources.tables import read_table, stream_table
 from ordertide.sources.topics import read_topics, stream_topic_messages
-from ordertide.streaming import apps, consumers, maintain, stateful
+from ordertide.streaming import apps, consumers, deadlines, maintain, stateful
 from ordertide.streaming.runner import await_all, folder_sink, run
 from ordertide.streaming.tiers import read_parts
 
@@ -153,6 +153,16 @@ def payments_held_back(spark: SparkSession, base: str, limit: float = LIMIT, roo
     return spark.read.parquet(f"{root}/out").drop("batch_id")
 
 
+def unpaid_order_alerts(
+    spark: SparkSession, base: str, wait_seconds: float = 1800, root: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Orders neither paid nor cancelled within ``wait_seconds`` of their creation, each raised once."""
+    root = root or work_dir(spark, "unpaid_order_alerts")
+    steps = deadlines.order_steps(_events_stream(spark, base, max_files))
+    run(deadlines.unsettled_orders(steps, wait_seconds), f"{root}/checkpoint", deadlines.alerts_batch(root), state_store=stateful.ROCKSDB)
+    return deadlines.read_alerts(spark, root)
+
+
 def _run_groups(spark, base, root, groups, max_files):
     await_all([consumers.run_log_consumer(_events_stream(spark, base, max_files), root, g, wait=False) for g in groups])
     frames = [spark.read.parquet(consumers.group_paths(root, g)[1]).drop("batch_id") for g in groups]
