@@ -13,8 +13,6 @@ from ordertide.operators.windows import prefix_aggregate
 STORED = -(1 << 62)
 """Time of the stored state, in microseconds: before every message."""
 
-DAY = 86_400_000_000
-
 
 def last_at_each_time(messages: DataFrame) -> DataFrame:
     """Of an order's messages at one event time, the last to arrive: (order_id, event_time, m)."""
@@ -28,18 +26,17 @@ def order_history(store: DataFrame, changes: DataFrame) -> DataFrame:
     ``store`` holds the states before the first message, ``changes`` rows of
     :func:`last_at_each_time`. A message that changes neither customer nor
     status continues the state before. The work on an order with very many
-    messages is split by day.
+    messages is split.
     """
     points = changes.select("order_id", epoch_micros("event_time").alias("us"), F.col("m.customer_id").alias("customer_id"), status_of("m.event_type").alias("status"))
     points = points.unionByName(store.select("order_id", F.lit(STORED).alias("us"), "customer_id", "status"))
-    day = F.floor(F.col("us") / DAY)
     state = F.struct("us", "customer_id", "status")
-    points = prefix_aggregate(points, "order_id", day, ["us"], {"before": state}, how="max", inclusive=False)
+    points = prefix_aggregate(points, "order_id", ["us"], {"before": state}, how="max", inclusive=False)
     same = F.col("before.customer_id").eqNullSafe(F.col("customer_id")) & F.col("before.status").eqNullSafe(F.col("status"))
     states = points.filter(F.col("before").isNull() | ~same).drop("before")
-    states = prefix_aggregate(states, "order_id", day, ["us"], {"version": F.lit(1).cast("long")})
+    states = prefix_aggregate(states, "order_id", ["us"], {"version": F.lit(1).cast("long")})
     # going back in time, the largest negative time so far is that of the next state
-    states = prefix_aggregate(states, "order_id", -day, [-F.col("us")], {"next": -F.col("us")}, how="max", inclusive=False)
+    states = prefix_aggregate(states, "order_id", [-F.col("us")], {"next": -F.col("us")}, how="max", inclusive=False)
     return states.select(
         "order_id",
         "version",

@@ -76,20 +76,19 @@ def open_order_counts(merged: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle_violations(store: DataFrame, events: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def lifecycle_violations(store: DataFrame, events: DataFrame, ranges: int | None = None) -> DataFrame:
     """Payments and cancellations of orders that were not open at that moment.
 
     The prior status of a message is its order's previous message's status or,
     for the first message, the stored status (trimmed, lower-cased; NULL when
     the order is not stored).  The previous message is a running ``max`` over
-    bucketed partitions, so a busy order is not handled by a single task.
+    ranges of messages, so a busy order is not handled by a single task.
     """
     msgs = order_messages(events, with_customer=False).withColumn("us", epoch_micros("event_time"))
     prev = prefix_aggregate(
-        msgs, "order_id", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000)),
-        ["us", "broker_ts", "partition", "offset"],
+        msgs, "order_id", ["us", "broker_ts", "partition", "offset"],
         {"prev": F.struct("us", "broker_ts", "partition", "offset", status_of("event_type").alias("status"))},
-        how="max", inclusive=False,
+        how="max", inclusive=False, ranges=ranges,
     )
     targets = prev.filter(F.col("event_type").isin("OrderPaid", "OrderCancelled"))
     stored = store.select("order_id", F.lower(F.trim("status")).alias("stored_status"))

@@ -10,18 +10,11 @@ Two orders matter:
 
 A hot customer may own a large share of all payments, and an analytic window
 partitioned by customer alone runs that whole customer in one task.  Every
-frame here is therefore computed over *(customer, time bucket)* partitions:
-
-* running aggregates are a local prefix inside the bucket plus the total of
-  all earlier buckets (a small table, joined back on the same partitioning);
-* trailing frames of width ``w`` much narrower than a bucket only reach into
-  the previous bucket, so each payment in the last ``w`` of its bucket is
-  copied once into the next bucket as context, and the frame is ``R - S``:
-  the running sum up to the row minus the running sum up to ``t - w`` (both
-  O(n) frames in Spark, no re-summing of a sliding buffer);
-* wider frames (a trailing day) use ``R - C(t - w)`` with ``C`` taken from the
-  bucket totals plus an as-of probe inside one bucket, so the bucket size
-  never has to grow with the frame.
+frame here is therefore a running aggregate in two passes over ranges of
+about equal size (:func:`prefix_aggregate`): first within each range, then
+with what earlier ranges of the same customer add.  A trailing frame is the
+difference of two running sums, up to the row and up to the start of its
+frame, whatever its width.
 
 Money is summed as exact decimals, so results do not depend on partitioning.
 """
@@ -34,40 +27,11 @@ from pyspark.sql import functions as F
 from ordertide.functions import epoch_micros, from_epoch_micros, money, parse_time
 from ordertide.operators.envelope import CURRENCY, payments
 from ordertide.operators.messages import unique_messages
+from ordertide.session import work_dir
 
 ARRIVAL = ["broker_ts", "partition", "offset"]
-DEFAULT_BUCKET_SECONDS = 3600
 US = 1_000_000
 
-# Bucket sizing: aim for about this many rows of the busiest customer per
-# (customer, bucket) partition, within these bounds in seconds.
-TARGET_BUCKET_ROWS = 1_000_000
-MIN_BUCKET_SECONDS = 60
-MAX_BUCKET_SECONDS = 86400
-
-
-def auto_bucket_seconds(events: DataFrame, target_rows: int = TARGET_BUCKET_ROWS, maximum: int = MAX_BUCKET_SECONDS) -> int:
-    """Bucket width that keeps the busiest customer's buckets near ``target_rows``.
-
-    One partial aggregation over the payments (customer and broker time only,
-    no parsing, no dedupe) gives each customer's payments per second over its
-    active span; only the largest rate among customers with more than
-    ``target_rows`` payments reaches the driver.  A customer with a large
-    share of all payments thus gets narrow buckets, spread over many tasks,
-    while sparse data keeps wide buckets and small per-bucket tables.
-    """
-    pay = payments(events).filter(F.col("payload.customerId").isNotNull())
-    per_key = pay.groupBy(F.col("payload.customerId").alias("c")).agg(
-        F.count(F.lit(1)).alias("n"),
-        (epoch_micros(F.max("broker_ts")) - epoch_micros(F.min("broker_ts"))).alias("span_us"),
-    )
-    # Only a customer with more rows than the target can overfill a bucket.
-    busy = per_key.filter(F.col("n") > F.lit(target_rows))
-    rate = busy.agg(F.max(F.col("n") / F.greatest(F.col("span_us") / F.lit(float(US)), F.lit(1.0)))).first()[0]
-    if not rate:
-        return maximum
-    return int(min(maximum, max(MIN_BUCKET_SECONDS, target_rows / rate)))
-
 
 def payment_rows(events: DataFrame, require_time: bool = True) -> DataFrame:
     """Unique payments with payload, customer and amount, one flat row each.
@@ -92,161 +56,84 @@ def payment_rows(events: DataFrame, require_time: bool = True) -> DataFrame:
     return rows.withColumn("amount_dec", money("amount")).withColumn("us", epoch_micros("event_time"))
 
 
-def _bucket(us: Column, bucket_seconds: int) -> Column:
-    return F.floor(us / F.lit(bucket_seconds * US)).cast("bigint")
+def _in_ranges(rows: DataFrame, order: list, ranges: int | None) -> DataFrame:
+    """``rows`` with the number of their range in ``order``, of about equal size each.
+
+    They are stored, as every reader must see the same ranges.
+    """
+    path = work_dir(rows.sparkSession, "ranges")
+    split = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    split = split.withColumn("_range", F.spark_partition_id())
+    split.write.parquet(path)
+    return rows.sparkSession.read.schema(split.schema).parquet(path)
 
 
 def prefix_aggregate(
     df: DataFrame,
     key: str,
-    bucket: Column,
     order: list,
     values: dict,
     how: str = "sum",
     inclusive: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Running ``sum`` or ``max`` of each value per ``key`` in ``order``.
 
-    ``bucket`` must be non-decreasing in ``order``; it splits a key into
-    independent partitions so no key is processed by a single task.  Adds one
-    column per entry of ``values`` (name -> column).  With ``inclusive=False``
-    the current row is left out (NULL when nothing precedes it).
+    Rows are split into ``ranges`` of (key, order), by default as many as
+    Spark makes of their size, so no key is processed by a single task.  Adds
+    one column per entry of ``values`` (name -> column).  With
+    ``inclusive=False`` the current row is left out (NULL when nothing
+    precedes it).  ``key`` must not be NULL.
     """
     agg = F.sum if how == "sum" else F.max
-    d = df.withColumn("_b", bucket)
-    for name, col in values.items():
-        d = d.withColumn(f"_v_{name}", col)
-    w_local = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if inclusive else -1
-    )
-    for name in values:
-        d = d.withColumn(f"_l_{name}", agg(f"_v_{name}").over(w_local))
-    per_bucket = d.groupBy(key, "_b").agg(*[agg(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    w_before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(key, "_b", *[agg(f"_t_{n}").over(w_before).alias(f"_p_{n}") for n in values])
-    out = d.join(before, [key, "_b"], "left")
-    for name in values:
-        if how == "sum":
-            combined = F.when(
-                F.col(f"_p_{name}").isNull() & F.col(f"_l_{name}").isNull(), F.lit(None)
-            ).otherwise(F.coalesce(F.col(f"_p_{name}"), F.lit(0)) + F.coalesce(F.col(f"_l_{name}"), F.lit(0)))
-        else:
-            combined = F.greatest(F.col(f"_p_{name}"), F.col(f"_l_{name}"))
-        out = out.withColumn(name, combined)
-    drop = ["_b"] + [f"_{p}_{n}" for n in values for p in ("v", "l", "p")]
-    return out.drop(*drop)
-
-
-def trailing_aggregate(
-    df: DataFrame,
-    key: str,
-    time_us: str,
-    tiebreak: list,
-    seconds: float,
-    values: dict,
-    bucket_seconds: int | None = None,
-) -> DataFrame:
+    rows = _in_ranges(df.withColumns({f"_v_{name}": column for name, column in values.items()}), [key, *order], ranges)
+    # A key that began in an earlier range is the first one of its range, so
+    # there is at most one total to carry into each range.
+    first = rows.groupBy("_range").agg(F.min(key).alias(key)).select(key).distinct()
+    totals = rows.join(F.broadcast(first), key, "left_semi").groupBy(key, "_range").agg(*[agg(f"_v_{name}").alias(name) for name in values])
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_range", F.count("*").over(earlier).alias("_n"), *[agg(name).over(earlier).alias(f"_p_{name}") for name in values])
+    within = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    rows = rows.withColumns({f"_l_{name}": agg(f"_v_{name}").over(within) for name in values})
+    rows = rows.join(F.broadcast(carried.filter("_n > 0")), [key, "_range"], "left")
+
+    def both(name: str) -> Column:
+        before, local = F.col(f"_p_{name}"), F.col(f"_l_{name}")
+        return F.greatest(before, local) if how == "max" else F.coalesce(before + local, before, local)
+
+    return rows.select(*df.columns, *[both(name).alias(name) for name in values])
+
+
+def trailing_aggregate(df: DataFrame, key: str, time_us: str, tiebreak: list, seconds: float, values: dict, ranges: int | None = None) -> DataFrame:
     """Sum of each value over rows of the same key at or before the row (in
     ``(time_us, *tiebreak)`` order) whose time is later than ``t - seconds``.
 
     A row exactly ``seconds`` older is out; a later-ordered row with the same
     time is not yet in.  Adds one column per entry of ``values``.
+    ``tiebreak`` must identify a row within its key.
 
-    Frames much narrower than a bucket copy the edge of each bucket into the
-    next one (:func:`_trailing_by_context`); wider frames subtract the running
-    total as of ``t - seconds`` (:func:`_trailing_by_prefix`), so buckets stay
-    small however wide the frame is.  ``tiebreak`` must identify a row within
-    its key and time.
-    """
-    w_us = int(round(seconds * US))
-    b_us = (bucket_seconds or DEFAULT_BUCKET_SECONDS) * US
-    if w_us * 8 <= b_us:
-        return _trailing_by_context(df, key, time_us, tiebreak, w_us, values, b_us)
-    return _trailing_by_prefix(df, key, time_us, tiebreak, w_us, values, b_us)
-
-
-def _trailing_by_prefix(df, key, time_us, tiebreak, w_us, values, b_us) -> DataFrame:
-    """``R - C(t - w)``: the inclusive running total minus the total of all rows
-    with time at or before ``t - w``.
-
-    ``C(x)`` is the sum of whole buckets before ``x``'s bucket plus an as-of
-    probe inside that bucket: probe rows at ``x`` are sorted after data rows
-    of the same time, so a running sum stops exactly at them.
+    Each row goes in twice: as itself, and without values at the start of its
+    frame, after the rows of that time.  The frame is the difference between
+    the running sums at the two places.
     """
-    def bucket(c):
-        return F.floor(c / F.lit(b_us)).cast("bigint")
-
-    d = df
-    for name, col in values.items():
-        d = d.withColumn(f"_v_{name}", col)
-    running = prefix_aggregate(
-        d, key, bucket(F.col(time_us)), [time_us, *tiebreak], {f"_r_{n}": F.col(f"_v_{n}") for n in values}
-    )
-    ids = [c for c in tiebreak]
-    data = d.select(
-        key, F.col(time_us).alias("_x"), bucket(F.col(time_us)).alias("_pb"), F.lit(0).alias("_kind"),
-        *[F.lit(None).cast(d.schema[c].dataType).alias(c) for c in ids],
-        *[F.col(f"_v_{n}") for n in values],
-    )
-    x = F.col(time_us) - F.lit(w_us)
-    probes = d.select(
-        key, x.alias("_x"), bucket(x).alias("_pb"), F.lit(1).alias("_kind"),
-        *ids,
-        *[F.lit(None).cast(d.schema[f"_v_{n}"].dataType).alias(f"_v_{n}") for n in values],
-    )
-    w_asof = Window.partitionBy(key, "_pb").orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both = data.unionByName(probes)
-    for n in values:
-        both = both.withColumn(f"_in_{n}", F.sum(f"_v_{n}").over(w_asof))
-    inside = both.filter(F.col("_kind") == 1).select(key, "_pb", *ids, *[f"_in_{n}" for n in values])
-    # Totals per bucket, probe-only buckets included (with nothing in them),
-    # so every probe finds the sum of the whole buckets before its own.
-    per_bucket = both.groupBy(key, "_pb").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    w_before = Window.partitionBy(key).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(key, "_pb", *[F.sum(f"_t_{n}").over(w_before).alias(f"_p_{n}") for n in values])
-    full = inside.join(before, [key, "_pb"], "left")
-    out = running.join(full.select(*ids, key, *[f"_in_{n}" for n in values], *[f"_p_{n}" for n in values]), [key, *ids], "left")
-    for n in values:
-        c = F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.coalesce(F.col(f"_in_{n}"), F.lit(0))
-        out = out.withColumn(n, F.col(f"_r_{n}") - c)
-    return out.drop(*[f"_{p}_{n}" for n in values for p in ("v", "r", "in", "p")])
-
-
-def _trailing_by_context(df, key, time_us, tiebreak, w_us, values, b_us) -> DataFrame:
-    """Frames within one bucket and its predecessor: the last ``w`` of each
-    bucket is copied into the next bucket as context, then ``R - S``."""
-    d = df.withColumn("_b", F.floor(F.col(time_us) / F.lit(b_us)).cast("bigint"))
-    for name, col in values.items():
-        d = d.withColumn(f"_v_{name}", col)
-    # Rows in the last w of a bucket are also context for the next bucket's
-    # frames: one pass emits the row once, or twice near a bucket's end.
-    near_end = F.col(time_us) - F.col("_b") * F.lit(b_us) > F.lit(b_us - w_us)
-    both = (
-        d.withColumn("_home", F.col("_b"))
-        .withColumn("_b", F.explode(F.when(near_end, F.array(F.col("_b"), F.col("_b") + 1)).otherwise(F.array(F.col("_b")))))
-        .withColumn("_own", F.col("_b") == F.col("_home"))
-        .drop("_home")
-    )
-    w_rows = Window.partitionBy(key, "_b").orderBy(time_us, *tiebreak).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    w_old = Window.partitionBy(key, "_b").orderBy(time_us).rangeBetween(Window.unboundedPreceding, -w_us)
-    for name in values:
-        both = both.withColumn(
-            name,
-            F.sum(f"_v_{name}").over(w_rows) - F.coalesce(F.sum(f"_v_{name}").over(w_old), F.lit(0)),
-        )
-    return both.filter("_own").drop("_b", "_own", *[f"_v_{n}" for n in values])
-
-
-def running_totals(events: DataFrame, bucket_seconds: int | None = None, currency: str = CURRENCY) -> DataFrame:
+    rows = df.withColumns({f"_s_{name}": column for name, column in values.items()})
+    ends = rows.withColumns({"_at": F.col(time_us), "_start": F.lit(False)})
+    kept = {key, *tiebreak}
+    nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema if field.name not in kept]
+    starts = rows.select(*kept, (F.col(time_us) - round(seconds * US)).alias("_at"), F.lit(True).alias("_start"), *nothing)
+    sums = prefix_aggregate(ends.unionByName(starts), key, ["_at", "_start", *tiebreak], {f"_r_{name}": F.col(f"_s_{name}") for name in values}, ranges=ranges)
+    carry = [F.first(name, ignorenulls=True).alias(name) for name in df.columns if name not in kept]
+    # before the first row of a key there is no sum, only NULL
+    frames = [F.sum(F.when(F.col("_start"), -F.col(f"_r_{name}")).otherwise(F.col(f"_r_{name}"))).alias(name) for name in values]
+    return sums.groupBy(key, *tiebreak).agg(*carry, *frames).select(*df.columns, *values)
+
+
+def running_totals(events: DataFrame, ranges: int | None = None, currency: str = CURRENCY) -> DataFrame:
     """For every payment, the customer's cumulative paid amount up to and
     including it in event-time order."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events)
     out = prefix_aggregate(
-        pay, "customer_id", _bucket(F.col("us"), bucket_seconds),
-        ["us", *ARRIVAL], {"total": F.col("amount_dec")},
+        pay, "customer_id", ["us", *ARRIVAL], {"total": F.col("amount_dec")}, ranges=ranges,
     )
     return out.select(
         "partition", "offset", "customer_id",
@@ -256,13 +143,9 @@ def running_totals(events: DataFrame, bucket_seconds: int | None = None, currenc
     )
 
 
-def trailing_sums(events: DataFrame, seconds: float, bucket_seconds: int | None = None) -> DataFrame:
+def trailing_sums(events: DataFrame, seconds: float, ranges: int | None = None) -> DataFrame:
     """Per payment: paid amount, exact 4-place amount and count of the
-    customer's payments in the trailing ``seconds`` (event-time order).
-
-    Sparse data may take buckets up to eight frames wide, which lets even a
-    wide frame use the one-shuffle context method."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events, maximum=max(MAX_BUCKET_SECONDS, int(8 * seconds)))
+    customer's payments in the trailing ``seconds`` (event-time order)."""
     pay = payment_rows(events)
     return trailing_aggregate(
         pay, "customer_id", "us", ARRIVAL, seconds,
@@ -271,7 +154,7 @@ def trailing_sums(events: DataFrame, seconds: float, bucket_seconds: int | None
             "sum_amount4": money("amount", 4),
             "n": F.lit(1).cast("bigint"),
         },
-        bucket_seconds,
+        ranges,
     )
 
 
@@ -284,10 +167,10 @@ def window_label(seconds: float) -> str:
     return f"{seconds:g}s"
 
 
-def trailing_paid_sum(events: DataFrame, seconds: float = 60, bucket_seconds: int | None = None) -> DataFrame:
+def trailing_paid_sum(events: DataFrame, seconds: float = 60, ranges: int | None = None) -> DataFrame:
     """The windowed payment record: amount over the trailing frame and its
     truncated integer ``count`` (exact sum of 4-place amounts)."""
-    t = trailing_sums(events, seconds, bucket_seconds)
+    t = trailing_sums(events, seconds, ranges)
     return t.select(
         "partition", "offset", "customer_id",
         F.lit(window_label(seconds)).alias("window"),
@@ -297,9 +180,9 @@ def trailing_paid_sum(events: DataFrame, seconds: float = 60, bucket_seconds: in
     )
 
 
-def trailing_payment_count(events: DataFrame, seconds: float = 300, bucket_seconds: int | None = None) -> DataFrame:
+def trailing_payment_count(events: DataFrame, seconds: float = 300, ranges: int | None = None) -> DataFrame:
     """How many payments the customer made in the trailing frame, current included."""
-    t = trailing_sums(events, seconds, bucket_seconds)
+    t = trailing_sums(events, seconds, ranges)
     return t.select(
         "partition", "offset", "customer_id",
         F.lit(window_label(seconds)).alias("window"),
@@ -308,9 +191,9 @@ def trailing_payment_count(events: DataFrame, seconds: float = 300, bucket_secon
     )
 
 
-def trailing_amount_and_count(events: DataFrame, seconds: float = 86400, bucket_seconds: int | None = None) -> DataFrame:
+def trailing_amount_and_count(events: DataFrame, seconds: float = 86400, ranges: int | None = None) -> DataFrame:
     """Paid amount and number of payments over the trailing frame."""
-    t = trailing_sums(events, seconds, bucket_seconds)
+    t = trailing_sums(events, seconds, ranges)
     return t.select(
         "partition", "offset", "customer_id",
         F.col("sum_amount").cast("double").alias("amount"),
@@ -322,23 +205,17 @@ def trailing_amount_and_count(events: DataFrame, seconds: float = 86400, bucket_
 # ---- arrival order: what a live stream computes ---------------------------------
 
 
-def arrival_bucket(bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    """Bucket of a row's arrival time (broker time)."""
-    return _bucket(epoch_micros("broker_ts"), bucket_seconds)
-
-
-def with_effective_time(pay: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_effective_time(pay: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add ``e_us``/``effective_time``: the running max of event time in arrival order."""
-    out = prefix_aggregate(pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"e_us": F.col("us")}, how="max")
+    out = prefix_aggregate(pay, "customer_id", ARRIVAL, {"e_us": F.col("us")}, how="max", ranges=ranges)
     return out.withColumn("effective_time", from_epoch_micros("e_us"))
 
 
-def arrival_running_totals(events: DataFrame, bucket_seconds: int | None = None, currency: str = CURRENCY) -> DataFrame:
+def arrival_running_totals(events: DataFrame, ranges: int | None = None, currency: str = CURRENCY) -> DataFrame:
     """Running paid total per customer in arrival order; the time column is the
     parsed event time (NULL when it does not parse, the payment still counts)."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events, require_time=False)
-    out = prefix_aggregate(pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"total": F.col("amount_dec")})
+    out = prefix_aggregate(pay, "customer_id", ARRIVAL, {"total": F.col("amount_dec")}, ranges=ranges)
     return out.select(
         "partition", "offset", "customer_id",
         F.col("total").cast("double").alias("total_amount"),
@@ -347,10 +224,9 @@ def arrival_running_totals(events: DataFrame, bucket_seconds: int | None = None,
     )
 
 
-def effective_trailing(events: DataFrame, seconds: float, bucket_seconds: int | None = None) -> DataFrame:
+def effective_trailing(events: DataFrame, seconds: float, ranges: int | None = None) -> DataFrame:
     """Trailing sums over effective time in arrival order (the streaming frame)."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events, maximum=max(MAX_BUCKET_SECONDS, int(8 * seconds)))
-    pay = with_effective_time(payment_rows(events), bucket_seconds)
+    pay = with_effective_time(payment_rows(events), ranges)
     return trailing_aggregate(
         pay, "customer_id", "e_us", ARRIVAL, seconds,
         {
@@ -358,17 +234,16 @@ def effective_trailing(events: DataFrame, seconds: float, bucket_seconds: int |
             "sum_amount4": money("amount", 4),
             "n": F.lit(1).cast("bigint"),
         },
-        bucket_seconds,
+        ranges,
     )
 
 
-def late_payments(events: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+def late_payments(events: DataFrame, ranges: int | None = None) -> DataFrame:
     """Payments that arrive after a newer payment of the same customer, with the
     lateness a stream re-times them by."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events)
     out = prefix_aggregate(
-        pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"newest_us": F.col("us")}, how="max", inclusive=False
+        pay, "customer_id", ARRIVAL, {"newest_us": F.col("us")}, how="max", inclusive=False, ranges=ranges
     )
     return out.filter(F.col("us") < F.col("newest_us")).select(
         "partition", "offset", "customer_id",
@@ -378,14 +253,13 @@ def late_payments(events: DataFrame, bucket_seconds: int | None = None) -> DataF
     )
 
 
-def late_payment_share_daily(events: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+def late_payment_share_daily(events: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per day of event time: payments, how many of them a stream re-times
     (they arrive after a newer payment of the same customer), their share,
     and the mean and largest lateness in seconds."""
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
     pay = payment_rows(events)
     out = prefix_aggregate(
-        pay, "customer_id", arrival_bucket(bucket_seconds), ARRIVAL, {"newest_us": F.col("us")}, how="max", inclusive=False
+        pay, "customer_id", ARRIVAL, {"newest_us": F.col("us")}, how="max", inclusive=False, ranges=ranges
     )
     late = F.col("us") < F.col("newest_us")
     lateness = F.when(late, (F.col("newest_us") - F.col("us")) / F.lit(float(US)))
@@ -398,17 +272,16 @@ def late_payment_share_daily(events: DataFrame, bucket_seconds: int | None = Non
     )
 
 
-def stream_window_drift(events: DataFrame, seconds: float = 60, bucket_seconds: int | None = None) -> DataFrame:
+def stream_window_drift(events: DataFrame, seconds: float = 60, ranges: int | None = None) -> DataFrame:
     """Payments whose trailing sum differs between event-time order (a replay
     over stored data) and the live stream's arrival order with re-timing.
 
     Both frames are computed here in batch, so the audit needs no stream run.
     """
-    bucket_seconds = bucket_seconds or auto_bucket_seconds(events)
-    replay = trailing_sums(events, seconds, bucket_seconds).select(
+    replay = trailing_sums(events, seconds, ranges).select(
         "partition", "offset", "customer_id", "event_time", F.col("sum_amount").alias("replay_sum")
     )
-    live = effective_trailing(events, seconds, bucket_seconds).select(
+    live = effective_trailing(events, seconds, ranges).select(
         "partition", "offset", F.col("e_us"), F.col("sum_amount").alias("stream_sum")
     )
     both = replay.join(live, ["partition", "offset"])

@@ -40,11 +40,11 @@ def test_trailing_five_minute_count(golden):
     assert got == {7: (1, "5min"), 8: (2, "5min"), 9: (1, "5min"), 10: (3, "5min"), 11: (4, "5min")}
 
 
-def test_small_buckets_give_the_same_frames(golden):
+def test_split_customers_have_the_same_frames(golden):
     want = _by_offset(windows.trailing_paid_sum(golden, 60), "amount")
-    got = _by_offset(windows.trailing_paid_sum(golden, 60, bucket_seconds=60), "amount")
+    got = _by_offset(windows.trailing_paid_sum(golden, 60, ranges=5), "amount")
     assert got == want
-    runs = _by_offset(windows.running_totals(golden, bucket_seconds=60), "total_amount")
+    runs = _by_offset(windows.running_totals(golden, ranges=5), "total_amount")
     assert runs[11] == (1000.75,)
 
 
@@ -110,9 +110,8 @@ def test_monthly_layout(golden, scratch):
     assert counts == {202401: 9, 202402: 4}
 
 
-def test_bucket_width_follows_the_busiest_customer(spark):
+def test_busy_customer_is_split(spark):
     from ordertide import schemas
-    from ordertide.operators.windows import MAX_BUCKET_SECONDS, MIN_BUCKET_SECONDS, auto_bucket_seconds
     from tests.events import event_row
 
     base = dt.datetime(2025, 1, 1)
@@ -120,14 +119,12 @@ def test_bucket_width_follows_the_busiest_customer(spark):
     rows = [event_row(i, "OrderPaid", f"o{i}", "hot", (base + dt.timedelta(seconds=i)).isoformat(), 1.0) for i in range(20_000)]
     rows += [event_row(100_000 + d, "OrderPaid", f"q{d}", "calm", (base + dt.timedelta(days=d)).isoformat(), 1.0) for d in range(5)]
     df = spark.createDataFrame(rows, schemas.ORDER_EVENTS)
-    # nobody has more payments than the target: buckets stay as wide as allowed
-    assert auto_bucket_seconds(df, target_rows=1_000_000) == MAX_BUCKET_SECONDS
-    # 20,000 payments over 19,999 s: a 10,000-row target gives int(10,000 / (20,000 / 19,999)) s
-    assert auto_bucket_seconds(df, target_rows=10_000) == 9_999
-    # a tiny target is clamped to the smallest bucket
-    assert auto_bucket_seconds(df, target_rows=30) == MIN_BUCKET_SECONDS
-    got = {r["offset"]: r["total_amount"] for r in windows.running_totals(df, bucket_seconds=600).collect()}
-    assert got[19_999] == 20_000.0 and got[100_004] == 5.0
+    got = {r["offset"]: r["total_amount"] for r in windows.running_totals(df, ranges=7).collect()}
+    assert got == {**{i: i + 1.0 for i in range(20_000)}, **{100_000 + d: d + 1.0 for d in range(5)}}
+    # frames narrower and wider than a range
+    for seconds in (60, 9_000):
+        got = {r["offset"]: r["n"] for r in windows.trailing_sums(df, seconds, ranges=7).collect()}
+        assert got == {**{i: min(i + 1, seconds) for i in range(20_000)}, **{100_000 + d: 1 for d in range(5)}}
 
 
 def test_broken_amounts_do_not_stop_the_jobs(spark, tmp_path):

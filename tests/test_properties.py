@@ -49,9 +49,9 @@ def _brute(rows, seconds):
 def test_trailing_frames_match_brute_force(spark, pays):
     df, rows = _events(spark, pays)
     want = _brute(rows, 60)
-    for bucket in (None, 60):
+    for ranges in (None, 5):
         got = {(r["partition"], r["offset"]): (round(r["sum_amount"], 6), r["n"])
-               for r in windows.trailing_sums(df, 60, bucket_seconds=bucket)
+               for r in windows.trailing_sums(df, 60, ranges=ranges)
                .selectExpr("partition", "offset", "cast(sum_amount as double) sum_amount", "n").collect()}
         assert got == want
 
@@ -61,7 +61,7 @@ def test_trailing_frames_match_brute_force(spark, pays):
 def test_running_totals_match_brute_force(spark, pays):
     df, rows = _events(spark, pays)
     want = {k: v[0] for k, v in _brute(rows, 10**9).items()}
-    got = {(r["partition"], r["offset"]): round(r["total_amount"], 6) for r in windows.running_totals(df, bucket_seconds=60).collect()}
+    got = {(r["partition"], r["offset"]): round(r["total_amount"], 6) for r in windows.running_totals(df, ranges=5).collect()}
     assert got == want
 
 
@@ -73,7 +73,7 @@ def test_stream_window_equals_its_batch_form(spark, pays, tmp_path_factory):
     write_table(df, folder, "order_events")
     streamed = {(r["partition"], r["offset"]): (round(r["amount"], 6), r["timestamp"])
                 for r in stream_jobs.trailing_sum_stream(spark, folder, root=os.path.join(folder, "_w")).collect()}
-    batch = windows.effective_trailing(df, 60, bucket_seconds=60)
+    batch = windows.effective_trailing(df, 60, ranges=5)
     from ordertide.functions import from_epoch_micros
 
     want = {(r["partition"], r["offset"]): (round(float(r["s"]), 6), r["e"])
