@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordertide import schemas
 from ordertide.functions import iso_text, parse_time
 from ordertide.operators import cohorts, corrections, envelope, messages, purchases, reliability, rollups, state, windows
+from ordertide.operators.loading import error_headers
 from ordertide.session import work_dir
 from ordertide.sources.avro import encode_or_keep, encode_records, load_catalogue
 from ordertide.sources.tables import read_table
@@ -118,10 +119,13 @@ def write_keyed_topic(
     spark: SparkSession, base: str, key: str = "entityId", partitions: int = 3, schema_id: int = 1, path: str | None = None
 ) -> DataFrame:
     """Publish every message to a topic folder keyed by ``key``; equal keys share
-    a partition and keep their source-offset order.  Returns what was written."""
+    a partition and keep their source-offset order.  An event that lacks a field
+    goes out as JSON text, with an ``error`` header that names the field.
+    Returns what was written."""
     ev = messages.unique_messages(_events(spark, base))
     framed = encode_or_keep(ev, schemas.ORDER_EVENT_AVRO, schema_id).select(
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.col(key).alias("_key"), "value", "error"
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.col(key).alias("_key"), "value",
+        F.when(F.col("error").isNotNull(), error_headers(F.col("error"))).alias("headers"),
     )
     path = path or work_dir(spark, "keyed_topic")
     write_topic(framed, path, F.col("_key"), partitions, order=["src_offset", "src_partition"])
