@@ -159,7 +159,7 @@ def unpaid_order_alerts(
     """Orders neither paid nor cancelled within ``wait_seconds`` of their creation, each raised once."""
     root = root or work_dir(spark, "unpaid_order_alerts")
     steps = deadlines.order_steps(_events_stream(spark, base, max_files))
-    run(deadlines.unsettled_orders(steps, wait_seconds), f"{root}/checkpoint", deadlines.alerts_batch(root), state_store=stateful.ROCKSDB)
+    run(steps, f"{root}/checkpoint", deadlines.alerts_batch(root, f"{root}/checkpoint/orders", wait_seconds))
     return deadlines.read_alerts(spark, root)
 
 

@@ -8,22 +8,19 @@ though it reached the broker in time; the alert is then withdrawn.
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ordertide.functions import epoch_micros, from_epoch_micros, parse_time
+from ordertide.streaming.keyed import KeyState, each_key
 from ordertide.streaming.runner import batch_path, write_batch
 
 PLACE = ("partition", "offset")
-OUTPUT = "partition int, offset long, order_id string, customer_id string, alert_us long, settled boolean, clock_us long"
-CHANGE = Row(*(column.split()[0] for column in OUTPUT.split(", ")))
-KNOWN = (
-    "created array<struct<arrived: long, partition: int, offset: long, event_id: string, us: long, customer_id: string>>, "
-    "closed array<struct<arrived: long, us: long>>"
-)
+OUTPUT = "partition int, offset long, order_id string, customer_id string, alert_us long, settled boolean"
+CHANGE = namedtuple("Change", [column.split()[0] for column in OUTPUT.split(", ")])
 
 
 def order_steps(events: DataFrame) -> DataFrame:
@@ -54,28 +51,24 @@ def _useful(closed: list[tuple]) -> list[tuple]:
     return kept
 
 
-class Deadlines(StatefulProcessor):
+class Deadlines:
     """Tells of each creation once, and again if it is settled later."""
 
     def __init__(self, wait_us: int):
         self._wait_us = wait_us
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._known = handle.getValueState("known", KNOWN)
+    def init(self, handle: KeyState) -> None:
+        self._known = handle.getValueState("known", "")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key: tuple, rows: Iterator[tuple], timerValues) -> Iterator[tuple]:
         created, closed = self._known.get() or ([], [])
         known = {tuple(x[:3]): tuple(x[3:]) for x in created}
-        told, closed, clock = set(known), [tuple(x) for x in closed], None
+        told, closed = set(known), [tuple(x) for x in closed]
         for row in rows:
-            clock = row.arrived if clock is None else max(clock, row.arrived)
             if row.created:
                 known[row.arrived, row.partition, row.offset] = (row.event_id, row.us, row.customer_id)
-            elif row.created is not None:
+            else:
                 closed.append((row.arrived, row.us))
-        yield CHANGE(None, None, None, None, None, None, clock)
-        if key[0] is None:
-            return
         closed, waiting, ids = _useful(closed), [], set()
         for place, (event_id, us, customer_id) in sorted(known.items()):
             alert_us = place[0] + self._wait_us
@@ -85,38 +78,37 @@ class Deadlines(StatefulProcessor):
             if not settled:
                 waiting.append((*place, event_id, us, customer_id))
             if settled or place not in told:
-                yield CHANGE(*place[1:], key[0], customer_id, alert_us, settled, None)
+                yield CHANGE(*place[1:], key[0], customer_id, alert_us, settled)
         self._known.update((waiting, closed))
 
 
-def unsettled_orders(steps: DataFrame, wait_seconds: float) -> DataFrame:
-    """Creations and what settles them, from rows of :func:`order_steps`; needs the RocksDB state store."""
-    return steps.groupBy("order_id").transformWithState(Deadlines(round(wait_seconds * 1_000_000)), OUTPUT, "Append", "None")
+def alerts_batch(root: str, state: str, wait_seconds: float) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` over rows of :func:`order_steps`: raise the alerts that are due, and keep the others for the next batch.
 
-
-def alerts_batch(root: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch``: raise the alerts that are due, and keep the others for the next batch.
-
-    What is kept are the creations of the last ``wait_seconds``, and the time.
+    What is kept are the creations of the last ``wait_seconds``, and the time;
+    the state of the orders is kept in the folder ``state``.
     """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            before = batch.sparkSession.read.schema(OUTPUT).parquet(batch_path(f"{root}/waiting", batch_id - 1)) if batch_id else batch.limit(0)
-            last, now = (rows.agg(F.max("clock_us")).first()[0] for rows in (before, batch))
-            clock = max((time for time in (last, now) if time is not None), default=None)
-            due = F.col("alert_us") <= F.lit(clock).cast("long")
-            rows = before.unionByName(batch).filter("offset is not null")
+    def sink(steps: DataFrame, batch_id: int) -> None:
+        spark = steps.sparkSession
+        before = spark.read.schema(f"{OUTPUT}, clock_us long").parquet(batch_path(f"{root}/waiting", batch_id - 1)) if batch_id else None
+        last = before.agg(F.max("clock_us")).first()[0] if before else None
+        now = steps.agg(F.max("arrived")).first()[0]
+        clock = max((time for time in (last, now) if time is not None), default=None)
+        due = F.col("alert_us") <= F.lit(clock).cast("long")
+
+        def raise_due(changes: DataFrame, batch_id: int) -> None:
+            rows = before.filter("offset is not null").drop("clock_us").unionByName(changes) if before else changes
             # a creation that is settled stays so
             values = [F.first(name).alias(name) for name in ("order_id", "customer_id", "alert_us")]
             open_ = rows.groupBy(*PLACE).agg(*values, F.max("settled").alias("settled")).filter("not settled")
             write_batch(open_.filter(due).drop("settled"), f"{root}/raised", batch_id)
-            write_batch(batch.filter(F.col("settled") & (F.col("alert_us") <= F.lit(last).cast("long"))).select(*PLACE), f"{root}/withdrawn", batch_id)
-            time = batch.sparkSession.range(1).select(*[F.lit(clock if name == "clock_us" else None).cast(batch.schema[name].dataType).alias(name) for name in batch.columns])
-            write_batch(open_.filter(~due).withColumn("clock_us", F.lit(None).cast("long")).unionByName(time), f"{root}/waiting", batch_id)
-        finally:
-            batch.unpersist()
+            write_batch(changes.filter(F.col("settled") & (F.col("alert_us") <= F.lit(last).cast("long"))).select(*PLACE), f"{root}/withdrawn", batch_id)
+            time = spark.range(1).select(F.lit(clock).cast("long").alias("clock_us"))
+            write_batch(open_.filter(~due).unionByName(time, allowMissingColumns=True), f"{root}/waiting", batch_id)
+
+        orders = each_key(Deadlines(round(wait_seconds * 1_000_000)), "order_id", OUTPUT, state, raise_due)
+        orders(steps.filter("order_id is not null"), batch_id)
 
     return sink
 
