@@ -60,7 +60,7 @@ def _customer_rows(spark: SparkSession, base: str, root: str, max_files: int | N
     pay = stateful.stream_payments(stream_table(spark, base, "order_events", max_files))
     if timed:
         pay = pay.filter("us is not null")
-    run(stateful.customer_stream(pay, seconds), f"{root}/checkpoint", folder_sink(f"{root}/out"), state_store=stateful.ROCKSDB)
+    run(pay, f"{root}/checkpoint", stateful.customer_batches(folder_sink(f"{root}/out"), f"{root}/checkpoint/customers", seconds))
     values = ["customer_id", "event_us", "total", "e_us", "window_sum", "window_sum4", "n"]
     return keep_latest(spark.read.parquet(f"{root}/out"), list(EVENT_POSITION), ["batch_id"], values)
 

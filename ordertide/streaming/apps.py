@@ -21,7 +21,7 @@ from ordertide.sources.avro import Catalogue, decode_records, encode_records
 from ordertide.sources.topics import key_partition
 from ordertide.streaming.maintain import merge_latest
 from ordertide.streaming.runner import await_all, run, write_batch
-from ordertide.streaming.stateful import ROCKSDB, customer_stream, stream_payments
+from ordertide.streaming.stateful import customer_batches, stream_payments
 from ordertide.streaming.tiers import add_part, read_parts
 
 TOPIC_PARTITIONS = 3
@@ -112,7 +112,7 @@ def run_stream_app(
             f"{root}/records_transformed", batch_id,
         )
 
-    stateful = customer_stream(stream_payments(valid_input(events)), seconds)
+    paid = stream_payments(valid_input(events))
     c_schema = _subject_text(catalogue, schemas.TOTALS_TOPIC)
     c_id = catalogue.schema_id(f"{schemas.TOTALS_TOPIC}-value")
     w_schema = _subject_text(catalogue, schemas.WINDOWS_TOPIC)
@@ -120,47 +120,44 @@ def run_stream_app(
     label = f"{int(seconds // 60)}min" if seconds % 60 == 0 else f"{seconds:g}s"
 
     def state_sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            total = F.col("total").cast("double")
-            window_sum = F.col("window_sum").cast("double")
-            totals = batch.select(
-                "partition", "offset",
-                F.col("customer_id").alias("customerId"),
-                total.alias("totalAmount"),
-                F.lit(envelope.CURRENCY).alias("currency"),
-                iso_text(from_epoch_micros("event_us")).alias("timestamp"),
-            )
-            windows = batch.select(
-                "partition", "offset",
-                F.col("customer_id").alias("customerId"),
-                F.lit(label).alias("window"),
-                F.col("window_sum4").try_cast("int").alias("count"),
-                iso_text(from_epoch_micros("e_us")).alias("timestamp"),
+        total = F.col("total").cast("double")
+        window_sum = F.col("window_sum").cast("double")
+        totals = batch.select(
+            "partition", "offset",
+            F.col("customer_id").alias("customerId"),
+            total.alias("totalAmount"),
+            F.lit(envelope.CURRENCY).alias("currency"),
+            iso_text(from_epoch_micros("event_us")).alias("timestamp"),
+        )
+        windows = batch.select(
+            "partition", "offset",
+            F.col("customer_id").alias("customerId"),
+            F.lit(label).alias("window"),
+            F.col("window_sum4").try_cast("int").alias("count"),
+            iso_text(from_epoch_micros("e_us")).alias("timestamp"),
+        )
+        for df, sch, sid, topic in ((totals, c_schema, c_id, schemas.TOTALS_TOPIC), (windows, w_schema, w_id, schemas.WINDOWS_TOPIC)):
+            encoded = encode_records(df, sch, sid)
+            write_batch(encoded.filter(F.col("value").isNull()).drop("value"), f"{root}/unpublished_{topic}", batch_id)
+            framed = _topic_rows(encoded.filter(F.col("value").isNotNull()), "customerId", partitions)
+            _write_topic_batch(
+                framed.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
+                f"{root}/{topic}", batch_id,
             )
-            for df, sch, sid, topic in ((totals, c_schema, c_id, schemas.TOTALS_TOPIC), (windows, w_schema, w_id, schemas.WINDOWS_TOPIC)):
-                encoded = encode_records(df, sch, sid)
-                write_batch(encoded.filter(F.col("value").isNull()).drop("value"), f"{root}/unpublished_{topic}", batch_id)
-                framed = _topic_rows(encoded.filter(F.col("value").isNotNull()), "customerId", partitions)
-                _write_topic_batch(
-                    framed.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
-                    f"{root}/{topic}", batch_id,
-                )
-            records = batch.select(
-                F.lit(schemas.TOTALS_TOPIC).alias("topic"), "partition", "offset",
-                F.col("customer_id").alias("key"), total.alias("value"),
-            ).unionByName(
-                batch.select(
-                    F.lit(schemas.WINDOWS_TOPIC).alias("topic"), "partition", "offset",
-                    F.col("customer_id").alias("key"), window_sum.alias("value"),
-                )
+        records = batch.select(
+            F.lit(schemas.TOTALS_TOPIC).alias("topic"), "partition", "offset",
+            F.col("customer_id").alias("key"), total.alias("value"),
+        ).unionByName(
+            batch.select(
+                F.lit(schemas.WINDOWS_TOPIC).alias("topic"), "partition", "offset",
+                F.col("customer_id").alias("key"), window_sum.alias("value"),
             )
-            write_batch(records, f"{root}/records_state", batch_id)
-        finally:
-            batch.unpersist()
+        )
+        write_batch(records, f"{root}/records_state", batch_id)
 
     q1 = run(checked, f"{root}/checkpoints/{group}/transformed", transformed_sink, available_now=available_now, wait=False, position=EVENT_POSITION)
-    q2 = run(stateful, f"{root}/checkpoints/{group}/state", state_sink, available_now=available_now, wait=False, state_store=ROCKSDB)
+    state = f"{root}/checkpoints/{group}/state"
+    q2 = run(paid, state, customer_batches(state_sink, f"{state}/customers", seconds), available_now=available_now, wait=False)
     if available_now:
         await_all([q1, q2])
     return [q1, q2]

@@ -44,7 +44,6 @@ def run(
     available_now: bool = True,
     name: str | None = None,
     wait: bool = True,
-    state_store: str | None = None,
     position: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Start ``df`` with ``batch_fn`` as its ``foreachBatch`` sink.
@@ -53,8 +52,7 @@ def run(
     (the batch-style run used by checked jobs and backfills); otherwise it
     keeps running on a processing-time trigger and the caller manages it.
     ``wait=False`` returns at once so several queries can run side by side;
-    pass them to :func:`await_all`.  ``state_store`` is the class of the state
-    store, if not the session's.  ``position`` names the columns that identify
+    pass them to :func:`await_all`.  ``position`` names the columns that identify
     a message: each message then reaches ``batch_fn`` once, though copies land.
     What has been seen is kept in the checkpoint's folder.
     """
@@ -65,14 +63,7 @@ def run(
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
-    conf, name = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    usual = conf.get(name)
-    try:
-        # a query keeps the settings it is started with
-        conf.set(name, state_store or usual)
-        q = w.start()
-    finally:
-        conf.set(name, usual)
+    q = w.start()
     if available_now and wait:
         await_all([q])
     return q

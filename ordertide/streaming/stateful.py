@@ -6,27 +6,25 @@ and a payment that turns up late corrects the rows after it: those are put
 out again, and of rows with one position the newest is right. The results are
 thus the same however the input is cut into micro-batches.
 
-A batch in arrival order reads and writes the newest slice of the customers
-in it, and nothing else. Amounts are exact decimals, as in the batch jobs.
+A batch in arrival order needs the newest slice of the customers in it, and
+no other. Amounts are exact decimals, as in the batch jobs.
 """
 
 from __future__ import annotations
 
 import decimal
 from bisect import bisect_right
-from collections import deque
-from collections.abc import Iterator
+from collections import deque, namedtuple
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ordertide.functions import epoch_micros, money, parse_time
 from ordertide.operators.envelope import payments
+from ordertide.streaming.keyed import KeyState, each_key
 
 MICRO = 10**6
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-"""The state store that :func:`customer_stream` needs; it keeps on disk what memory cannot hold."""
 
 FIRST = -(1 << 62)
 """Start of a customer's first slice: before any payment."""
@@ -35,12 +33,7 @@ OUTPUT = (
     "partition int, offset long, customer_id string, event_us long, total decimal(38,6), "
     "e_us long, window_sum decimal(38,6), window_sum4 decimal(38,4), n long"
 )
-RESULT = Row(*(column.split()[0] for column in OUTPUT.split(", ")))
-SLICE = (
-    "total decimal(38,6), newest long, "
-    "inside array<struct<e: long, amount: decimal(38,6), amount4: decimal(38,4), n: long>>, "
-    "payments array<struct<arrived: long, partition: int, offset: long, us: long, amount: decimal(38,6), amount4: decimal(38,4)>>"
-)
+RESULT = namedtuple("Result", [column.split()[0] for column in OUTPUT.split(", ")])
 
 
 def stream_payments(events: DataFrame) -> DataFrame:
@@ -92,26 +85,34 @@ class Standing:
         return self.total, self.newest, list(self.inside)
 
 
-class CustomerPayments(StatefulProcessor):
+def _load_slice(value: list) -> tuple:
+    """A slice as :class:`CustomerPayments` stored it: (total, newest time, payments inside the window, payments)."""
+    total, newest, inside, held = value
+    number = decimal.Decimal
+    return (
+        number(total),
+        newest,
+        [(e, number(amount), number(amount4), n) for e, amount, amount4, n in inside],
+        [(*place, None if amount is None else number(amount), None if amount4 is None else number(amount4)) for *place, amount, amount4 in held],
+    )
+
+
+class CustomerPayments:
     """State of one customer: slices of payments by arrival, each with the standing before it."""
 
     def __init__(self, window_us: int, slice_rows: int):
         self._window_us, self._slice_rows = window_us, slice_rows
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
+    def init(self, handle: KeyState) -> None:
         decimal.getcontext().prec = 38
-        self._newest = handle.getValueState("newest", "start long")
-        self._slices = handle.getMapState("slices", "start long", SLICE)
+        self._slices = handle.getMapState("slices")
 
     def _starts(self, first: int) -> list[int]:
         """Starts of the slices that payments from ``first`` on can fall into or change."""
-        newest = self._newest.get()
-        if newest is None or first >= newest[0]:
-            return [newest[0] if newest else FIRST]
-        starts = sorted(x[0] for x in self._slices.keys())
+        starts = sorted(x[0] for x in self._slices.keys()) or [FIRST]
         return starts[max(0, bisect_right(starts, first) - 1) :]
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key: tuple, rows: Iterator[tuple], timerValues) -> Iterator[tuple]:
         places = {(x.arrived, x.partition, x.offset): (x.us, x.amount, x.amount4) for x in rows}
         arrived = deque((*place, *places[place]) for place in sorted(places))
         starts = self._starts(arrived[0][0])
@@ -137,23 +138,23 @@ class CustomerPayments(StatefulProcessor):
                 if changed and place >= changed:
                     yield RESULT(place[1], place[2], key[0], values[0], *result)
             self._slices.updateValue((slice_start,), (*before, held))
-        self._newest.update((slice_start,))
 
 
-def customer_stream(pay: DataFrame, seconds: float = 60, slice_rows: int = 1000) -> DataFrame:
-    """Running total and trailing window of each customer's payments, one row per payment.
+def customer_batches(
+    handle: Callable[[DataFrame, int], None], root: str, seconds: float = 60, slice_rows: int = 1000
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch``: running total and trailing window of each customer's payments, one row per payment, passed to ``handle``.
 
-    ``pay`` are the rows of :func:`stream_payments`; copies of a message count
+    The stream has the rows of :func:`stream_payments`; copies of a message count
     once. ``total`` sums the customer's payments up to the row in arrival
     order. The effective time ``e_us`` is the latest event time so far;
     ``window_sum``, ``window_sum4`` (of amounts rounded to 4 places) and ``n``
     cover the payments with an effective time later than ``e_us`` less
     ``seconds``. A payment without event time counts in the total only.
 
-    Rows after a late payment are put out again, corrected. A task holds about
-    ``slice_rows`` stored payments of one customer at a time, and that
-    customer's payments of the micro-batch. Run the query with the :data:`ROCKSDB` state
-    store.
+    Rows after a late payment are put out again, corrected. A task holds one
+    customer's payments of the micro-batch at a time, and the slices of about
+    ``slice_rows`` payments that they fall into or change. State is kept under ``root``.
     """
     processor = CustomerPayments(round(seconds * MICRO), slice_rows)
-    return pay.groupBy("customer_id").transformWithState(processor, OUTPUT, "Append", "None")
+    return each_key(processor, "customer_id", OUTPUT, root, handle, _load_slice, since="arrived")

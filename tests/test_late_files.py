@@ -86,6 +86,22 @@ def test_app_corrects_records(spark, tmp_path, sf001):
     ]
 
 
+STATE = {
+    stream_jobs.trailing_count_stream: "checkpoint/customers",
+}
+
+
+@pytest.mark.parametrize("job", STATE, ids=lambda job: job.__name__)
+def test_customers_without_new_payments_are_left_alone(spark, tmp_path, sf001, job):
+    folder, root = str(tmp_path), str(tmp_path / "work")
+    shutil.copyfile(f"{sf001}/schema_subjects.parquet", f"{folder}/schema_subjects.parquet")
+    _land(spark, folder, 0, [EARLY, _payment(9, 0, 1, "2025-01-01T10:00:00", 1.0, "c2")])
+    job(spark, folder, root=root)
+    _land(spark, folder, 1, [NEXT])
+    job(spark, folder, root=root)
+    assert {row.customer_id for row in spark.read.parquet(f"{root}/{STATE[job]}/tier=0/first=1").collect()} == {"c1"}
+
+
 class _State(dict):
     """Value and map state of one customer, in memory."""
 
