@@ -89,6 +89,7 @@ def test_app_corrects_records(spark, tmp_path, sf001):
 STATE = {
     stream_jobs.trailing_count_stream: "checkpoint/customers",
     stream_jobs.running_totals_stream: "checkpoint/customers",
+    stream_jobs.trailing_sum_stream: "checkpoint/customers",
 }
 
 
