@@ -6,7 +6,9 @@ successes on at once and keeping only the failed rows; those are retried
 together -- one wait of ``backoff`` seconds per round, not per row or batch --
 up to ``attempts`` tries in total.  A task retries what it keeps when that
 reaches a set number of rows, so its memory does not grow with the share of
-failures.  A row that succeeded is never tried again.
+failures.  A row that succeeded is never tried again.  There are no more tasks
+than cores, as each task with a failure waits: in many small tasks the waits
+would add up.
 """
 
 from __future__ import annotations
@@ -102,4 +104,4 @@ def process_with_retry(
         if failed:
             yield retried()
 
-    return df.mapInPandas(run, out_schema)
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism).mapInPandas(run, out_schema)

@@ -25,3 +25,9 @@ def test_one_try_only_keeps_the_first_error(spark):
     fails = lambda batch, attempt: pd.Series([f"try {attempt}"] * len(batch), index=batch.index, dtype=object)
     rows = process_with_retry(spark.range(3), fails, 1, 0.0).collect()
     assert [(x.attempts, x.error) for x in rows] == [(1, "try 1")] * 3
+
+
+def test_waits_do_not_add_up_over_many_small_parts(spark):
+    rows = process_with_retry(spark.range(0, 1000, 1, 200), lambda batch, attempt: pd.Series(["no"] * len(batch), index=batch.index, dtype=object), 3, 0.0)
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(row.id for row in rows.collect()) == list(range(1000))
