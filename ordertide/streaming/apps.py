@@ -93,17 +93,20 @@ def run_stream_app(
             f"{root}/invalid", batch_id,
         )
         batch = envelope.stamp_processed(checked_batch.filter(F.col("_reason").isNull()).drop("_reason"), now)
-        framed = encode_records(batch, t_schema, t_id)
-        write_batch(
-            framed.filter(F.col("value").isNull()).select(
-                "partition", "offset", "eventId", "eventType", "entityId", "timestamp", "payload",
-                F.concat(F.lit("missing field "), "error").alias("reason"),
-            ),
-            f"{root}/unpublished", batch_id,
-        )
-        rows = _topic_rows(framed.filter(F.col("value").isNotNull()), "eventId", partitions)
-        _write_topic_batch(rows.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
-                           f"{root}/{schemas.TRANSFORMED_TOPIC}", batch_id)
+        framed = encode_records(batch, t_schema, t_id).persist()
+        try:
+            write_batch(
+                framed.filter(F.col("value").isNull()).select(
+                    "partition", "offset", "eventId", "eventType", "entityId", "timestamp", "payload",
+                    F.concat(F.lit("missing field "), "error").alias("reason"),
+                ),
+                f"{root}/unpublished", batch_id,
+            )
+            rows = _topic_rows(framed.filter(F.col("value").isNotNull()), "eventId", partitions)
+            _write_topic_batch(rows.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
+                               f"{root}/{schemas.TRANSFORMED_TOPIC}", batch_id)
+        finally:
+            framed.unpersist()
         write_batch(
             batch.select(
                 F.lit(schemas.TRANSFORMED_TOPIC).alias("topic"), "partition", "offset",
@@ -137,13 +140,16 @@ def run_stream_app(
             iso_text(from_epoch_micros("e_us")).alias("timestamp"),
         )
         for df, sch, sid, topic in ((totals, c_schema, c_id, schemas.TOTALS_TOPIC), (windows, w_schema, w_id, schemas.WINDOWS_TOPIC)):
-            encoded = encode_records(df, sch, sid)
-            write_batch(encoded.filter(F.col("value").isNull()).drop("value"), f"{root}/unpublished_{topic}", batch_id)
-            framed = _topic_rows(encoded.filter(F.col("value").isNotNull()), "customerId", partitions)
-            _write_topic_batch(
-                framed.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
-                f"{root}/{topic}", batch_id,
-            )
+            encoded = encode_records(df, sch, sid).persist()
+            try:
+                write_batch(encoded.filter(F.col("value").isNull()).drop("value"), f"{root}/unpublished_{topic}", batch_id)
+                framed = _topic_rows(encoded.filter(F.col("value").isNotNull()), "customerId", partitions)
+                _write_topic_batch(
+                    framed.select("key", "value", "out_partition", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")),
+                    f"{root}/{topic}", batch_id,
+                )
+            finally:
+                encoded.unpersist()
         records = batch.select(
             F.lit(schemas.TOTALS_TOPIC).alias("topic"), "partition", "offset",
             F.col("customer_id").alias("key"), total.alias("value"),

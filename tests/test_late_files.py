@@ -90,6 +90,7 @@ STATE = {
     stream_jobs.trailing_count_stream: "checkpoint/customers",
     stream_jobs.running_totals_stream: "checkpoint/customers",
     stream_jobs.trailing_sum_stream: "checkpoint/customers",
+    stream_jobs.stream_order_outputs: "checkpoints/orders-stream-app/state/customers",
 }
 
 
